@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from crease.plans import analytics, gold, questions, silver
+from crease.plans import analytics, answering, gold, question_log, questions, silver
 from crease.sources.tables import Lakehouse, read_table
 
 
@@ -228,3 +228,181 @@ def results_by_season(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_season_records(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.team_season_records(_silver_matches(spark, folder))
+
+
+def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_distinct_players(_silver_deliveries(spark, folder),
+                                             _silver_matches(spark, folder))
+
+
+def approx_innings_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_innings_quantiles(_silver_matches(spark, folder),
+                                              _silver_deliveries(spark, folder))
+
+
+# Question log -------------------------------------------------------------
+
+def questions_without_answer(spark: SparkSession, folder: str) -> DataFrame:
+    return question_log.questions_without_answer(_raw(spark, folder, "questions"),
+                                                 _raw(spark, folder, "completions"))
+
+
+def clean_questions(spark: SparkSession, folder: str) -> DataFrame:
+    return question_log.clean_questions(_raw(spark, folder, "questions"))
+
+
+def frequent_questions(spark: SparkSession, folder: str) -> DataFrame:
+    return question_log.frequent_questions(_raw(spark, folder, "questions"))
+
+
+def completion_outcomes_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return question_log.completion_outcomes_daily(_raw(spark, folder, "questions"),
+                                                  _raw(spark, folder, "completions"))
+
+
+def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return question_log.session_summary(_raw(spark, folder, "questions"),
+                                        _raw(spark, folder, "completions"))
+
+
+def unknown_table_references(spark: SparkSession, folder: str) -> DataFrame:
+    return question_log.unknown_table_references(_raw(spark, folder, "completions"))
+
+
+def sample_questions_for_review(spark: SparkSession, folder: str) -> DataFrame:
+    return question_log.sample_questions_for_review(_raw(spark, folder, "questions"),
+                                                    _raw(spark, folder, "completions"))
+
+
+def approx_answer_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return question_log.approx_answer_latency(_raw(spark, folder, "questions"),
+                                              _raw(spark, folder, "completions"))
+
+
+# Question answering ------------------------------------------------------
+
+def _answer_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Build the six answerable tables and register them under their names."""
+    from crease.plans import refresh
+    tables = refresh.refresh_tables(spark, folder)
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return tables
+
+
+def sql_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """SQL-writing prompts; the schema text comes from the real table schemas."""
+    m = _silver_matches(spark, folder)
+    d = _silver_deliveries(spark, folder)
+    schemas = {"matches_silver": m.schema,
+               "batting_stats_gold": gold.batting_stats(d).schema,
+               "bowling_stats_gold": gold.bowling_stats(d).schema,
+               "head_to_head_gold": gold.head_to_head(m).schema,
+               "season_summary_gold": gold.season_summary(m).schema}
+    return answering.sql_prompts(_raw(spark, folder, "questions"),
+                                 answering.schema_text(schemas))
+
+
+def extract_sql(spark: SparkSession, folder: str) -> DataFrame:
+    return answering.extract_sql(_raw(spark, folder, "completions"))
+
+
+def vet_generated_sql(spark: SparkSession, folder: str) -> DataFrame:
+    return answering.vet_generated_sql(_raw(spark, folder, "completions"))
+
+
+def run_generated_sql(spark: SparkSession, folder: str) -> DataFrame:
+    _answer_tables(spark, folder)
+    vetted = answering.vet_generated_sql(_raw(spark, folder, "completions"))
+    return answering.run_generated_sql(spark, vetted)
+
+
+def pack_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten batters by runs per first letter of the name, as JSON records."""
+    from crease.operators.records import pack_records
+    batting = gold.batting_stats(_silver_deliveries(spark, folder))
+    grouped = batting.withColumn("initial", F.substring("batter", 1, 1))
+    cols = ["batter", "total_runs", "balls_faced", "fours", "sixes", "strike_rate"]
+    order = [F.col("total_runs").desc_nulls_last(), F.col("batter").asc_nulls_last()]
+    return pack_records(grouped, ["initial"], order, 10, cols)
+
+
+def answer_prompts(spark: SparkSession, folder: str, style: str = "plain") -> DataFrame:
+    ran = run_generated_sql(spark, folder)
+    return answering.answer_prompts(_raw(spark, folder, "questions"), ran, style)
+
+
+def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """End to end over the question log, with the logged SQL completions and
+    the offline answer model."""
+    _answer_tables(spark, folder)
+    return answering.answer_questions(spark, _raw(spark, folder, "questions"),
+                                      _raw(spark, folder, "completions"),
+                                      answering.RecordEchoModel())
+
+
+# Refresh pipeline ---------------------------------------------------------
+
+def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
+    from crease.plans import refresh
+    return refresh.refresh_all(Lakehouse(spark), _raw(spark, folder, "matches"),
+                               _raw(spark, folder, "deliveries"))
+
+
+def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild gold from saved silver (silver is built first when absent)."""
+    from crease.plans import refresh
+    lake = Lakehouse(spark)
+    if not (lake.exists("matches_silver") and lake.exists("deliveries_silver")):
+        refresh.refresh_all(lake, _raw(spark, folder, "matches"), _raw(spark, folder, "deliveries"))
+    return refresh.refresh_gold(lake)
+
+
+def table_preview(spark: SparkSession, folder: str) -> DataFrame:
+    from crease.plans import refresh
+    lake = Lakehouse(spark)
+    refresh.refresh_all(lake, _raw(spark, folder, "matches"), _raw(spark, folder, "deliveries"))
+    return refresh.preview(lake, refresh.BRONZE + refresh.SILVER + refresh.GOLD)
+
+
+def sink_table_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the raw matches as table ``cricket.matches_bronze``; read it back."""
+    return Lakehouse(spark).overwrite(_raw(spark, folder, "matches"), "matches_bronze")
+
+
+CUTOFF = "2016-01-01 00:00:00"
+
+
+def incremental_merge_matches(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Silver matches from the loads before ``cutoff``, then the later
+    loads merged in by id."""
+    from crease.plans import refresh
+    lake = Lakehouse(spark)
+    old, new = refresh.split_at(_raw(spark, folder, "matches"), cutoff)
+    lake.overwrite(silver.clean_matches(old), "matches_silver")
+    return refresh.merge_matches(lake, new)
+
+
+def incremental_merge_deliveries(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Silver deliveries from the loads before ``cutoff``, then the later
+    loads merged in by ball key."""
+    from crease.plans import refresh
+    lake = Lakehouse(spark)
+    old, new = refresh.split_at(_raw(spark, folder, "deliveries"), cutoff)
+    lake.overwrite(silver.clean_deliveries(old), "deliveries_silver")
+    return refresh.merge_deliveries(lake, new)
+
+
+def incremental_gold_refresh(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Silver and gold from the loads before ``cutoff``; then the later
+    loads merged into silver and gold brought up to date."""
+    from crease.plans import refresh
+    lake = Lakehouse(spark)
+    m_old, m_new = refresh.split_at(_raw(spark, folder, "matches"), cutoff)
+    d_old, d_new = refresh.split_at(_raw(spark, folder, "deliveries"), cutoff)
+    lake.overwrite(silver.clean_matches(m_old), "matches_silver")
+    lake.overwrite(silver.clean_deliveries(d_old), "deliveries_silver")
+    refresh.write_gold(lake)
+    refresh.merge_matches(lake, m_new)
+    refresh.merge_deliveries(lake, d_new)
+    return refresh.refresh_gold(lake)

@@ -255,3 +255,25 @@ def best_bowling_figures(deliveries_silver: DataFrame) -> DataFrame:
         (-F.col("b.nw")).alias("wickets"), F.col("b.runs").alias("runs"),
         F.concat_ws("/", (-F.col("b.nw")).cast("string"), F.col("b.runs").cast("string"))
          .alias("figures"))
+
+
+def approx_distinct_players(deliveries_silver: DataFrame, matches_silver: DataFrame,
+                            rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct batters and bowlers per season (HyperLogLog++,
+    mergeable partial sketches, so no per-season gather of names)."""
+    return (with_season(deliveries_silver, matches_silver).groupBy("season")
+            .agg(F.approx_count_distinct("batter", rsd).alias("batters"),
+                 F.approx_count_distinct("bowler", rsd).alias("bowlers")))
+
+
+def approx_innings_quantiles(matches_silver: DataFrame, deliveries_silver: DataFrame,
+                             accuracy: int = 10_000) -> DataFrame:
+    """Per venue: first innings played and approximate median and 90th
+    percentile of their totals (mergeable quantile sketches)."""
+    first = (deliveries_silver.where(F.col("inning") == 1)
+             .groupBy("match_id").agg(F.sum("total_runs").alias("runs")))
+    m = matches_silver.select(F.col("id").alias("match_id"), "venue")
+    qs = F.percentile_approx("runs", [0.5, 0.9], accuracy)
+    return (first.join(m, "match_id", "inner").groupBy("venue")
+            .agg(F.count(F.lit(1)).alias("innings"), qs.alias("q"))
+            .select("venue", "innings", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))

@@ -42,3 +42,35 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably (checkpoint to shared storage)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of every executor.
+
+    Jobs that run Python on executors (model calls, landed-file parsing)
+    refer to functions in this package; the package is zipped once per
+    application and added with ``addPyFile``, which Spark distributes to
+    every executor, including ones that join later.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import crease
+    pkg_dir = os.path.dirname(os.path.abspath(crease.__file__))
+    base = os.path.dirname(pkg_dir)
+    fd, path = tempfile.mkstemp(prefix="crease-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, base))
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
