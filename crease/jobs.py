@@ -406,3 +406,69 @@ def incremental_gold_refresh(spark: SparkSession, folder: str, cutoff: str = CUT
     refresh.merge_matches(lake, m_new)
     refresh.merge_deliveries(lake, d_new)
     return refresh.refresh_gold(lake)
+
+
+# Landed files -------------------------------------------------------------
+
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    return _raw(spark, folder, "landing_files")
+
+
+def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
+    from crease.sources import landing
+    return landing.scan_csv(_landing(spark, folder))
+
+
+def scan_zip_csv(spark: SparkSession, folder: str) -> DataFrame:
+    from crease.sources import landing
+    return landing.scan_zip_csv(_landing(spark, folder))
+
+
+def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Land match CSVs and delivery archives as the two bronze tables, as
+    text; malformed records and unreadable archives go to
+    ``landing_quarantine``."""
+    from crease.plans.refresh import row_counts
+    from crease.session import cut_lineage
+    from crease.sources import landing
+    lake = Lakehouse(spark)
+    files = _landing(spark, folder)
+    m_ev = cut_lineage(landing.parse_landing(files, landing.MATCH_CSV_COLUMNS, archives=False))
+    d_ev = cut_lineage(landing.parse_landing(files, landing.DELIVERY_CSV_COLUMNS, archives=True))
+    lake.overwrite(landing.quarantine(m_ev).unionByName(landing.quarantine(d_ev)),
+                   "landing_quarantine")
+    lake.overwrite(m_ev.where(F.col("kind") == "row").select("path", *landing.MATCH_CSV_COLUMNS),
+                   "matches_bronze")
+    lake.overwrite(d_ev.where(F.col("kind") == "row")
+                   .select("path", "member", *landing.DELIVERY_CSV_COLUMNS), "deliveries_bronze")
+    return row_counts(lake, ["matches_bronze", "deliveries_bronze"])
+
+
+def landing_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    from crease.sources import landing
+    files = _landing(spark, folder)
+    return landing.landing_file_inventory(
+        files, landing.parse_landing(files, landing.MATCH_CSV_COLUMNS, archives=False),
+        landing.parse_landing(files, landing.DELIVERY_CSV_COLUMNS, archives=True))
+
+
+def duplicate_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    from crease.sources import landing
+    return landing.duplicate_landing_files(_landing(spark, folder))
+
+
+def landing_typed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    from crease.schemas import DELIVERY_INT_COLUMNS, MATCH_INT_COLUMNS
+    from crease.sources import landing
+    files = _landing(spark, folder)
+    m = landing.typed_quarantine(
+        landing.parse_landing(files, landing.MATCH_CSV_COLUMNS, archives=False), MATCH_INT_COLUMNS)
+    d = landing.typed_quarantine(
+        landing.parse_landing(files, landing.DELIVERY_CSV_COLUMNS, archives=True),
+        DELIVERY_INT_COLUMNS)
+    return m.unionByName(d)
+
+
+def refresh_from_landing(spark: SparkSession, folder: str) -> DataFrame:
+    from crease.plans import refresh
+    return refresh.refresh_from_landing(Lakehouse(spark), _landing(spark, folder))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from crease.operators.dedup import keep_latest
 from crease.plans import gold, silver
@@ -119,3 +119,50 @@ def preview(lake: Lakehouse, names: list[str], n: int = 5) -> DataFrame:
             head = [r[0] for r in df.select(rec).distinct().limit(n).collect()]
         parts.extend((name, h) for h in head)
     return spark.createDataFrame(parts, "table_name string, record string")
+
+
+def typed_matches(rows: DataFrame) -> DataFrame:
+    """Landed match text typed to the match schema; 'NA', empty and
+    unparseable numbers become null; other text passes through."""
+    from crease.schemas import MATCHES_SCHEMA
+    return rows.select(*[
+        (F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})")
+         if not isinstance(f.dataType, T.StringType) else F.col(f.name)).alias(f.name)
+        for f in MATCHES_SCHEMA.fields if f.name != "loaded_at"], "loaded_at")
+
+
+def typed_deliveries(rows: DataFrame) -> DataFrame:
+    """Landed delivery text typed to the delivery schema, as for matches."""
+    from crease.schemas import DELIVERIES_SCHEMA
+    return rows.select(*[
+        (F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})")
+         if not isinstance(f.dataType, T.StringType) else F.col(f.name)).alias(f.name)
+        for f in DELIVERIES_SCHEMA.fields if f.name != "loaded_at"], "loaded_at")
+
+
+def refresh_from_landing(lake: Lakehouse, landing: DataFrame) -> DataFrame:
+    """The whole refresh from landed files.
+
+    Match CSVs and delivery archives are parsed once into events (saved,
+    so rows and quarantine come from the same parse); an archive member
+    whose bytes repeat an earlier-landed member is counted once; text is
+    typed; ``loaded_at`` is the file's modification time. Then bronze,
+    silver and gold are rebuilt as :func:`refresh_all` does.
+    """
+    from crease.sources import landing as ld
+    files = landing.select("path", "modification_time")
+    m_ev = cut_lineage(ld.parse_landing(landing, ld.MATCH_CSV_COLUMNS, archives=False))
+    d_ev = cut_lineage(ld.parse_landing(landing, ld.DELIVERY_CSV_COLUMNS, archives=True))
+    lake.overwrite(ld.quarantine(m_ev).unionByName(ld.quarantine(d_ev)), "landing_quarantine")
+
+    members = (d_ev.where(F.col("kind") == "member").select("path", "member", "digest")
+               .join(files, "path"))
+    first = (members.groupBy("digest")
+             .agg(F.min(F.struct("modification_time", "path", "member")).alias("f"))
+             .select(F.col("f.path").alias("path"), F.col("f.member").alias("member")))
+    d_rows = (d_ev.where(F.col("kind") == "row").join(first, ["path", "member"], "left_semi")
+              .join(files, "path").withColumnRenamed("modification_time", "loaded_at"))
+    m_rows = (m_ev.where(F.col("kind") == "row").join(files, "path")
+              .withColumnRenamed("modification_time", "loaded_at"))
+    return refresh_all(lake, typed_matches(m_rows), typed_deliveries(d_rows))
+
