@@ -277,3 +277,173 @@ def approx_innings_quantiles(matches_silver: DataFrame, deliveries_silver: DataF
     return (first.join(m, "match_id", "inner").groupBy("venue")
             .agg(F.count(F.lit(1)).alias("innings"), qs.alias("q"))
             .select("venue", "innings", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
+
+
+# DuckDB statements of the expected results, over the raw tables.
+
+def _sql(name: str) -> str:
+    from crease.plans import gold, silver
+    return getattr(silver, name, None) or getattr(gold, name)
+
+
+def _r2(expr: str) -> str:
+    from crease.plans.gold import duck_round2
+    return duck_round2(expr)
+
+
+_DM = _sql("CLEAN_MATCHES_SQL")
+_DD = _sql("CLEAN_DELIVERIES_SQL")
+_CREDITED = _sql("CREDITED_SQL")
+_SEASONED = f"(SELECT d.*, m.season FROM ({_DD}) d JOIN ({_DM}) m ON d.match_id = m.id)"
+_LEGAL = "(ball IS NOT NULL AND (extras_type IS NULL OR extras_type NOT IN ('wides', 'noballs')))"
+
+BATTING_BY_SEASON_SQL = f"""
+SELECT season, batter, CAST(sum(batsman_runs) AS BIGINT) AS runs, count(ball) AS balls,
+       count(*) FILTER (WHERE batsman_runs = 4) AS fours,
+       count(*) FILTER (WHERE batsman_runs = 6) AS sixes,
+       {_r2("CAST(sum(batsman_runs) AS DOUBLE) / NULLIF(count(ball), 0) * 100")} AS strike_rate
+FROM {_SEASONED} GROUP BY season, batter
+"""
+
+BOWLING_BY_SEASON_SQL = f"""
+SELECT season, bowler, CAST(sum(total_runs) AS BIGINT) AS runs_conceded, count(ball) AS balls,
+       count(*) FILTER (WHERE {_CREDITED}) AS wickets,
+       {_r2("CAST(sum(total_runs) AS DOUBLE) / NULLIF(count(ball) / 6.0, 0)")} AS economy
+FROM {_SEASONED} GROUP BY season, bowler
+"""
+
+INNINGS_TOTALS_SQL = f"""
+WITH d AS ({_DD}),
+bt AS (SELECT match_id, inning, batting_team AS t FROM (
+         SELECT *, row_number() OVER (PARTITION BY match_id, inning ORDER BY n DESC, batting_team) AS r
+         FROM (SELECT match_id, inning, batting_team, count(*) AS n FROM d
+               WHERE batting_team IS NOT NULL GROUP BY ALL)) WHERE r = 1),
+wt AS (SELECT match_id, inning, bowling_team AS t FROM (
+         SELECT *, row_number() OVER (PARTITION BY match_id, inning ORDER BY n DESC, bowling_team) AS r
+         FROM (SELECT match_id, inning, bowling_team, count(*) AS n FROM d
+               WHERE bowling_team IS NOT NULL GROUP BY ALL)) WHERE r = 1),
+a AS (SELECT match_id, inning, CAST(sum(total_runs) AS BIGINT) AS runs,
+             CAST(sum(is_wicket) AS BIGINT) AS wickets,
+             count(*) FILTER (WHERE {_LEGAL}) AS legal_balls,
+             CAST(sum(extra_runs) AS BIGINT) AS extras FROM d GROUP BY ALL)
+SELECT a.match_id, a.inning, bt.t AS batting_team, wt.t AS bowling_team, runs, wickets,
+       legal_balls, extras
+FROM a LEFT JOIN bt USING (match_id, inning) LEFT JOIN wt USING (match_id, inning)
+"""
+
+HIGHEST_INDIVIDUAL_SCORES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY runs DESC, balls, batter NULLS LAST, match_id) AS INTEGER)
+         AS rank, match_id, season, batter, runs, balls
+FROM (SELECT match_id, season, batter, CAST(sum(batsman_runs) AS BIGINT) AS runs,
+             count(ball) AS balls FROM {_SEASONED} GROUP BY ALL)
+ORDER BY runs DESC, balls, batter NULLS LAST, match_id LIMIT 10
+"""
+
+BATTER_VS_BOWLER_SQL = f"""
+SELECT batter, bowler, CAST(sum(batsman_runs) AS BIGINT) AS runs, count(ball) AS balls,
+       count(*) FILTER (WHERE is_wicket = 1 AND player_dismissed = batter AND {_CREDITED})
+         AS dismissals
+FROM ({_DD}) WHERE bowler IS NOT NULL GROUP BY ALL
+"""
+
+VENUE_SUMMARY_SQL = f"""
+WITH f AS (SELECT match_id, sum(total_runs) AS runs FROM ({_DD}) WHERE inning = 1 GROUP BY ALL)
+SELECT venue, count(*) AS matches, count(f.match_id) AS with_scores,
+       avg(f.runs) AS avg_first_innings,
+       count(*) FILTER (WHERE result = 'runs') AS bat_first_wins,
+       count(*) FILTER (WHERE result = 'wickets') AS chase_wins,
+       count(*) FILTER (WHERE result = 'no result') AS no_result
+FROM ({_DM}) m LEFT JOIN f ON m.id = f.match_id GROUP BY venue
+"""
+
+TOSS_IMPACT_SQL = f"""
+SELECT season, toss_decision, count(*) AS matches,
+       count(*) FILTER (WHERE toss_winner = winner) AS toss_winner_won,
+       {_r2("CAST(count(*) FILTER (WHERE toss_winner = winner) AS DOUBLE) / count(*)")} AS win_rate
+FROM ({_DM}) WHERE winner IS NOT NULL AND toss_winner IS NOT NULL GROUP BY ALL
+"""
+
+PLAYER_OF_MATCH_AWARDS_SQL = f"""
+SELECT player_of_match, count(*) AS awards, count(DISTINCT season) AS seasons
+FROM ({_DM}) WHERE player_of_match IS NOT NULL GROUP BY ALL
+"""
+
+PHASE_SCORING_SQL = f"""
+SELECT season, batting_team,
+       CASE WHEN "over" <= 5 THEN 'powerplay' WHEN "over" <= 14 THEN 'middle' ELSE 'death' END
+         AS phase,
+       CAST(sum(total_runs) AS BIGINT) AS runs, count(*) FILTER (WHERE {_LEGAL}) AS legal_balls,
+       CAST(sum(is_wicket) AS BIGINT) AS wickets,
+       {_r2("CAST(sum(total_runs) AS DOUBLE) / NULLIF(count(*) FILTER (WHERE " + _LEGAL + ") / 6.0, 0)")}
+         AS run_rate
+FROM {_SEASONED} GROUP BY ALL
+"""
+
+_TEAM_ROWS = f"""(SELECT *, team1 AS team FROM ({_DM}) UNION ALL SELECT *, team2 FROM ({_DM}))"""
+
+POINTS_TABLE_SQL = f"""
+SELECT season, team, count(*) AS played, count(*) FILTER (WHERE winner = team) AS won,
+       count(*) - count(*) FILTER (WHERE winner = team) - count(*) FILTER (WHERE winner IS NULL)
+         AS lost,
+       count(*) FILTER (WHERE winner IS NULL) AS no_result,
+       2 * count(*) FILTER (WHERE winner = team) + count(*) FILTER (WHERE winner IS NULL) AS points
+FROM {_TEAM_ROWS} WHERE match_type = 'League' GROUP BY ALL
+"""
+
+TEAM_SEASON_RECORDS_SQL = f"""
+SELECT season, team, count(*) AS matches, count(*) FILTER (WHERE winner = team) AS wins,
+       count(*) FILTER (WHERE match_type = 'Final') AS finals,
+       count(*) FILTER (WHERE match_type = 'Final' AND winner = team) AS titles
+FROM {_TEAM_ROWS} GROUP BY ALL
+"""
+
+RESULTS_BY_SEASON_SQL = f"""
+SELECT season, result, count(*) AS matches, count(*) FILTER (WHERE super_over = 'Y') AS super_overs,
+       count(*) FILTER (WHERE method = 'D/L') AS revised_target
+FROM ({_DM}) GROUP BY ALL
+"""
+
+RESULT_RECONCILIATION_SQL = f"""
+WITH t AS (SELECT match_id, inning, sum(total_runs) AS runs, sum(is_wicket) AS wickets
+           FROM ({_DD}) WHERE inning IN (1, 2) GROUP BY ALL),
+x AS (SELECT m.id, m.result, TRY_CAST(m.result_margin AS INTEGER) AS recorded_margin,
+             CAST(CASE WHEN m.result = 'runs' THEN t1.runs - t2.runs ELSE 10 - t2.wickets END
+                  AS BIGINT) AS derived_margin
+      FROM ({_DM}) m JOIN t t1 ON t1.match_id = m.id AND t1.inning = 1
+                     JOIN t t2 ON t2.match_id = m.id AND t2.inning = 2
+      WHERE m.result IN ('runs', 'wickets') AND m.method IS DISTINCT FROM 'D/L')
+SELECT * FROM x WHERE recorded_margin IS NULL OR recorded_margin <> derived_margin
+"""
+
+PARTNERSHIPS_SQL = f"""
+WITH p AS (SELECT match_id, inning, "over", ball, sum(total_runs) AS runs, count(*) AS balls,
+                  sum(is_wicket) AS wkts
+           FROM ({_DD}) WHERE ball IS NOT NULL GROUP BY ALL),
+n AS (SELECT *, CAST(1 + coalesce(sum(wkts) OVER (PARTITION BY match_id, inning ORDER BY "over", ball
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS INTEGER) AS wicket_no
+      FROM p)
+SELECT match_id, inning, wicket_no, CAST(sum(runs) AS BIGINT) AS runs,
+       CAST(sum(balls) AS BIGINT) AS balls, arg_max(wkts, "over" * 1000 + ball) > 0 AS ended_by_wicket
+FROM n GROUP BY ALL
+"""
+
+EXTRAS_BY_BOWLING_TEAM_SQL = f"""
+SELECT season, bowling_team, extras_type, CAST(sum(extra_runs) AS BIGINT) AS extras,
+       count(*) AS deliveries
+FROM {_SEASONED} WHERE extra_runs > 0 GROUP BY ALL
+"""
+
+BATTING_MILESTONES_SQL = f"""
+SELECT batter, count(*) AS innings_batted, count(*) FILTER (WHERE runs BETWEEN 50 AND 99) AS fifties,
+       count(*) FILTER (WHERE runs >= 100) AS hundreds, CAST(max(runs) AS BIGINT) AS highest
+FROM (SELECT match_id, batter, sum(batsman_runs) AS runs FROM ({_DD}) GROUP BY ALL) GROUP BY batter
+"""
+
+BEST_BOWLING_FIGURES_SQL = f"""
+SELECT bowler, match_id, wickets, runs, CAST(wickets AS VARCHAR) || '/' || CAST(runs AS VARCHAR)
+         AS figures
+FROM (SELECT *, row_number() OVER (PARTITION BY bowler ORDER BY wickets DESC, runs, match_id) AS r
+      FROM (SELECT match_id, bowler, count(*) FILTER (WHERE {_CREDITED}) AS wickets,
+                   CAST(sum(total_runs) AS BIGINT) AS runs
+            FROM ({_DD}) WHERE bowler IS NOT NULL GROUP BY ALL)) WHERE r = 1
+"""

@@ -51,3 +51,47 @@ def season_summary(matches_silver: DataFrame) -> DataFrame:
     """Season, teams, winner and venue of every match marked exactly 'Final'."""
     return (matches_silver.where(F.col("match_type") == "Final")
             .select("season", "team1", "team2", "winner", "venue"))
+
+
+def duck_round2(expr: str) -> str:
+    """DuckDB text rounding a double half up to two places the way Spark
+    does (through its shortest decimal text)."""
+    return f"CAST(round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE)"
+
+
+def _clean_d() -> str:
+    from crease.plans.silver import CLEAN_DELIVERIES_SQL
+    return CLEAN_DELIVERIES_SQL
+
+
+def _clean_m() -> str:
+    from crease.plans.silver import CLEAN_MATCHES_SQL
+    return CLEAN_MATCHES_SQL
+
+
+# Credited-wicket condition, DuckDB text.
+CREDITED_SQL = ("is_wicket = 1 AND bowler IS NOT NULL AND dismissal_kind IS NOT NULL AND "
+                "dismissal_kind NOT IN ('run out', 'retired hurt', 'obstructing the field')")
+
+BATTING_STATS_SQL = f"""
+SELECT batter, CAST(sum(batsman_runs) AS BIGINT) AS total_runs, count(ball) AS balls_faced,
+       count(*) FILTER (WHERE batsman_runs = 4) AS fours,
+       count(*) FILTER (WHERE batsman_runs = 6) AS sixes,
+       {duck_round2("CAST(sum(batsman_runs) AS DOUBLE) / NULLIF(count(ball), 0) * 100")} AS strike_rate
+FROM ({_clean_d()}) GROUP BY batter
+"""
+
+BOWLING_STATS_SQL = f"""
+SELECT bowler, CAST(sum(total_runs) AS BIGINT) AS runs_conceded, count(ball) AS balls_bowled,
+       count(*) FILTER (WHERE {CREDITED_SQL}) AS wickets,
+       {duck_round2("CAST(sum(total_runs) AS DOUBLE) / NULLIF(count(ball) / 6.0, 0)")} AS economy
+FROM ({_clean_d()}) GROUP BY bowler
+"""
+
+HEAD_TO_HEAD_SQL = f"""
+SELECT team1, team2, winner, count(*) AS "count" FROM ({_clean_m()}) GROUP BY ALL
+"""
+
+SEASON_SUMMARY_SQL = f"""
+SELECT season, team1, team2, winner, venue FROM ({_clean_m()}) WHERE match_type = 'Final'
+"""

@@ -70,3 +70,51 @@ def sql_query(spark: SparkSession, sql: str, args: dict | None = None,
     for name, df in (views or {}).items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql, args=args or {})
+
+
+# DuckDB statements of the expected results with the default parameters.
+
+def _gold(name: str) -> str:
+    from crease.plans import gold
+    return getattr(gold, name)
+
+
+TOP_RUN_SCORERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_runs DESC, batter ASC NULLS LAST) AS INTEGER) AS rank,
+       batter, total_runs
+FROM ({_gold("BATTING_STATS_SQL")}) ORDER BY total_runs DESC, batter ASC NULLS LAST LIMIT 10
+"""
+
+TOP_WICKET_TAKERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY wickets DESC, bowler ASC NULLS LAST) AS INTEGER) AS rank,
+       bowler, wickets
+FROM ({_gold("BOWLING_STATS_SQL")}) ORDER BY wickets DESC, bowler ASC NULLS LAST LIMIT 10
+"""
+
+MOST_TEAM_WINS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, winner) AS INTEGER) AS rank,
+       winner, count(*) AS wins
+FROM ({_gold("_clean_m")()}) WHERE winner IS NOT NULL GROUP BY winner
+ORDER BY wins DESC, winner LIMIT 10
+"""
+
+BEST_STRIKE_RATE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY strike_rate DESC, batter ASC NULLS LAST) AS INTEGER) AS rank,
+       batter, total_runs, strike_rate
+FROM ({_gold("BATTING_STATS_SQL")}) WHERE total_runs > 500 AND strike_rate IS NOT NULL
+ORDER BY strike_rate DESC, batter ASC NULLS LAST LIMIT 10
+"""
+
+SEASON_CHAMPION_SQL = f"""
+SELECT season, winner FROM ({_gold("SEASON_SUMMARY_SQL")}) WHERE season = '2020/21'
+"""
+
+TEAM_PAIR_RECORD_SQL = f"""
+WITH p AS (SELECT coalesce((SELECT team FROM team_aliases WHERE alias = 'HH'), 'HH') AS a,
+                  coalesce((SELECT team FROM team_aliases WHERE alias = 'Southby Lancers'),
+                           'Southby Lancers') AS b)
+SELECT winner, CAST(sum("count") AS BIGINT) AS matches
+FROM ({_gold("HEAD_TO_HEAD_SQL")}) h, p
+WHERE (h.team1 = p.a AND h.team2 = p.b) OR (h.team1 = p.b AND h.team2 = p.a)
+GROUP BY winner
+"""

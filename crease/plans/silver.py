@@ -174,3 +174,85 @@ def dismissal_kind_variants(deliveries: DataFrame) -> DataFrame:
     return (deliveries.where(F.col("is_wicket") == 1)
             .groupBy("dismissal_kind").agg(F.count(F.lit(1)).alias("rows"))
             .withColumn("canonical", canonical_dismissal("dismissal_kind")))
+
+
+# DuckDB statements of the expected results, over the raw tables registered
+# as views under their own names; tests compare the plans above with them.
+
+def _rest_order(columns: list[str], skip: list[str]) -> str:
+    return ", ".join(f'"{c}" ASC NULLS LAST' for c in columns if c not in skip)
+
+
+_M_COLS = ["id", "season", "city", "date", "match_type", "player_of_match", "venue", "team1",
+           "team2", "toss_winner", "toss_decision", "winner", "result", "result_margin",
+           "target_runs", "target_overs", "super_over", "method", "umpire1", "umpire2", "loaded_at"]
+_D_COLS = ["match_id", "inning", "batting_team", "bowling_team", "over", "ball", "batter",
+           "bowler", "non_striker", "batsman_runs", "extra_runs", "total_runs", "extras_type",
+           "is_wicket", "player_dismissed", "dismissal_kind", "fielder", "loaded_at"]
+
+CLEAN_MATCHES_SQL = f"""
+SELECT * REPLACE (CASE WHEN regexp_full_match("date", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                       THEN CAST(try_strptime("date", '%Y-%m-%d') AS DATE) END AS "date")
+FROM (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC NULLS LAST,
+                                     {_rest_order(_M_COLS, ['id', 'loaded_at'])}) AS rn
+        FROM matches WHERE team1 IS NOT NULL AND team2 IS NOT NULL) WHERE rn = 1)
+"""
+
+CLEAN_DELIVERIES_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY match_id, inning, "over", ball, batter
+                               ORDER BY loaded_at DESC NULLS LAST,
+                               {_rest_order(_D_COLS, ['match_id', 'inning', 'over', 'ball', 'batter', 'loaded_at'])}) AS rn
+  FROM deliveries WHERE batting_team IS NOT NULL AND bowling_team IS NOT NULL) WHERE rn = 1
+"""
+
+MATCH_ID_COVERAGE_SQL = f"""
+SELECT (SELECT count(DISTINCT id) FROM ({CLEAN_MATCHES_SQL})) AS in_matches,
+       (SELECT count(DISTINCT match_id) FROM ({CLEAN_DELIVERIES_SQL})) AS in_deliveries
+"""
+
+ORPHAN_MATCH_IDS_SQL = f"""
+WITH m AS (SELECT DISTINCT id FROM ({CLEAN_MATCHES_SQL})),
+     d AS (SELECT match_id, count(*) AS n FROM ({CLEAN_DELIVERIES_SQL}) GROUP BY match_id)
+SELECT d.match_id, 'deliveries_only' AS side, d.n AS delivery_rows FROM d
+WHERE d.match_id NOT IN (SELECT id FROM m)
+UNION ALL
+SELECT m.id, 'matches_only', 0 FROM m WHERE m.id NOT IN (SELECT match_id FROM d)
+"""
+
+DELIVERIES_SUPERSEDED_LOADS_SQL = """
+WITH l AS (SELECT match_id, loaded_at, count(*) AS n FROM deliveries GROUP BY ALL)
+SELECT match_id, CAST(count(*) AS INTEGER) AS loads, min(loaded_at) AS first_loaded_at,
+       max(loaded_at) AS last_loaded_at, arg_max(n, loaded_at) AS latest_rows
+FROM l GROUP BY match_id HAVING count(*) >= 2
+"""
+
+DELIVERY_CONSISTENCY_CHECK_SQL = """
+SELECT match_id, inning, "over", ball, batter, loaded_at, rule FROM (
+  SELECT *, 'runs_sum' AS rule FROM deliveries
+  WHERE NOT coalesce(total_runs = batsman_runs + extra_runs, false)
+  UNION ALL
+  SELECT *, 'wicket_without_player' FROM deliveries
+  WHERE is_wicket = 1 AND (player_dismissed IS NULL OR player_dismissed = 'NA')
+  UNION ALL
+  SELECT *, 'player_without_wicket' FROM deliveries
+  WHERE is_wicket = 0 AND player_dismissed IS NOT NULL AND player_dismissed <> 'NA'
+  UNION ALL
+  SELECT *, 'extras_without_type' FROM deliveries
+  WHERE extra_runs > 0 AND (extras_type IS NULL OR extras_type = 'NA'))
+"""
+
+QUARANTINE_MATCHES_SQL = f"""
+WITH g AS (SELECT id, loaded_at, count(*) AS copies,
+                  bool_or(team1 IS NOT NULL AND team2 IS NOT NULL) AS ok FROM matches GROUP BY ALL),
+     latest AS (SELECT id, max(loaded_at) AS last_ok FROM g WHERE ok GROUP BY id),
+     kept AS ({CLEAN_MATCHES_SQL})
+SELECT id, loaded_at, 'missing_team' AS reason, copies FROM g WHERE NOT ok
+UNION ALL
+SELECT g.id, g.loaded_at, 'superseded', copies FROM g JOIN latest USING (id)
+WHERE ok AND g.loaded_at < latest.last_ok
+UNION ALL
+SELECT g.id, g.loaded_at, 'bad_date', copies FROM g JOIN kept USING (id, loaded_at)
+WHERE kept."date" IS NULL
+"""
