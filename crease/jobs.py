@@ -472,3 +472,82 @@ def landing_typed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_from_landing(spark: SparkSession, folder: str) -> DataFrame:
     from crease.plans import refresh
     return refresh.refresh_from_landing(Lakehouse(spark), _landing(spark, folder))
+
+
+# Streaming ----------------------------------------------------------------
+#
+# Each job streams a raw table (or the landed files) through its streaming
+# pipeline until all available input is processed, with a fresh checkpoint
+# under the session's checkpoint folder and fresh sink tables, and returns
+# the final sink table.
+
+def _stream_run(spark: SparkSession, start, name: str, source: str, sinks: list[str],
+                schema=None):
+    from crease.session import scratch_path
+    from crease.streaming import jobs as sj
+    lake = Lakehouse(spark)
+    for t in sinks:
+        if lake.exists(t):
+            spark.sql(f"DROP TABLE {lake.qualified(t)}")
+    q = start(lake, sj.table_stream(spark, _FOLDERS[spark], source, schema),
+              scratch_path(spark, f"stream-{name}"))
+    q.awaitTermination()
+    if q.exception():
+        raise q.exception()
+    return lake
+
+
+_FOLDERS: dict = {}
+
+
+def _streamed(spark: SparkSession, folder: str, start, name: str, source: str,
+              sinks: list[str]) -> Lakehouse:
+    _FOLDERS[spark] = folder
+    return _stream_run(spark, start, name, source, sinks)
+
+
+def stream_deliveries_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+    from crease.streaming import jobs as sj
+    lake = _streamed(spark, folder, sj.start_deliveries_to_silver, "deliveries-silver",
+                     "deliveries", ["deliveries_silver"])
+    return lake.table("deliveries_silver").select(
+        "match_id", "inning", "over", "ball", "batter", "total_runs", "loaded_at")
+
+
+def stream_matches_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+    from crease.streaming import jobs as sj
+    lake = _streamed(spark, folder, sj.start_matches_to_silver, "matches-silver",
+                     "matches", ["matches_silver"])
+    return lake.table("matches_silver").select(
+        "id", "season", "date", "team1", "team2", "winner", "loaded_at")
+
+
+def live_innings_scores(spark: SparkSession, folder: str) -> DataFrame:
+    from crease.streaming import jobs as sj
+    lake = _streamed(spark, folder, sj.start_live_innings_scores, "innings-scores",
+                     "deliveries", ["live_innings_scores", "live_deliveries"])
+    return lake.table("live_innings_scores")
+
+
+def stream_question_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from crease.streaming import jobs as sj
+    lake = _streamed(spark, folder, sj.start_question_counts, "question-counts",
+                     "questions", ["question_counts_hourly", "questions_seen"])
+    return lake.table("question_counts_hourly")
+
+
+def stream_answer_questions(spark: SparkSession, folder: str) -> DataFrame:
+    from crease.streaming import jobs as sj
+    _answer_tables(spark, folder)
+    lake = _streamed(spark, folder, sj.start_answer_questions, "answers", "completions",
+                     ["answers"])
+    return (lake.table("answers").where(F.col("verdict") == "ok")
+            .select("question_id", "sql", "row_count", "result_json", "error"))
+
+
+def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
+    from crease.sources import landing
+    from crease.streaming import jobs as sj
+    lake = _streamed(spark, folder, sj.start_ingest_landing, "ingest-landing", "landing_files",
+                     ["deliveries_bronze", "landing_quarantine"])
+    return lake.table("deliveries_bronze").select("path", "member", *landing.DELIVERY_CSV_COLUMNS)

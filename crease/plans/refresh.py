@@ -69,25 +69,25 @@ def refresh_tables(spark: SparkSession, folder: str, lake: Lakehouse | None = No
     return answerable_tables(lake)
 
 
-def merge_matches(lake: Lakehouse, batch: DataFrame) -> DataFrame:
+def merge_matches(lake: Lakehouse, batch: DataFrame, table: str = "matches_silver") -> DataFrame:
     """Upsert a load of raw match records into ``matches_silver`` by id.
 
     A batch record with both teams replaces the current one when its
     ``loaded_at`` is later; new ids are inserted. The result equals
     cleaning all records at once, and merging a batch twice is a no-op.
     """
-    current = lake.table("matches_silver")
+    current = lake.table(table)
     merged = keep_latest(current.unionByName(silver.clean_matches(batch)), MATCH_KEY, "loaded_at")
-    return lake.overwrite(cut_lineage(merged), "matches_silver")
+    return lake.overwrite(cut_lineage(merged), table)
 
 
-def merge_deliveries(lake: Lakehouse, batch: DataFrame) -> DataFrame:
+def merge_deliveries(lake: Lakehouse, batch: DataFrame, table: str = "deliveries_silver") -> DataFrame:
     """Upsert a load of raw delivery records into ``deliveries_silver`` by
     ball key (null equal to null), with the same preference as cleaning."""
-    current = lake.table("deliveries_silver")
+    current = lake.table(table)
     merged = keep_latest(current.unionByName(silver.clean_deliveries(batch)),
                          DELIVERY_KEY, "loaded_at")
-    return lake.overwrite(cut_lineage(merged), "deliveries_silver")
+    return lake.overwrite(cut_lineage(merged), table)
 
 
 def utc_instant(text: str):

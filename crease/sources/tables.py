@@ -43,6 +43,21 @@ class Lakehouse:
            .saveAsTable(f"{self.namespace}.{name}"))
         return self.table(name)
 
+    def create_partitioned(self, df: DataFrame, name: str, partition_cols: list[str]) -> None:
+        """Create or wholly replace table ``name`` partitioned by ``partition_cols``."""
+        self.ensure_namespace()
+        (df.write.format(self.fmt).mode("overwrite").partitionBy(*partition_cols)
+           .option("path", self.location(name)).saveAsTable(f"{self.namespace}.{name}"))
+
+    def replace_partitions(self, df: DataFrame, name: str) -> None:
+        """Overwrite only the partitions of ``name`` that ``df`` has rows for
+        (columns in table order, partition columns last). Rewriting the same
+        partitions again gives the same table, so a replayed batch is harmless."""
+        table = self.spark.table(self.qualified(name))
+        (df.select(*table.columns).write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .insertInto(f"{self.namespace}.{name}"))
+
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
 
