@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from crease.plans import analytics, answering, gold, question_log, questions, silver
+from crease.session import cut_lineage
 from crease.sources.tables import Lakehouse, read_table
 
 
@@ -341,6 +342,30 @@ def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
                                       answering.RecordEchoModel())
 
 
+def complete_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """Both model calls of the answering flow with the offline models: a
+    SQL completion (capped at 300 tokens) for every distinct question, then
+    a prose completion (capped at 150) for every question whose SQL ran.
+    One row per call: question id, kind, cap, completion and call error."""
+    _answer_tables(spark, folder)
+    questions = _raw(spark, folder, "questions")
+    cap = answering.SQL_TOKEN_CAP
+    sql = answering.complete_prompts(sql_prompts(spark, folder), answering.KeywordSqlModel(),
+                                     cap).withColumn("max_tokens", F.lit(cap))
+    # Materialised once, so the model is called once per question even
+    # though the completions feed both the output and the second call.
+    sql = cut_lineage(sql)
+    vetted = answering.vet_generated_sql(sql.withColumn("attempt", F.lit(1)))
+    ran = answering.run_generated_sql(spark, vetted)
+    cap = answering.ANSWER_TOKEN_CAP
+    prose = answering.complete_prompts(answering.answer_prompts(questions, ran),
+                                       answering.RecordEchoModel(), cap)
+    cols = ["question_id", "kind", "max_tokens", "completion", "error"]
+    return (sql.withColumn("kind", F.lit("sql")).select(*cols)
+            .unionByName(prose.withColumn("kind", F.lit("answer"))
+                         .withColumn("max_tokens", F.lit(cap)).select(*cols)))
+
+
 # Refresh pipeline ---------------------------------------------------------
 
 def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
