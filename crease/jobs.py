@@ -280,6 +280,13 @@ def approx_answer_latency(spark: SparkSession, folder: str) -> DataFrame:
                                               _raw(spark, folder, "completions"))
 
 
+def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Elo rating and matches played per team, replaying every decided
+    match of the cleaned match table in date order."""
+    from crease.plans import ratings
+    return ratings.team_elo_ratings(_silver_matches(spark, folder))
+
+
 # Question answering ------------------------------------------------------
 
 def _answer_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
