@@ -210,6 +210,15 @@ def extras_by_bowling_team(spark: SparkSession, folder: str) -> DataFrame:
                                             _silver_matches(spark, folder))
 
 
+def bowling_phase_economy(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.bowling_phase_economy(_silver_deliveries(spark, folder))
+
+
+def dismissal_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.dismissal_profile(_silver_deliveries(spark, folder),
+                                       _silver_matches(spark, folder))
+
+
 def dismissal_kinds_by_season(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.dismissal_kinds_by_season(_silver_deliveries(spark, folder),
                                                _silver_matches(spark, folder))

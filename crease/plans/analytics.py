@@ -257,6 +257,39 @@ def best_bowling_figures(deliveries_silver: DataFrame) -> DataFrame:
          .alias("figures"))
 
 
+def bowling_phase_economy(deliveries_silver: DataFrame) -> DataFrame:
+    """Per (bowler, innings phase): legal balls, runs conceded, dot balls,
+    credited wickets, economy (runs per six legal balls) and the share of
+    legal balls that were dots - the figures used to choose who bowls the
+    powerplay and the death overs. The bowler is charged every run of a
+    delivery, as in the career table."""
+    legal = legal_ball()
+    return (deliveries_silver.where(F.col("bowler").isNotNull())
+            .withColumn("phase", innings_phase("over"))
+            .groupBy("bowler", "phase")
+            .agg(count_where(legal).alias("legal_balls"),
+                 F.sum("total_runs").alias("runs_conceded"),
+                 count_where(legal & (F.col("total_runs") == 0)).alias("dot_balls"),
+                 count_where(credited_wicket()).alias("wickets"))
+            .withColumn("economy", per_over_rate("runs_conceded", "legal_balls"))
+            .withColumn("dot_share", ratio("dot_balls", "legal_balls")))
+
+
+def dismissal_profile(deliveries_silver: DataFrame, matches_silver: DataFrame) -> DataFrame:
+    """How each batter gets out, per season: dismissals per (season,
+    dismissed player, standardised kind, bowler). The bowler is the one
+    credited with the wicket, null when no bowler is (run outs and the
+    like). The dismissed player may be the non-striker."""
+    out = F.col("player_dismissed")
+    wickets = deliveries_silver.where((F.col("is_wicket") == 1) & out.isNotNull() & (out != "NA"))
+    return (with_season(wickets, matches_silver)
+            .select("season", out.alias("batter"),
+                    standard_dismissal("dismissal_kind").alias("kind"),
+                    F.when(credited_wicket(), F.col("bowler")).alias("bowler"))
+            .groupBy("season", "batter", "kind", "bowler")
+            .agg(F.count(F.lit(1)).alias("dismissals")))
+
+
 def approx_distinct_players(deliveries_silver: DataFrame, matches_silver: DataFrame,
                             rsd: float = 0.01) -> DataFrame:
     """Approximate distinct batters and bowlers per season (HyperLogLog++,
@@ -447,3 +480,30 @@ FROM (SELECT *, row_number() OVER (PARTITION BY bowler ORDER BY wickets DESC, ru
                    CAST(sum(total_runs) AS BIGINT) AS runs
             FROM ({_DD}) WHERE bowler IS NOT NULL GROUP BY ALL)) WHERE r = 1
 """
+
+BOWLING_PHASE_ECONOMY_SQL = f"""
+SELECT bowler,
+       CASE WHEN "over" <= 5 THEN 'powerplay' WHEN "over" <= 14 THEN 'middle'
+            WHEN "over" IS NOT NULL THEN 'death' END AS phase,
+       count(*) FILTER (WHERE {_LEGAL}) AS legal_balls,
+       CAST(sum(total_runs) AS BIGINT) AS runs_conceded,
+       count(*) FILTER (WHERE {_LEGAL} AND total_runs = 0) AS dot_balls,
+       count(*) FILTER (WHERE {_CREDITED}) AS wickets,
+       {_r2("CAST(sum(total_runs) AS DOUBLE) / NULLIF(count(*) FILTER (WHERE " + _LEGAL + ") / 6.0, 0)")}
+         AS economy,
+       {_r2("CAST(count(*) FILTER (WHERE " + _LEGAL + " AND total_runs = 0) AS DOUBLE) / NULLIF(count(*) FILTER (WHERE " + _LEGAL + "), 0)")}
+         AS dot_share
+FROM ({_DD}) WHERE bowler IS NOT NULL GROUP BY ALL
+"""
+
+_KIND = ("lower(trim(regexp_replace(regexp_replace(dismissal_kind, '&', ' and ', 'g'), "
+         "'\\s+', ' ', 'g')))")
+
+DISMISSAL_PROFILE_SQL = f"""
+SELECT season, player_dismissed AS batter,
+       CASE WHEN {_KIND} IS NULL OR {_KIND} = 'na' THEN 'unknown' ELSE {_KIND} END AS kind,
+       CASE WHEN {_CREDITED} THEN bowler END AS bowler, count(*) AS dismissals
+FROM {_SEASONED}
+WHERE is_wicket = 1 AND player_dismissed IS NOT NULL AND player_dismissed <> 'NA'
+GROUP BY ALL
+"""

@@ -44,6 +44,8 @@ CASES = [
     (jobs.extras_by_bowling_team, analytics.EXTRAS_BY_BOWLING_TEAM_SQL),
     (jobs.batting_milestones, analytics.BATTING_MILESTONES_SQL),
     (jobs.best_bowling_figures, analytics.BEST_BOWLING_FIGURES_SQL),
+    (jobs.bowling_phase_economy, analytics.BOWLING_PHASE_ECONOMY_SQL),
+    (jobs.dismissal_profile, analytics.DISMISSAL_PROFILE_SQL),
 ]
 
 
