@@ -219,6 +219,15 @@ def dismissal_profile(spark: SparkSession, folder: str) -> DataFrame:
                                        _silver_matches(spark, folder))
 
 
+def bowler_spells(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.bowler_spells(_silver_deliveries(spark, folder))
+
+
+def chase_win_probability(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.chase_win_probability(_silver_deliveries(spark, folder),
+                                           _silver_matches(spark, folder))
+
+
 def dismissal_kinds_by_season(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.dismissal_kinds_by_season(_silver_deliveries(spark, folder),
                                                _silver_matches(spark, folder))

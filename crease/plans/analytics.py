@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from crease.functions.cricket import (
     count_where, credited_wicket, innings_phase, legal_ball, per_ball_rate,
@@ -290,6 +290,79 @@ def dismissal_profile(deliveries_silver: DataFrame, matches_silver: DataFrame) -
             .agg(F.count(F.lit(1)).alias("dismissals")))
 
 
+def bowler_spells(deliveries_silver: DataFrame) -> DataFrame:
+    """Every spell of every bowler: a run of overs by one bowler in one
+    innings, each two after the previous one (a bowler alternates ends, so
+    an unbroken spell is every other over). Per spell: first and last over,
+    overs, legal balls, runs conceded, credited wickets and economy.
+
+    Per-over figures come from one aggregation; the spell numbering is a
+    running count of spell starts over (match, innings, bowler), a small
+    window partition.
+    """
+    key = ["match_id", "inning", "bowler"]
+    per_over = (deliveries_silver.where(F.col("bowler").isNotNull() & F.col("over").isNotNull())
+                .groupBy(*key, "over")
+                .agg(count_where(legal_ball()).alias("legal_balls"),
+                     F.sum("total_runs").alias("runs"),
+                     count_where(credited_wicket()).alias("wickets")))
+    w = Window.partitionBy(*key).orderBy("over")
+    starts = F.coalesce((F.col("over") - F.lag("over").over(w)) > 2, F.lit(True))
+    numbered = per_over.withColumn(
+        "spell", F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy(*key, "spell")
+            .agg(F.min("over").alias("first_over"), F.max("over").alias("last_over"),
+                 F.count(F.lit(1)).alias("overs"), F.sum("legal_balls").alias("legal_balls"),
+                 F.sum("runs").alias("runs"), F.sum("wickets").alias("wickets"))
+            .withColumn("spell", F.col("spell").cast("int"))
+            .withColumn("economy", per_over_rate("runs", "legal_balls")))
+
+
+def chase_win_probability(deliveries_silver: DataFrame, matches_silver: DataFrame) -> DataFrame:
+    """How often a full-length chase was won from each state, over every
+    ball of the second innings of every decided match with a target.
+
+    A state is taken before each ball position (over, ball) of the second
+    innings: legal balls left of ``target_overs * 6``, runs still needed
+    (``target_runs`` less the runs scored so far) and wickets left. A chase
+    is won when the match result is by wickets. Matches with a revised
+    target (D/L) or fewer than 20 overs are left out; positions without a
+    ball number have no place in the sequence and are skipped.
+
+    Rows are gathered per innings by one hash repartition; the per-position
+    aggregate and the running totals reuse it, and the final aggregation
+    per state is partial.
+    """
+    inn = ["match_id", "inning"]
+    by_pos = (deliveries_silver.where((F.col("inning") == 2) & F.col("ball").isNotNull())
+              .repartition(*inn)
+              .groupBy(*inn, "over", "ball")
+              .agg(F.sum("total_runs").alias("runs"),
+                   F.sum("is_wicket").alias("wkts"),
+                   count_where(legal_ball()).alias("legal")))
+    before = (Window.partitionBy(*inn).orderBy("over", "ball")
+              .rowsBetween(Window.unboundedPreceding, -1))
+
+    def so_far(c: str) -> Column:
+        return F.coalesce(F.sum(c).over(before), F.lit(0))
+
+    states = by_pos.select("match_id", so_far("runs").alias("scored"),
+                           so_far("wkts").alias("fallen"), so_far("legal").alias("bowled"))
+    chases = (matches_silver.where(F.col("result").isin("runs", "wickets")
+                                   & ~F.col("method").eqNullSafe("D/L")
+                                   & F.col("target_runs").isNotNull()
+                                   & (F.col("target_overs") == 20))
+              .select(F.col("id").alias("match_id"), "target_runs",
+                      (F.col("result") == "wickets").alias("won")))
+    joined = states.join(chases, "match_id", "inner")
+    return (joined.select((F.lit(120) - F.col("bowled")).cast("int").alias("balls_left"),
+                          (F.col("target_runs") - F.col("scored")).cast("int").alias("runs_needed"),
+                          (F.lit(10) - F.col("fallen")).cast("int").alias("wickets_left"), "won")
+            .groupBy("balls_left", "runs_needed", "wickets_left")
+            .agg(F.count(F.lit(1)).alias("states"), count_where(F.col("won")).alias("won"))
+            .withColumn("win_share", ratio("won", "states")))
+
+
 def approx_distinct_players(deliveries_silver: DataFrame, matches_silver: DataFrame,
                             rsd: float = 0.01) -> DataFrame:
     """Approximate distinct batters and bowlers per season (HyperLogLog++,
@@ -507,3 +580,41 @@ FROM {_SEASONED}
 WHERE is_wicket = 1 AND player_dismissed IS NOT NULL AND player_dismissed <> 'NA'
 GROUP BY ALL
 """
+
+BOWLER_SPELLS_SQL = f"""
+WITH o AS (SELECT match_id, inning, bowler, "over",
+                  count(*) FILTER (WHERE {_LEGAL}) AS legal_balls,
+                  CAST(sum(total_runs) AS BIGINT) AS runs,
+                  count(*) FILTER (WHERE {_CREDITED}) AS wickets
+           FROM ({_DD}) WHERE bowler IS NOT NULL AND "over" IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, CAST(sum(CASE WHEN prev IS NULL OR "over" - prev > 2 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY match_id, inning, bowler ORDER BY "over"
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS spell
+      FROM (SELECT *, lag("over") OVER (PARTITION BY match_id, inning, bowler ORDER BY "over")
+                   AS prev FROM o))
+SELECT match_id, inning, bowler, spell, min("over") AS first_over, max("over") AS last_over,
+       count(*) AS overs, CAST(sum(legal_balls) AS BIGINT) AS legal_balls,
+       CAST(sum(runs) AS BIGINT) AS runs, CAST(sum(wickets) AS BIGINT) AS wickets,
+       {_r2("CAST(sum(runs) AS DOUBLE) / NULLIF(sum(legal_balls) / 6.0, 0)")} AS economy
+FROM s GROUP BY ALL
+"""
+
+CHASE_WIN_PROBABILITY_SQL = f"""
+WITH p AS (SELECT match_id, "over", ball, sum(total_runs) AS runs, sum(is_wicket) AS wkts,
+                  count(*) FILTER (WHERE {_LEGAL}) AS legal
+           FROM ({_DD}) WHERE inning = 2 AND ball IS NOT NULL GROUP BY ALL),
+s AS (SELECT match_id,
+             coalesce(sum(runs) OVER w, 0) AS scored, coalesce(sum(wkts) OVER w, 0) AS fallen,
+             coalesce(sum(legal) OVER w, 0) AS bowled
+      FROM p WINDOW w AS (PARTITION BY match_id ORDER BY "over", ball
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+c AS (SELECT id AS match_id, target_runs, result = 'wickets' AS won FROM ({_DM})
+      WHERE result IN ('runs', 'wickets') AND method IS DISTINCT FROM 'D/L'
+        AND target_runs IS NOT NULL AND target_overs = 20)
+SELECT CAST(120 - bowled AS INTEGER) AS balls_left,
+       CAST(target_runs - scored AS INTEGER) AS runs_needed,
+       CAST(10 - fallen AS INTEGER) AS wickets_left,
+       count(*) AS states, count(*) FILTER (WHERE won) AS won,
+       {_r2("CAST(count(*) FILTER (WHERE won) AS DOUBLE) / count(*)")} AS win_share
+FROM s JOIN c USING (match_id) GROUP BY ALL
+"""

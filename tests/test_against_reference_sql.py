@@ -46,6 +46,8 @@ CASES = [
     (jobs.best_bowling_figures, analytics.BEST_BOWLING_FIGURES_SQL),
     (jobs.bowling_phase_economy, analytics.BOWLING_PHASE_ECONOMY_SQL),
     (jobs.dismissal_profile, analytics.DISMISSAL_PROFILE_SQL),
+    (jobs.bowler_spells, analytics.BOWLER_SPELLS_SQL),
+    (jobs.chase_win_probability, analytics.CHASE_WIN_PROBABILITY_SQL),
 ]
 
 
