@@ -429,7 +429,7 @@ def incremental_merge_matches(spark: SparkSession, folder: str, cutoff: str = CU
     from crease.plans import refresh
     lake = Lakehouse(spark)
     old, new = refresh.split_at(_raw(spark, folder, "matches"), cutoff)
-    lake.overwrite(silver.clean_matches(old), "matches_silver")
+    refresh.create_bucketed(lake, silver.clean_matches(old), "matches_silver", "id")
     return refresh.merge_matches(lake, new)
 
 
@@ -439,7 +439,7 @@ def incremental_merge_deliveries(spark: SparkSession, folder: str, cutoff: str =
     from crease.plans import refresh
     lake = Lakehouse(spark)
     old, new = refresh.split_at(_raw(spark, folder, "deliveries"), cutoff)
-    lake.overwrite(silver.clean_deliveries(old), "deliveries_silver")
+    refresh.create_bucketed(lake, silver.clean_deliveries(old), "deliveries_silver", "match_id")
     return refresh.merge_deliveries(lake, new)
 
 
@@ -450,8 +450,8 @@ def incremental_gold_refresh(spark: SparkSession, folder: str, cutoff: str = CUT
     lake = Lakehouse(spark)
     m_old, m_new = refresh.split_at(_raw(spark, folder, "matches"), cutoff)
     d_old, d_new = refresh.split_at(_raw(spark, folder, "deliveries"), cutoff)
-    lake.overwrite(silver.clean_matches(m_old), "matches_silver")
-    lake.overwrite(silver.clean_deliveries(d_old), "deliveries_silver")
+    refresh.create_bucketed(lake, silver.clean_matches(m_old), "matches_silver", "id")
+    refresh.create_bucketed(lake, silver.clean_deliveries(d_old), "deliveries_silver", "match_id")
     refresh.write_gold(lake)
     refresh.merge_matches(lake, m_new)
     refresh.merge_deliveries(lake, d_new)

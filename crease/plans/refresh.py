@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from crease.operators.dedup import keep_latest
 from crease.plans import gold, silver
@@ -69,6 +69,47 @@ def refresh_tables(spark: SparkSession, folder: str, lake: Lakehouse | None = No
     return answerable_tables(lake)
 
 
+# Hash buckets of the match id. A silver table partitioned by bucket is
+# merged one bucket at a time: a load rewrites only the buckets its
+# matches fall in, not the whole table.
+MERGE_BUCKETS = 256
+
+
+def bucket_of(col: str, buckets: int = MERGE_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def create_bucketed(lake: Lakehouse, df: DataFrame, table: str, id_col: str) -> DataFrame:
+    """Create or replace ``table`` with the rows of ``df``, partitioned by
+    the hash bucket of ``id_col``; returns the table without the bucket."""
+    rows = df.withColumn("bucket", bucket_of(id_col)).hint("rebalance", "bucket")
+    lake.create_partitioned(rows, table, ["bucket"])
+    return lake.table(table).drop("bucket")
+
+
+def _merge(lake: Lakehouse, cleaned: DataFrame, table: str, key: list[str],
+           id_col: str) -> DataFrame:
+    """Upsert cleaned records into ``table`` by ``key``, latest load first.
+
+    A bucketed table has only the buckets the records fall in read,
+    merged and replaced (dynamic partition overwrite); any other table is
+    rewritten whole. The merged rows are materialised before the write,
+    since the write replaces what they were read from.
+    """
+    current = lake.table(table)
+    if "bucket" not in current.columns:
+        merged = keep_latest(current.unionByName(cleaned), key, "loaded_at")
+        return lake.overwrite(cut_lineage(merged), table)
+    batch = cut_lineage(cleaned.withColumn("bucket", bucket_of(id_col)))
+    touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+    if not touched:
+        return current.drop("bucket")
+    old = current.where(F.col("bucket").isin(touched))
+    merged = keep_latest(old.unionByName(batch), key, "loaded_at")
+    lake.replace_partitions(cut_lineage(merged).hint("rebalance", "bucket"), table)
+    return lake.table(table).drop("bucket")
+
+
 def merge_matches(lake: Lakehouse, batch: DataFrame, table: str = "matches_silver") -> DataFrame:
     """Upsert a load of raw match records into ``matches_silver`` by id.
 
@@ -76,18 +117,13 @@ def merge_matches(lake: Lakehouse, batch: DataFrame, table: str = "matches_silve
     ``loaded_at`` is later; new ids are inserted. The result equals
     cleaning all records at once, and merging a batch twice is a no-op.
     """
-    current = lake.table(table)
-    merged = keep_latest(current.unionByName(silver.clean_matches(batch)), MATCH_KEY, "loaded_at")
-    return lake.overwrite(cut_lineage(merged), table)
+    return _merge(lake, silver.clean_matches(batch), table, MATCH_KEY, "id")
 
 
 def merge_deliveries(lake: Lakehouse, batch: DataFrame, table: str = "deliveries_silver") -> DataFrame:
     """Upsert a load of raw delivery records into ``deliveries_silver`` by
     ball key (null equal to null), with the same preference as cleaning."""
-    current = lake.table(table)
-    merged = keep_latest(current.unionByName(silver.clean_deliveries(batch)),
-                         DELIVERY_KEY, "loaded_at")
-    return lake.overwrite(cut_lineage(merged), table)
+    return _merge(lake, silver.clean_deliveries(batch), table, DELIVERY_KEY, "match_id")
 
 
 def utc_instant(text: str):

@@ -54,9 +54,21 @@ class Lakehouse:
         (columns in table order, partition columns last). Rewriting the same
         partitions again gives the same table, so a replayed batch is harmless."""
         table = self.spark.table(self.qualified(name))
-        (df.select(*table.columns).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .insertInto(f"{self.namespace}.{name}"))
+        # insertInto takes the overwrite mode from the writing session's
+        # setting (a writer option is not consulted), so it is set to
+        # dynamic for this write on the DataFrame's own session.
+        conf = df.sparkSession.conf
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = conf.get(key, None)
+        conf.set(key, "dynamic")
+        try:
+            (df.select(*table.columns).write.mode("overwrite")
+               .insertInto(f"{self.namespace}.{name}"))
+        finally:
+            if before is None:
+                conf.unset(key)
+            else:
+                conf.set(key, before)
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace}.{name}")

@@ -51,10 +51,12 @@ def start_deliveries_to_silver(lake: Lakehouse, deliveries: DataFrame, checkpoin
 
     Each micro-batch is merged by ball key with the cleaning preference
     (latest load, then the smallest row), so arrival order, batch split
-    and replays do not change the result.
+    and replays do not change the result. The table is partitioned by
+    hash bucket of the match id, and a batch rewrites only its buckets.
     """
     if not lake.exists(table):
-        lake.overwrite(lake.spark.createDataFrame([], DELIVERIES_SCHEMA), table)
+        refresh.create_bucketed(lake, lake.spark.createDataFrame([], DELIVERIES_SCHEMA), table,
+                                "match_id")
     return run(deliveries, lambda b, _id: refresh.merge_deliveries(lake, b, table), checkpoint, **kw)
 
 
@@ -64,7 +66,8 @@ def start_matches_to_silver(lake: Lakehouse, matches: DataFrame, checkpoint: str
     correction wins only if its loaded_at is later."""
     if not lake.exists(table):
         from crease.plans.silver import clean_matches
-        lake.overwrite(clean_matches(lake.spark.createDataFrame([], MATCHES_SCHEMA)), table)
+        refresh.create_bucketed(lake, clean_matches(lake.spark.createDataFrame([], MATCHES_SCHEMA)),
+                                table, "id")
     return run(matches, lambda b, _id: refresh.merge_matches(lake, b, table), checkpoint, **kw)
 
 
@@ -81,18 +84,25 @@ def start_live_innings_scores(lake: Lakehouse, deliveries: DataFrame, checkpoint
                               balls: str = "live_deliveries", **kw) -> StreamingQuery:
     """Running score per innings from a stream of deliveries.
 
-    Each batch is merged into a de-duplicated ball table; only the innings
-    the batch touches are recomputed, and they replace their old lines.
+    Each batch is merged into a de-duplicated ball table (bucketed by
+    match id, so only the batch's buckets are rewritten and read back);
+    only the innings the batch touches are recomputed, and they replace
+    their old lines.
     """
     spark = lake.spark
     if not lake.exists(balls):
-        lake.overwrite(spark.createDataFrame([], DELIVERIES_SCHEMA), balls)
+        refresh.create_bucketed(lake, spark.createDataFrame([], DELIVERIES_SCHEMA), balls,
+                                "match_id")
     if not lake.exists(scores):
         lake.overwrite(innings_scores(spark.createDataFrame([], DELIVERIES_SCHEMA)), scores)
 
     def step(batch: DataFrame, _id: int) -> None:
         touched = cut_lineage(batch.select(*INNINGS).distinct())
         merged = refresh.merge_deliveries(lake, batch, balls)
+        stored = lake.table(balls)
+        if "bucket" in stored.columns:
+            buckets = [r[0] for r in touched.select(refresh.bucket_of("match_id")).distinct().collect()]
+            merged = stored.where(F.col("bucket").isin(buckets)).drop("bucket")
         fresh = innings_scores(merged.join(touched, INNINGS, "left_semi"))
         kept = lake.table(scores).join(touched, INNINGS, "left_anti")
         lake.overwrite(cut_lineage(kept.unionByName(fresh)), scores)

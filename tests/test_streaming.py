@@ -51,7 +51,8 @@ def test_deliveries_stream_equals_batch_across_restart(spark, tmp_path):
     _run(sj.start_deliveries_to_silver, lake, stream, ckpt)
     all_rows = [r for p in parts for r in p]
     want = silver.clean_deliveries(spark.createDataFrame(all_rows, DELIVERIES_SCHEMA))
-    got = lake.table("deliveries_silver")
+    # The bucket column is the table's storage layout, not a delivery field.
+    got = lake.table("deliveries_silver").drop("bucket")
     assert normalized(got.collect()) == normalized(want.select(*got.columns).collect())
 
 
