@@ -96,3 +96,20 @@ def test_question_counts_count_late_rows_once(spark, tmp_path):
     _run(sj.start_question_counts, lake, stream, str(tmp_path / "ckpt"))
     got = sorted(tuple(r) for r in lake.table("question_counts_hourly").collect())
     assert got == [(dt.datetime(2024, 5, 1, 10), 3, 2, 2), (dt.datetime(2024, 5, 1, 11), 1, 1, 0)]
+
+
+def test_question_counts_keep_earlier_days_when_a_later_day_arrives(spark, tmp_path):
+    folder = str(tmp_path / "raw")
+    schema = "question_id bigint, session_id string, asked_at timestamp, question string"
+    d1, d2 = dt.datetime(2024, 5, 1, 9, 0), dt.datetime(2024, 5, 2, 9, 0)
+    # Made-up question log rows: day one, then day two, then a repeat of day one.
+    parts = [[(1, "a", d1, "Who won?"), (2, "b", d1, "Top scorer?")],
+             [(3, "c", d2, "Best economy?")],
+             [(1, "a", d1, "Who won?")]]
+    lake = Lakehouse(spark, namespace="stream_q2", root=str(tmp_path / "wh"))
+    _write_parts(spark, folder, "questions", parts, schema)
+    stream = sj.table_stream(spark, folder, "questions", None, max_files_per_trigger=1)
+    _run(sj.start_question_counts, lake, stream, str(tmp_path / "ckpt"))
+    got = sorted(tuple(r) for r in lake.table("question_counts_hourly").collect())
+    assert got == [(d1, 2, 2, 0), (d2, 1, 1, 0)]
+    assert lake.table("questions_seen").count() == 3
