@@ -228,6 +228,15 @@ def chase_win_probability(spark: SparkSession, folder: str) -> DataFrame:
                                            _silver_matches(spark, folder))
 
 
+def bowler_matchups_by_phase(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.bowler_matchups_by_phase(_silver_deliveries(spark, folder))
+
+
+def venue_par_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.venue_par_scores(_silver_matches(spark, folder),
+                                      _silver_deliveries(spark, folder))
+
+
 def dismissal_kinds_by_season(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.dismissal_kinds_by_season(_silver_deliveries(spark, folder),
                                                _silver_matches(spark, folder))

@@ -363,6 +363,41 @@ def chase_win_probability(deliveries_silver: DataFrame, matches_silver: DataFram
             .withColumn("win_share", ratio("won", "states")))
 
 
+def bowler_matchups_by_phase(deliveries_silver: DataFrame) -> DataFrame:
+    """Runs, balls and dismissals for every (batter, bowler) pairing in
+    each innings phase, for planning who bowls to whom and when."""
+    dismissed = ((F.col("is_wicket") == 1) & (F.col("player_dismissed") == F.col("batter"))
+                 & credited_wicket())
+    return (deliveries_silver.where(F.col("bowler").isNotNull())
+            .withColumn("phase", innings_phase("over"))
+            .groupBy("batter", "bowler", "phase")
+            .agg(F.sum("batsman_runs").alias("runs"),
+                 F.count("ball").alias("balls"),
+                 count_where(dismissed).alias("dismissals")))
+
+
+def venue_par_scores(matches_silver: DataFrame, deliveries_silver: DataFrame) -> DataFrame:
+    """Par first-innings score per (venue, season): innings played, exact
+    median and 90th percentile of the totals, and the share of decided
+    matches (by runs or wickets) that the chasing side won.
+
+    The exact percentiles keep a count per distinct total, not every
+    innings, so even a venue holding most matches stays small.
+    """
+    first = (deliveries_silver.where(F.col("inning") == 1)
+             .groupBy("match_id").agg(F.sum("total_runs").alias("runs")))
+    m = matches_silver.select(F.col("id").alias("match_id"), "venue", "season", "result")
+    decided = F.col("result").isin("runs", "wickets")
+    return (m.join(first, "match_id", "left")
+            .groupBy("venue", "season")
+            .agg(F.count("runs").alias("innings"),
+                 F.percentile("runs", 0.5).alias("median_first_innings"),
+                 F.percentile("runs", 0.9).alias("p90_first_innings"),
+                 count_where(decided).alias("decided"),
+                 count_where(F.col("result") == "wickets").alias("chases_won"))
+            .withColumn("chase_win_share", ratio("chases_won", "decided")))
+
+
 def approx_distinct_players(deliveries_silver: DataFrame, matches_silver: DataFrame,
                             rsd: float = 0.01) -> DataFrame:
     """Approximate distinct batters and bowlers per season (HyperLogLog++,
@@ -618,3 +653,25 @@ SELECT CAST(120 - bowled AS INTEGER) AS balls_left,
        {_r2("CAST(count(*) FILTER (WHERE won) AS DOUBLE) / count(*)")} AS win_share
 FROM s JOIN c USING (match_id) GROUP BY ALL
 """
+
+BOWLER_MATCHUPS_BY_PHASE_SQL = f"""
+SELECT batter, bowler,
+       CASE WHEN "over" <= 5 THEN 'powerplay' WHEN "over" <= 14 THEN 'middle'
+            WHEN "over" IS NOT NULL THEN 'death' END AS phase,
+       CAST(sum(batsman_runs) AS BIGINT) AS runs, count(ball) AS balls,
+       count(*) FILTER (WHERE is_wicket = 1 AND player_dismissed = batter AND {_CREDITED})
+         AS dismissals
+FROM ({_DD}) WHERE bowler IS NOT NULL GROUP BY ALL
+"""
+
+VENUE_PAR_SCORES_SQL = f"""
+WITH f AS (SELECT match_id, sum(total_runs) AS runs FROM ({_DD}) WHERE inning = 1 GROUP BY ALL)
+SELECT venue, season, count(f.runs) AS innings,
+       quantile_cont(f.runs, 0.5) AS median_first_innings,
+       quantile_cont(f.runs, 0.9) AS p90_first_innings,
+       count(*) FILTER (WHERE result IN ('runs', 'wickets')) AS decided,
+       count(*) FILTER (WHERE result = 'wickets') AS chases_won,
+       {_r2("CAST(count(*) FILTER (WHERE result = 'wickets') AS DOUBLE) / NULLIF(count(*) FILTER (WHERE result IN ('runs', 'wickets')), 0)")}
+         AS chase_win_share
+FROM ({_DM}) m LEFT JOIN f ON m.id = f.match_id GROUP BY venue, season
+"""

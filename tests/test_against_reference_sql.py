@@ -48,6 +48,8 @@ CASES = [
     (jobs.dismissal_profile, analytics.DISMISSAL_PROFILE_SQL),
     (jobs.bowler_spells, analytics.BOWLER_SPELLS_SQL),
     (jobs.chase_win_probability, analytics.CHASE_WIN_PROBABILITY_SQL),
+    (jobs.bowler_matchups_by_phase, analytics.BOWLER_MATCHUPS_BY_PHASE_SQL),
+    (jobs.venue_par_scores, analytics.VENUE_PAR_SCORES_SQL),
 ]
 
 
