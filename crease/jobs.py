@@ -237,6 +237,10 @@ def venue_par_scores(spark: SparkSession, folder: str) -> DataFrame:
                                       _silver_deliveries(spark, folder))
 
 
+def over_by_over_worm(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.over_by_over_worm(_silver_deliveries(spark, folder))
+
+
 def dismissal_kinds_by_season(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.dismissal_kinds_by_season(_silver_deliveries(spark, folder),
                                                _silver_matches(spark, folder))

@@ -398,6 +398,25 @@ def venue_par_scores(matches_silver: DataFrame, deliveries_silver: DataFrame) ->
             .withColumn("chase_win_share", ratio("chases_won", "decided")))
 
 
+def over_by_over_worm(deliveries_silver: DataFrame) -> DataFrame:
+    """The match worm: after each over, the cumulative runs and wickets of
+    the first and second innings side by side (null where an innings did
+    not reach that over)."""
+    inn = ["match_id", "inning"]
+    per_over = (deliveries_silver.where(F.col("inning").isin(1, 2) & F.col("over").isNotNull())
+                .groupBy(*inn, "over")
+                .agg(F.sum("total_runs").alias("runs"), F.sum("is_wicket").alias("wkts")))
+    w = Window.partitionBy(*inn).orderBy("over").rowsBetween(Window.unboundedPreceding, 0)
+    running = per_over.select(*inn, "over", F.sum("runs").over(w).alias("runs"),
+                              F.sum("wkts").over(w).alias("wkts"))
+    first, second = F.col("inning") == 1, F.col("inning") == 2
+    return (running.groupBy("match_id", "over")
+            .agg(F.max(F.when(first, F.col("runs"))).alias("runs_1"),
+                 F.max(F.when(first, F.col("wkts"))).alias("wickets_1"),
+                 F.max(F.when(second, F.col("runs"))).alias("runs_2"),
+                 F.max(F.when(second, F.col("wkts"))).alias("wickets_2")))
+
+
 def approx_distinct_players(deliveries_silver: DataFrame, matches_silver: DataFrame,
                             rsd: float = 0.01) -> DataFrame:
     """Approximate distinct batters and bowlers per season (HyperLogLog++,
@@ -675,3 +694,16 @@ SELECT venue, season, count(f.runs) AS innings,
          AS chase_win_share
 FROM ({_DM}) m LEFT JOIN f ON m.id = f.match_id GROUP BY venue, season
 """
+
+OVER_BY_OVER_WORM_SQL = f"""
+WITH o AS (SELECT match_id, inning, "over", sum(total_runs) AS runs, sum(is_wicket) AS wkts
+           FROM ({_DD}) WHERE inning IN (1, 2) AND "over" IS NOT NULL GROUP BY ALL),
+r AS (SELECT match_id, inning, "over",
+             CAST(sum(runs) OVER w AS BIGINT) AS runs, CAST(sum(wkts) OVER w AS BIGINT) AS wkts
+      FROM o WINDOW w AS (PARTITION BY match_id, inning ORDER BY "over"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT match_id, "over",
+       max(runs) FILTER (WHERE inning = 1) AS runs_1, max(wkts) FILTER (WHERE inning = 1) AS wickets_1,
+       max(runs) FILTER (WHERE inning = 2) AS runs_2, max(wkts) FILTER (WHERE inning = 2) AS wickets_2
+FROM r GROUP BY match_id, "over"
+"""

@@ -50,6 +50,7 @@ CASES = [
     (jobs.chase_win_probability, analytics.CHASE_WIN_PROBABILITY_SQL),
     (jobs.bowler_matchups_by_phase, analytics.BOWLER_MATCHUPS_BY_PHASE_SQL),
     (jobs.venue_par_scores, analytics.VENUE_PAR_SCORES_SQL),
+    (jobs.over_by_over_worm, analytics.OVER_BY_OVER_WORM_SQL),
 ]
 
 
