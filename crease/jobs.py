@@ -321,9 +321,11 @@ def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
 # Question answering ------------------------------------------------------
 
 def _answer_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Build the six answerable tables and register them under their names."""
+    """Build the six answerable tables from the raw tables and register
+    them as temporary views under their names (no catalog table changes)."""
     from crease.plans import refresh
-    tables = refresh.refresh_tables(spark, folder)
+    tables = refresh.snapshot_tables(spark, _raw(spark, folder, "matches"),
+                                     _raw(spark, folder, "deliveries"))
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return tables

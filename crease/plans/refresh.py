@@ -69,6 +69,31 @@ def refresh_tables(spark: SparkSession, folder: str, lake: Lakehouse | None = No
     return answerable_tables(lake)
 
 
+def snapshot_tables(spark: SparkSession, matches: DataFrame, deliveries: DataFrame) -> dict[str, DataFrame]:
+    """The six silver and gold tables built from raw records, as Parquet
+    in a fresh folder under the checkpoint root, read back as DataFrames.
+
+    Used where the tables are only read (answering questions): nothing in
+    the catalog is replaced, no bronze copy is made, and later queries
+    still get column pruning and filter push-down from the Parquet files.
+    Gold is computed from the stored silver, so the two always agree.
+    """
+    from crease.session import scratch_path
+    root = scratch_path(spark, "answer-tables")
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    m = store(silver.clean_matches(matches), "matches_silver")
+    d = store(silver.clean_deliveries(deliveries), "deliveries_silver")
+    return {"matches_silver": m, "deliveries_silver": d,
+            "batting_stats_gold": store(gold.batting_stats(d), "batting_stats_gold"),
+            "bowling_stats_gold": store(gold.bowling_stats(d), "bowling_stats_gold"),
+            "head_to_head_gold": store(gold.head_to_head(m), "head_to_head_gold"),
+            "season_summary_gold": store(gold.season_summary(m), "season_summary_gold")}
+
+
 # Hash buckets of the match id. A silver table partitioned by bucket is
 # merged one bucket at a time: a load rewrites only the buckets its
 # matches fall in, not the whole table.
