@@ -241,6 +241,11 @@ def over_by_over_worm(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.over_by_over_worm(_silver_deliveries(spark, folder))
 
 
+def player_form(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.player_form(_silver_deliveries(spark, folder),
+                                 _silver_matches(spark, folder))
+
+
 def dismissal_kinds_by_season(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.dismissal_kinds_by_season(_silver_deliveries(spark, folder),
                                                _silver_matches(spark, folder))

@@ -9,6 +9,7 @@ from crease.functions.cricket import (
     per_over_rate, ratio, standard_dismissal,
 )
 from crease.operators.ranking import top_k
+from crease.session import cut_lineage
 
 
 def with_season(deliveries_silver: DataFrame, matches_silver: DataFrame) -> DataFrame:
@@ -417,6 +418,65 @@ def over_by_over_worm(deliveries_silver: DataFrame) -> DataFrame:
                  F.max(F.when(second, F.col("wkts"))).alias("wickets_2")))
 
 
+FORM_INNINGS = 5  # how many earlier innings make up a batter's current form
+
+
+def player_form(deliveries_silver: DataFrame, matches_silver: DataFrame,
+                rows_per_chunk: int = 1_000_000) -> DataFrame:
+    """Each batter's form going into every dated match: runs, balls and
+    strike rate over their previous ``FORM_INNINGS`` innings (by date, then
+    match id), next to the runs and balls of the match itself.
+
+    A window per batter would put a prolific batter's whole career in one
+    task. Instead the innings are range-partitioned on (batter, date,
+    match id) into chunks of about ``rows_per_chunk`` rows, which splits
+    even the busiest batter across many tasks. Each chunk borrows, as a
+    halo, the last ``FORM_INNINGS`` innings before it (taken from at most
+    that many rows per chunk, so the halo set grows with the number of
+    chunks, not with the data), and a window per chunk does the rest.
+    """
+    spark = deliveries_silver.sparkSession
+    n = FORM_INNINGS
+    order = ["batter", "date", "match_id"]
+    dated = matches_silver.where(F.col("date").isNotNull()).select(
+        F.col("id").alias("match_id"), "date")
+    innings = cut_lineage(
+        deliveries_silver.groupBy("batter", "match_id")
+        .agg(F.sum("batsman_runs").alias("runs"), F.count("ball").alias("balls"))
+        .join(dated, "match_id", "inner"))
+    chunks = max(1, -(-innings.count() // rows_per_chunk))
+    ranged = cut_lineage(innings.repartitionByRange(chunks, *order)
+                         .withColumn("chunk", F.spark_partition_id()))
+
+    # The last n innings of every chunk, gathered on the Spark driver (at
+    # most n rows per chunk), give each chunk the n innings before it.
+    last = Window.partitionBy("chunk").orderBy(*[F.col(c).desc() for c in order])
+    tails = (ranged.withColumn("_pos", F.row_number().over(last)).where(F.col("_pos") <= n)
+             .select("chunk", *order, "runs", "balls").collect())
+    present = sorted({r["chunk"] for r in tails})
+    halo, carried = [], []
+    for c in present:
+        halo.extend((c, *r[1:]) for r in carried[-n:])
+        own = sorted((r for r in tails if r["chunk"] == c),
+                     key=lambda r: (r["batter"] is not None, r["batter"], r["date"], r["match_id"]))
+        carried = (carried + own)[-n:]
+    halo_df = spark.createDataFrame(halo, ranged.select("chunk", *order, "runs", "balls").schema)
+
+    rows = (ranged.select("chunk", *order, "runs", "balls", F.lit(False).alias("_halo"))
+            .unionByName(halo_df.withColumn("_halo", F.lit(True))))
+    before = (Window.partitionBy("chunk").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+              .rowsBetween(-n, -1))
+    prior = F.filter(F.collect_list(F.struct("batter", "runs", "balls")).over(before),
+                     lambda x: x["batter"].eqNullSafe(F.col("batter")))
+    form_runs = F.aggregate(prior, F.lit(0).cast("bigint"), lambda acc, x: acc + x["runs"])
+    form_balls = F.aggregate(prior, F.lit(0).cast("bigint"), lambda acc, x: acc + x["balls"])
+    return (rows.select(*order, "runs", "balls", "_halo",
+                        F.size(prior).alias("form_innings"),
+                        form_runs.alias("form_runs"), form_balls.alias("form_balls"))
+            .where(~F.col("_halo")).drop("_halo")
+            .withColumn("form_strike_rate", per_ball_rate("form_runs", "form_balls", 100.0)))
+
+
 def approx_distinct_players(deliveries_silver: DataFrame, matches_silver: DataFrame,
                             rsd: float = 0.01) -> DataFrame:
     """Approximate distinct batters and bowlers per season (HyperLogLog++,
@@ -707,3 +767,19 @@ SELECT match_id, "over",
        max(runs) FILTER (WHERE inning = 2) AS runs_2, max(wkts) FILTER (WHERE inning = 2) AS wickets_2
 FROM r GROUP BY match_id, "over"
 """
+
+PLAYER_FORM_SQL = f"""
+WITH i AS (SELECT d.batter, d.match_id, m.date, CAST(sum(d.batsman_runs) AS BIGINT) AS runs,
+                  count(d.ball) AS balls
+           FROM ({_DD}) d JOIN ({_DM}) m ON d.match_id = m.id
+           WHERE m.date IS NOT NULL GROUP BY d.batter, d.match_id, m.date),
+f AS (SELECT *, count(*) OVER w AS form_innings,
+             CAST(coalesce(sum(runs) OVER w, 0) AS BIGINT) AS form_runs,
+             CAST(coalesce(sum(balls) OVER w, 0) AS BIGINT) AS form_balls
+      FROM i WINDOW w AS (PARTITION BY batter ORDER BY date, match_id
+                          ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING))
+SELECT batter, date, match_id, runs, balls, CAST(form_innings AS INTEGER) AS form_innings,
+       form_runs, form_balls,
+       {_r2("CAST(form_runs AS DOUBLE) / NULLIF(form_balls, 0) * 100")} AS form_strike_rate
+FROM f
+"""

@@ -51,6 +51,7 @@ CASES = [
     (jobs.bowler_matchups_by_phase, analytics.BOWLER_MATCHUPS_BY_PHASE_SQL),
     (jobs.venue_par_scores, analytics.VENUE_PAR_SCORES_SQL),
     (jobs.over_by_over_worm, analytics.OVER_BY_OVER_WORM_SQL),
+    (jobs.player_form, analytics.PLAYER_FORM_SQL),
 ]
 
 

@@ -137,3 +137,13 @@ def test_innings_and_partnerships(spark):
     # Both rows at over 0 ball 4 share a position, so the wicket there ends
     # partnership 1; the run out at over 1 ball 1 ends partnership 2.
     assert p == [(1, 1, 1, 12, 5, True), (1, 1, 2, 1, 1, True)]
+
+
+def test_player_form_is_the_same_for_any_chunk_size(spark, sf0001):
+    from tests.conftest import normalized
+    d = silver.clean_deliveries(spark.read.parquet(f"{sf0001}/deliveries.parquet"))
+    m = silver.clean_matches(spark.read.parquet(f"{sf0001}/matches.parquet"))
+    whole = normalized(analytics.player_form(d, m).collect())
+    assert len(whole) > 100
+    for rows in (1, 7, 500):
+        assert normalized(analytics.player_form(d, m, rows_per_chunk=rows).collect()) == whole
