@@ -418,6 +418,20 @@ def over_by_over_worm(deliveries_silver: DataFrame) -> DataFrame:
                  F.max(F.when(second, F.col("wkts"))).alias("wickets_2")))
 
 
+def umpire_workload(matches_silver: DataFrame) -> DataFrame:
+    """Matches officiated per (umpire, season), with how many had a
+    revised (D/L) target or a super over. An umpire named twice for one
+    match counts it once; 'NA' and null are not umpires."""
+    umpires = F.array_distinct(F.array("umpire1", "umpire2"))
+    return (matches_silver.select("id", "season", "method", "super_over",
+                                  F.explode(umpires).alias("umpire"))
+            .where(F.col("umpire").isNotNull() & (F.col("umpire") != "NA"))
+            .groupBy("umpire", "season")
+            .agg(F.count(F.lit(1)).alias("matches"),
+                 count_where(F.col("method") == "D/L").alias("revised_target"),
+                 count_where(F.col("super_over") == "Y").alias("super_overs")))
+
+
 FORM_INNINGS = 5  # how many earlier innings make up a batter's current form
 
 
@@ -783,3 +797,13 @@ SELECT batter, date, match_id, runs, balls, CAST(form_innings AS INTEGER) AS for
        {_r2("CAST(form_runs AS DOUBLE) / NULLIF(form_balls, 0) * 100")} AS form_strike_rate
 FROM f
 """
+
+UMPIRE_WORKLOAD_SQL = f"""
+WITH u AS (SELECT id, season, method, super_over, umpire1 AS umpire FROM ({_DM})
+           UNION
+           SELECT id, season, method, super_over, umpire2 FROM ({_DM}))
+SELECT umpire, season, count(*) AS matches,
+       count(*) FILTER (WHERE method = 'D/L') AS revised_target,
+       count(*) FILTER (WHERE super_over = 'Y') AS super_overs
+FROM u WHERE umpire IS NOT NULL AND umpire <> 'NA' GROUP BY umpire, season
+"""

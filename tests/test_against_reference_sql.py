@@ -52,6 +52,7 @@ CASES = [
     (jobs.venue_par_scores, analytics.VENUE_PAR_SCORES_SQL),
     (jobs.over_by_over_worm, analytics.OVER_BY_OVER_WORM_SQL),
     (jobs.player_form, analytics.PLAYER_FORM_SQL),
+    (jobs.umpire_workload, analytics.UMPIRE_WORKLOAD_SQL),
 ]
 
 
