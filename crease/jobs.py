@@ -241,6 +241,10 @@ def over_by_over_worm(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.over_by_over_worm(_silver_deliveries(spark, folder))
 
 
+def toss_decision_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.toss_decision_trends(_silver_matches(spark, folder))
+
+
 def umpire_workload(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.umpire_workload(_silver_matches(spark, folder))
 

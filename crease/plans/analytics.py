@@ -432,6 +432,27 @@ def umpire_workload(matches_silver: DataFrame) -> DataFrame:
                  count_where(F.col("super_over") == "Y").alias("super_overs")))
 
 
+def toss_decision_trends(matches_silver: DataFrame) -> DataFrame:
+    """Per (season, venue): tosses, how many toss winners chose to field
+    and that share, and how often the toss winner went on to win after each
+    choice (over matches with a winner)."""
+    field, bat = F.col("toss_decision") == "field", F.col("toss_decision") == "bat"
+    decided = F.col("winner").isNotNull()
+    won = F.col("toss_winner") == F.col("winner")
+    return (matches_silver.where(F.col("toss_winner").isNotNull())
+            .groupBy("season", "venue")
+            .agg(F.count(F.lit(1)).alias("tosses"),
+                 count_where(field).alias("chose_field"),
+                 count_where(field & decided).alias("field_decided"),
+                 count_where(field & won).alias("field_won"),
+                 count_where(bat & decided).alias("bat_decided"),
+                 count_where(bat & won).alias("bat_won"))
+            .select("season", "venue", "tosses", "chose_field",
+                    ratio("chose_field", "tosses").alias("field_share"),
+                    ratio("field_won", "field_decided").alias("field_win_rate"),
+                    ratio("bat_won", "bat_decided").alias("bat_win_rate")))
+
+
 FORM_INNINGS = 5  # how many earlier innings make up a batter's current form
 
 
@@ -807,3 +828,14 @@ SELECT umpire, season, count(*) AS matches,
        count(*) FILTER (WHERE super_over = 'Y') AS super_overs
 FROM u WHERE umpire IS NOT NULL AND umpire <> 'NA' GROUP BY umpire, season
 """
+
+TOSS_DECISION_TRENDS_SQL = f"""
+SELECT season, venue, count(*) AS tosses,
+       count(*) FILTER (WHERE toss_decision = 'field') AS chose_field,
+       {_r2("CAST(count(*) FILTER (WHERE toss_decision = 'field') AS DOUBLE) / count(*)")} AS field_share,
+       {_r2("CAST(count(*) FILTER (WHERE toss_decision = 'field' AND toss_winner = winner) AS DOUBLE) / NULLIF(count(*) FILTER (WHERE toss_decision = 'field' AND winner IS NOT NULL), 0)")}
+         AS field_win_rate,
+       {_r2("CAST(count(*) FILTER (WHERE toss_decision = 'bat' AND toss_winner = winner) AS DOUBLE) / NULLIF(count(*) FILTER (WHERE toss_decision = 'bat' AND winner IS NOT NULL), 0)")}
+         AS bat_win_rate
+FROM ({_DM}) WHERE toss_winner IS NOT NULL GROUP BY season, venue
+"""

@@ -53,6 +53,7 @@ CASES = [
     (jobs.over_by_over_worm, analytics.OVER_BY_OVER_WORM_SQL),
     (jobs.player_form, analytics.PLAYER_FORM_SQL),
     (jobs.umpire_workload, analytics.UMPIRE_WORKLOAD_SQL),
+    (jobs.toss_decision_trends, analytics.TOSS_DECISION_TRENDS_SQL),
 ]
 
 
