@@ -96,19 +96,31 @@ def snapshot_tables(spark: SparkSession, matches: DataFrame, deliveries: DataFra
 
 # Hash buckets of the match id. A silver table partitioned by bucket is
 # merged one bucket at a time: a load rewrites only the buckets its
-# matches fall in, not the whole table.
+# matches fall in, not the whole table. The count is chosen when the table
+# is created (aim for buckets of about a gigabyte: at 100 TB of deliveries
+# that is tens of thousands) and recorded with the table, so every later
+# merge hashes the same way.
 MERGE_BUCKETS = 256
+BUCKETS_PROPERTY = "crease.merge_buckets"
 
 
 def bucket_of(col: str, buckets: int = MERGE_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def create_bucketed(lake: Lakehouse, df: DataFrame, table: str, id_col: str) -> DataFrame:
+def table_buckets(lake: Lakehouse, table: str) -> int:
+    """The bucket count recorded with ``table`` (the default if none is)."""
+    return int(lake.get_property(table, BUCKETS_PROPERTY) or MERGE_BUCKETS)
+
+
+def create_bucketed(lake: Lakehouse, df: DataFrame, table: str, id_col: str,
+                    buckets: int = MERGE_BUCKETS) -> DataFrame:
     """Create or replace ``table`` with the rows of ``df``, partitioned by
-    the hash bucket of ``id_col``; returns the table without the bucket."""
-    rows = df.withColumn("bucket", bucket_of(id_col)).hint("rebalance", "bucket")
+    the hash bucket of ``id_col`` into ``buckets`` buckets (recorded with
+    the table); returns the table without the bucket column."""
+    rows = df.withColumn("bucket", bucket_of(id_col, buckets)).hint("rebalance", "bucket")
     lake.create_partitioned(rows, table, ["bucket"])
+    lake.set_property(table, BUCKETS_PROPERTY, str(buckets))
     return lake.table(table).drop("bucket")
 
 
@@ -125,7 +137,7 @@ def _merge(lake: Lakehouse, cleaned: DataFrame, table: str, key: list[str],
     if "bucket" not in current.columns:
         merged = keep_latest(current.unionByName(cleaned), key, "loaded_at")
         return lake.overwrite(cut_lineage(merged), table)
-    batch = cut_lineage(cleaned.withColumn("bucket", bucket_of(id_col)))
+    batch = cut_lineage(cleaned.withColumn("bucket", bucket_of(id_col, table_buckets(lake, table))))
     touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
     if not touched:
         return current.drop("bucket")

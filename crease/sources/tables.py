@@ -70,6 +70,18 @@ class Lakehouse:
             else:
                 conf.set(key, before)
 
+    def set_property(self, name: str, key: str, value: str) -> None:
+        """Record a setting with table ``name`` in the catalog."""
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
+    def get_property(self, name: str, key: str) -> str | None:
+        """A setting recorded with table ``name``, or None."""
+        if not self.exists(name):
+            return None
+        rows = (self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}")
+                .where(f"key = '{key}'").collect())
+        return rows[0]["value"] if rows else None
+
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
 

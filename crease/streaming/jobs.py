@@ -101,7 +101,9 @@ def start_live_innings_scores(lake: Lakehouse, deliveries: DataFrame, checkpoint
         merged = refresh.merge_deliveries(lake, batch, balls)
         stored = lake.table(balls)
         if "bucket" in stored.columns:
-            buckets = [r[0] for r in touched.select(refresh.bucket_of("match_id")).distinct().collect()]
+            n = refresh.table_buckets(lake, balls)
+            buckets = [r[0] for r in
+                       touched.select(refresh.bucket_of("match_id", n)).distinct().collect()]
             merged = stored.where(F.col("bucket").isin(buckets)).drop("bucket")
         fresh = innings_scores(merged.join(touched, INNINGS, "left_semi"))
         kept = lake.table(scores).join(touched, INNINGS, "left_anti")

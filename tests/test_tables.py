@@ -18,7 +18,8 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_path):
     lake = Lakehouse(spark, namespace="buckets", root=str(tmp_path / "wh"))
     rows = spark.range(0, 2000).selectExpr("id", "CAST(id AS STRING) AS v",
                                           "TIMESTAMP'2024-01-01 00:00:00' AS loaded_at")
-    refresh.create_bucketed(lake, rows, "m", "id")
+    refresh.create_bucketed(lake, rows, "m", "id", buckets=8)
+    assert refresh.table_buckets(lake, "m") == 8
     newer = spark.createDataFrame([(5, "five", "2024-02-01 00:00:00"), (5000, "new", "2024-02-01 00:00:00")],
                                   "id bigint, v string, loaded_at string") \
         .selectExpr("id", "v", "CAST(loaded_at AS TIMESTAMP) AS loaded_at")
@@ -26,3 +27,7 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_path):
     values = {r.id: r.v for r in got.collect()}
     assert len(values) == 2001 and values[5] == "five" and values[5000] == "new" and values[6] == "6"
     assert "bucket" not in got.columns
+    # Each row still sits in the bucket its id hashes to under the table's count.
+    stored = lake.table("m")
+    assert stored.where(stored["bucket"] != refresh.bucket_of("id", 8)).count() == 0
+    assert stored.select("bucket").distinct().count() == 8
