@@ -105,10 +105,19 @@ class Texts:
 
     def span_hashes(self, start: np.ndarray, end: np.ndarray, fold: bool = False) -> np.ndarray:
         """A 64-bit hash of each byte span; fold: A-Z count as a-z."""
+        total, inverse = self._prefixes(fold)
+        return mix((total[end] - total[start]) * inverse[start])
+
+    def rolling_hashes(self, size: int) -> np.ndarray:
+        """The hash of the ``size`` bytes from every place that has so many after it."""
+        total, inverse = self._prefixes(False)
+        return mix((total[size:] - total[:-size]) * inverse[:max(0, len(total) - size)])
+
+    def _prefixes(self, fold: bool) -> tuple[np.ndarray, np.ndarray]:
         exponent = max(20, int(len(self.data)).bit_length())
         total = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_VALUES[fold][self.data] * _powers(_BASE, exponent)[:len(self.data)], out=total[1:])
-        return mix((total[end] - total[start]) * _powers(_INVERSE, exponent)[start])
+        return total, _powers(_INVERSE, exponent)
 
     def word_hashes(self, fold: bool = False) -> np.ndarray:
         return self.span_hashes(self.word_start, self.word_end, fold)
