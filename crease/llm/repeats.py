@@ -25,7 +25,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, functions as F
 
 from crease.llm import bloom
-from crease.llm.text import Texts, grouped, map_texts, mix, string_bytes, sums
+from crease.llm.text import Texts, grouped, hash_ranges, mix, range_ids, string_bytes, sums
 from crease.session import scratch_path, ship_package
 
 LENGTH = 50
@@ -71,8 +71,9 @@ def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return place, owner, hashes[place]
 
 
-def _range(hashes: np.ndarray, ranges: int) -> np.ndarray:
-    return (((hashes & np.uint64(0xFFFFFFFF)) * np.uint64(ranges)) >> np.uint64(32)).astype(np.int64)
+def _names(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """Short names of anchors. Their hashes are small ones, so they are mixed again."""
+    return range_ids(mix(hashes), ranges)
 
 
 def _deal(records: np.ndarray, part: np.ndarray, ranges: int) -> pa.RecordBatch:
@@ -97,12 +98,15 @@ def shared_anchors(docs: DataFrame, ranges: int) -> np.ndarray:
             for texts in grouped(batch.column(0), CHUNK_BYTES):
                 found = [(h, t.first + owner) for t in grouped(batch.column(0)[texts.first:texts.first + texts.n]) for _, owner, h in [anchors(t)]]
                 hashes, owner = (np.concatenate(x) for x in zip(*found))
-                once = np.unique(np.stack([hashes, owner.astype(np.uint64)], axis=1).view("u8,u8").ravel())["f0"]
-                known, n = np.unique(once, return_counts=True)
-                yield _deal(np.repeat(known, np.minimum(n, 2)), _range(np.repeat(known, np.minimum(n, 2)), ranges), ranges)
+                names = _names(hashes, ranges)
+                once = np.unique(mix(names + mix(owner.astype(np.uint64))), return_index=True)[1]
+                known, n = np.unique(names[once], return_counts=True)
+                known = np.repeat(known, np.minimum(n, 2))              # two tell as much as more
+                yield _deal(known.astype("<u4"), (known >> np.uint64(32)).astype(np.int64), ranges)
 
     def shared(asked: pa.Table) -> pa.Table:
-        known, n = np.unique(_gather(asked, "<u8"), return_counts=True)
+        known, n = np.unique(_gather(asked, "<u4"), return_counts=True)
+        known = known.astype(np.uint64) | np.uint64(asked["part"][0].as_py() << 32)
         return pa.table({"keys": pa.array([int((n > 1).sum())], pa.int64()), "hashes": pa.array([known[n > 1].tobytes()], pa.binary())})
 
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "anchors")
@@ -114,7 +118,7 @@ def shared_anchors(docs: DataFrame, ranges: int) -> np.ndarray:
     blocks = max(1, min(8 * MOST_FILTER_BYTES // bloom.BLOCK_BITS, -(-keys * BITS_PER_KEY // bloom.BLOCK_BITS)))
     table = np.zeros((blocks, bloom.WORDS), np.uint64)
     for row in found.select("hashes").toLocalIterator():
-        bloom.add(table, *bloom.locate(np.frombuffer(row["hashes"], "<u8"), blocks))
+        bloom.add(table, *bloom.locate(mix(np.frombuffer(row["hashes"], "<u8")), blocks))
     return table
 
 
@@ -188,7 +192,7 @@ def find_repeats(docs: DataFrame, ranges: int) -> DataFrame:
             held: list[np.ndarray] = []
             for texts in grouped(batch.column(2)):
                 place, owner, hashes = anchors(texts)
-                known = bloom.contains(table.value, *bloom.locate(hashes, len(table.value)))
+                known = bloom.contains(table.value, *bloom.locate(mix(_names(hashes, ranges)), len(table.value)))
                 place, owner = place[known], owner[known]
                 out = np.zeros(len(place), _WINDOW)
                 out["anchor"], out["doc"], out["tag"] = hashes[known], doc[texts.first + owner], tag[texts.first + owner]
@@ -210,7 +214,7 @@ def find_repeats(docs: DataFrame, ranges: int) -> DataFrame:
 
     def _dealt(held: list[np.ndarray]) -> pa.RecordBatch:
         windows = np.concatenate(held)
-        return _deal(windows, _range(windows["anchor"], ranges), ranges)
+        return _deal(windows, hash_ranges(mix(windows["anchor"]), ranges).astype(np.int64), ranges)
 
     def compare(asked: pa.Table) -> pa.Table:
         windows = _gather(asked, _WINDOW)

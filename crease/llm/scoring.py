@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from crease.llm import bloom
-from crease.llm.text import grouped, mix
+from crease.llm.text import grouped, hash_ranges, mix, range_ids
 from crease.session import scratch_path, ship_package
 
 CHUNK_BYTES = 4 << 20
@@ -95,16 +95,6 @@ def chunked(docs: DataFrame) -> DataFrame:
         run, "chunk long, doc_ids array<long>, held_out array<boolean>, sizes array<long>, codes binary, words binary, counts binary")
 
 
-def _ranges_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
-    """The hash range of each item; it never falls as hashes rise."""
-    return ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-
-
-def item_ids(hashes: np.ndarray, ranges: int) -> np.ndarray:
-    """Shorter names of items: the hash range, then 32 bits of the hash."""
-    return (_ranges_of(hashes, ranges) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
-
-
 def _pair_hashes(tokens: np.ndarray) -> np.ndarray:
     """The hash of each token with the one before it; a text's first follows an end."""
     return mix(np.concatenate([[_END], tokens[:-1]]) * _PAIR + tokens)
@@ -125,7 +115,7 @@ def count_words(chunks: DataFrame, ranges: int) -> DataFrame:
         for batch in batches:
             for k in range(batch.num_rows):
                 words, counts = _array(batch.column(1)[k], "<u8"), _array(batch.column(2)[k], "<u4")
-                cut = np.searchsorted(_ranges_of(words, ranges), np.arange(ranges + 1, dtype=np.uint64))
+                cut = np.searchsorted(hash_ranges(words, ranges), np.arange(ranges + 1, dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.arange(ranges)), pa.array(np.full(ranges, batch.column(0)[k].as_py())),
                     pa.array([words[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary()),
@@ -143,7 +133,7 @@ def count_words(chunks: DataFrame, ranges: int) -> DataFrame:
             "chunk": pa.array(asked["chunk"].to_pylist() + [None], pa.int64()),
             "counts": pa.array([total[place[a:b]].tobytes() for a, b in zip(ends, ends[1:])] + [None], pa.binary()),
             "distinct": pa.array([None] * n + [int(seen.sum())], pa.int64()),
-            "ids": pa.array([None] * n + [item_ids(known[seen], ranges).astype("<u8").tobytes()], pa.binary()),
+            "ids": pa.array([None] * n + [range_ids(known[seen], ranges).astype("<u8").tobytes()], pa.binary()),
             "levels": pa.array([None] * n + [levels(total[seen]).tobytes()], pa.binary())})
 
     asked = chunks.select("chunk", "words", "counts").mapInArrow(ask, "part long, chunk long, words binary, counts binary")
@@ -157,7 +147,7 @@ def count_pairs(chunks: DataFrame, ranges: int) -> DataFrame:
             for k in range(batch.num_rows):
                 tokens = _array(batch.column(1)[k], "<u8")[_array(batch.column(0)[k], "<u4")]
                 held = np.repeat(np.array(batch.column(2)[k].as_py()), batch.column(3)[k].values.to_numpy())
-                ids, counts = np.unique(item_ids(_pair_hashes(tokens)[~held], ranges), return_counts=True)
+                ids, counts = np.unique(range_ids(_pair_hashes(tokens)[~held], ranges), return_counts=True)
                 cut = np.searchsorted(ids, np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32))
                 ids, counts = ids.astype("<u4"), counts.astype("<u4")      # the range says the rest
                 yield pa.RecordBatch.from_arrays([
@@ -262,9 +252,9 @@ def score(docs: DataFrame, pair_weight: float = PAIR_WEIGHT) -> DataFrame:
                 doc_ids, held, sizes, codes, hashes, answers = (batch.column(c)[k] for c in range(6))
                 sizes, codes, hashes = sizes.values.to_numpy(), _array(codes, "<u4"), _array(hashes, "<u8")
                 known = np.frombuffer(b"".join(a["counts"] for a in answers.as_py()), "<u8")
-                guessed = model.value.counts(item_ids(hashes, ranges))
+                guessed = model.value.counts(range_ids(hashes, ranges))
                 tokens = hashes[codes]
-                pairs = model.value.counts(item_ids(_pair_hashes(tokens), ranges))
+                pairs = model.value.counts(range_ids(_pair_hashes(tokens), ranges))
                 before = np.concatenate([guessed[np.searchsorted(hashes, _END)][None], guessed[codes[:-1]]])
                 weight = np.where(before > 0, pair_weight, 0.0)
                 chance = weight * np.minimum(1.0, pairs / np.maximum(before, 1)) + (1 - weight) * (guessed[codes] + 1) / total

@@ -55,6 +55,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def hash_ranges(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """The hash range of each item; it never falls as hashes rise."""
+    return ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+
+
+def range_ids(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """Shorter names of items: the hash range, then 32 bits of the hash."""
+    return (hash_ranges(hashes, ranges) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
+
+
 def string_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string or binary column, and the offset of each value (one more than values)."""
     if isinstance(column, pa.ChunkedArray):
