@@ -64,7 +64,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the strings of earlier ones."""
-    return repeats.remove_repeats(_documents(spark, folder)).drop("kept")
+    return repeats.remove_repeats(_documents(spark, folder), with_rest=False)
 
 
 def model_scores(spark: SparkSession, folder: str) -> DataFrame:

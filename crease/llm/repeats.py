@@ -25,14 +25,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, functions as F
 
 from crease.llm import bloom
-from crease.llm.text import Texts, grouped, hash_ranges, mix, range_ids, string_bytes, sums
+from crease.llm.text import Texts, grouped, hash_ranges, mix, range_ids, sums
 from crease.session import scratch_path, ship_package
 
 LENGTH = 50
 SEED = 24
 SIDE = LENGTH - SEED                    # most bytes of a string on either side of its anchor's seed
 
-CHUNK_BYTES = 8 << 20
+# Anchor names and bytes around anchors that a task holds before it deals them out.
+CHUNK_NAMES, CHUNK_BYTES = 1 << 20, 16 << 20
 # Hash ranges, and more of them if the texts exceed so many bytes in each.
 RANGES, RANGE_BYTES = 64, 64 << 20
 BITS_PER_KEY = 12
@@ -95,14 +96,21 @@ def shared_anchors(docs: DataFrame, ranges: int) -> np.ndarray:
     """A Bloom filter of the anchors that several documents hold."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in grouped(batch.column(0), CHUNK_BYTES):
-                found = [(h, t.first + owner) for t in grouped(batch.column(0)[texts.first:texts.first + texts.n]) for _, owner, h in [anchors(t)]]
-                hashes, owner = (np.concatenate(x) for x in zip(*found))
+            held: list[np.ndarray] = []
+            for texts in grouped(batch.column(0)):
+                _, owner, hashes = anchors(texts)
                 names = _names(hashes, ranges)
-                once = np.unique(mix(names + mix(owner.astype(np.uint64))), return_index=True)[1]
-                known, n = np.unique(names[once], return_counts=True)
-                known = np.repeat(known, np.minimum(n, 2))              # two tell as much as more
-                yield _deal(known.astype("<u4"), (known >> np.uint64(32)).astype(np.int64), ranges)
+                held.append(names[np.unique(mix(names + mix(owner.astype(np.uint64))), return_index=True)[1]])
+                if sum(map(len, held)) > CHUNK_NAMES:
+                    yield _named(held)
+                    held = []
+            if held:
+                yield _named(held)
+
+    def _named(held: list[np.ndarray]) -> pa.RecordBatch:
+        known, n = np.unique(np.concatenate(held), return_counts=True)
+        known = np.repeat(known, np.minimum(n, 2))                      # two tell as much as more
+        return _deal(known.astype("<u4"), (known >> np.uint64(32)).astype(np.int64), ranges)
 
     def shared(asked: pa.Table) -> pa.Table:
         known, n = np.unique(_gather(asked, "<u4"), return_counts=True)
@@ -206,7 +214,7 @@ def find_repeats(docs: DataFrame, ranges: int) -> DataFrame:
                     outside = (column < SIDE - out["left"][rows, None].astype(int)) | (column >= SIDE + SEED + out["right"][rows, None].astype(int))
                     out["bytes"][rows] = np.where(outside, 0, out["bytes"][rows])
                 held.append(out)
-                if sum(map(len, held)) * _WINDOW.itemsize > 4 * CHUNK_BYTES:
+                if sum(map(len, held)) * _WINDOW.itemsize > CHUNK_BYTES:
                     yield _dealt(held)
                     held = []
             if held:
@@ -231,14 +239,15 @@ def find_repeats(docs: DataFrame, ranges: int) -> DataFrame:
     return docs.select("doc", "tag", "text").mapInArrow(cut, schema).groupBy("part").applyInArrow(compare, schema)
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", with_rest: bool = True) -> DataFrame:
     """Cut every byte that lies in a string of LENGTH bytes which also stands
     in a document with a smaller id.
 
     Columns: doc_id, n_bytes, n_removed, n_spans (runs that were cut),
-    kept_sha256 and kept, the remaining bytes. Texts count as UTF-8; a null
-    one is empty. Documents without an id come after all others. Rows with
-    the same id are one document's and don't cut each other.
+    kept_sha256 and, unless ``with_rest`` is false, kept: the remaining bytes.
+    Texts count as UTF-8; a null one is empty. Documents without an id come
+    after all others. Rows with the same id are one document's and don't cut
+    each other.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(int(_LAST))).alias("doc"),
@@ -246,33 +255,45 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(RANGES, -(-size // RANGE_BYTES))
 
-    def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
-        data, offsets = string_bytes(texts["text"])
+    def cut(rows: pa.Table, marks: pa.Table) -> pa.Table:
         found = _gather(marks, _MARK)
         name = mix(found["doc"].astype(np.uint64) + mix(found["tag"].astype(np.uint64)))
         order = np.argsort(name)
         found, name = found[order], name[order]
-        own = mix(texts["doc"].to_numpy().astype(np.uint64) + mix(texts["tag"].to_numpy().astype(np.uint64)))
+        own = mix(rows["doc"].to_numpy().astype(np.uint64) + mix(rows["tag"].to_numpy().astype(np.uint64)))
         low, high = np.searchsorted(name, own), np.searchsorted(name, own, "right")
-        row = np.repeat(np.arange(len(own)), high - low)
-        mark = found[np.repeat(low - np.cumsum(high - low) + high - low, high - low) + np.arange(len(row))]
-        begins = np.zeros(len(data) + 1, np.int32)
-        for k in range(SIDE + 1):
-            hit = (mark["starts"] >> np.uint32(k)) & 1 == 1
-            begins[offsets[row[hit]] + mark["at"][hit] - k] = 1
-        total = np.cumsum(begins[:-1])
-        total[LENGTH:] = total[LENGTH:] - total[:-LENGTH].copy()
-        gone = total > 0
-        first = gone.copy()
-        first[1:] &= ~gone[:-1]
-        opened = offsets[:-1][offsets[:-1] < len(data)]
-        first[opened] = gone[opened]
-        left = np.concatenate([[0], np.cumsum(np.diff(offsets) - sums(gone, offsets))])
-        rest = data[~gone].tobytes()
-        kept = [rest[a:b] for a, b in zip(left, left[1:])]
-        return pa.table({"doc_id": texts["doc_id"], "n_bytes": np.diff(offsets), "n_removed": sums(gone, offsets), "n_spans": sums(first, offsets),
-                         "kept_sha256": pa.array([sha256(k).hexdigest() for k in kept], pa.string()), "kept": pa.array(kept, pa.binary())})
-
+        parts = []
+        for texts in grouped(rows["text"]):
+            some = slice(texts.first, texts.first + texts.n)
+            n = high[some] - low[some]
+            row = np.repeat(np.arange(texts.n), n)
+            mark = found[np.repeat(low[some] - np.cumsum(n) + n, n) + np.arange(len(row))]
+            gone = _covered(texts, row, mark)
+            first = gone.copy()
+            first[1:] &= ~gone[:-1]
+            opened = texts.offsets[:-1][texts.offsets[:-1] < len(gone)]
+            first[opened] = gone[opened]
+            size, removed = np.diff(texts.offsets), sums(gone, texts.offsets)
+            rest, ends = texts.data[~gone].tobytes(), np.concatenate([[0], np.cumsum(size - removed)])
+            kept = [rest[a:b] for a, b in zip(ends, ends[1:])]
+            part = {"doc_id": rows["doc_id"][some], "n_bytes": size, "n_removed": removed, "n_spans": sums(first, texts.offsets),
+                    "kept_sha256": pa.array([sha256(k).hexdigest() for k in kept], pa.string())}
+            parts.append(pa.table(part | ({"kept": pa.array(kept, pa.binary())} if with_rest else {})))
+        return pa.concat_tables(parts) if parts else out_schema.empty_table()
+
+    out_schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "n_bytes", "n_removed", "n_spans")] + [("kept_sha256", pa.string())]
+                           + [("kept", pa.binary())] * with_rest)
     marks = find_repeats(docs, ranges)
     return (docs.withColumn("part", F.col("tag") % ranges).groupBy("part").cogroup(marks.groupBy("part"))
-            .applyInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
+            .applyInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_rest))
+
+
+def _covered(texts: Texts, row: np.ndarray, mark: np.ndarray) -> np.ndarray:
+    """Which bytes lie in one of the marked strings; ``row`` has each mark's text."""
+    begins = np.zeros(len(texts.data), np.int32)
+    for k in range(SIDE + 1):
+        hit = (mark["starts"] >> np.uint32(k)) & 1 == 1
+        begins[texts.offsets[row[hit]] + mark["at"][hit] - k] = 1
+    total = np.cumsum(begins, dtype=np.int32)
+    total[LENGTH:] -= total[:-LENGTH].copy()
+    return total > 0
