@@ -65,7 +65,7 @@ class WordEncoder:
     def encode(self, column: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each group of texts: all their ids, each text's followed by
         ``end_id``, and how many each text has."""
-        for texts in grouped(column, 8 << 20):
+        for texts in grouped(column):
             if len(self.slots) > REMEMBERED_WORDS:
                 self.forget()
             start, end, data = texts.word_start, texts.word_end, texts.data
