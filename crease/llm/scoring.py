@@ -33,6 +33,7 @@ RANGE_ITEMS = 16_000_000
 
 BITS_PER_KEY = 12
 MOST_FILTER_BYTES = 64 << 20
+PROBED_TOGETHER = 1 << 16
 LEVEL_BASE = 1.5
 LEVELS = 100
 # How much of a token's probability its pair with the word before decides.
@@ -69,26 +70,32 @@ def chunked(docs: DataFrame) -> DataFrame:
     fields = pa.schema([("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
                         ("sizes", pa.list_(pa.int64())), ("codes", pa.binary()), ("words", pa.binary()), ("counts", pa.binary())])
 
+    def chunk_row(chunk: int, doc_ids: pa.Array, out: np.ndarray, held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        sizes = np.concatenate([n for n, _ in held])
+        codes, words = pd.factorize(np.concatenate([t for _, t in held]))
+        order = np.argsort(words)
+        place = np.empty(len(words), np.int64)
+        place[order] = np.arange(len(words))
+        codes = place[codes]
+        counts = np.bincount(codes[np.repeat(~out, sizes)], minlength=len(words))
+        return pa.RecordBatch.from_pylist([{
+            "chunk": chunk, "doc_ids": doc_ids.to_pylist(), "held_out": out.tolist(), "sizes": sizes.tolist(), "codes": codes.astype("<u4").tobytes(),
+            "words": words[order].astype("<u8").tobytes(), "counts": counts.astype("<u4").tobytes()}], fields)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            held = batch.column(2).to_numpy(zero_copy_only=False)
-            for texts in grouped(batch.column(1), CHUNK_BYTES):
+            out, first, size, held = batch.column(2).to_numpy(zero_copy_only=False), 0, 0, []
+            for texts in grouped(batch.column(1)):
                 sizes = texts.n_words + 1
                 tokens = np.full(sizes.sum(), _END)
                 tokens[np.arange(len(texts.word_start)) + texts.text_of_word()] = texts.word_hashes(fold=True)
-                codes, words = pd.factorize(tokens)
-                order = np.argsort(words)
-                place = np.empty(len(words), np.int64)
-                place[order] = np.arange(len(words))
-                codes, out = place[codes], held[texts.first:texts.first + texts.n]
-                counts = np.bincount(codes[np.repeat(~out, sizes)], minlength=len(words))
-                yield pa.RecordBatch.from_pylist([{
-                    "chunk": chunk, "doc_ids": batch.column(0)[texts.first:texts.first + texts.n].to_pylist(),
-                    "held_out": out.tolist(), "sizes": sizes.tolist(), "codes": codes.astype("<u4").tobytes(),
-                    "words": words[order].astype("<u8").tobytes(), "counts": counts.astype("<u4").tobytes()}], fields)
-                chunk += 1
+                held.append((sizes, tokens))
+                size, last = size + len(texts.data), texts.first + texts.n
+                if size >= CHUNK_BYTES or last == batch.num_rows:
+                    yield chunk_row(chunk, batch.column(0)[first:last], out[first:last], held)
+                    chunk, first, size, held = chunk + 1, last, 0, []
 
     ship_package(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), "held_out").mapInArrow(
@@ -183,6 +190,8 @@ class CountFilter:
 
     def counts(self, ids: np.ndarray) -> np.ndarray:
         """The count of each item, by probing level after level until one is missing."""
+        if len(ids) > PROBED_TOGETHER:
+            return np.concatenate([self.counts(ids[k:k + PROBED_TOGETHER]) for k in range(0, len(ids), PROBED_TOGETHER)])
         level, alive = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for k in range(1, LEVELS):
             block, bits = bloom.locate(mix(ids[alive] + _LEVEL_STEPS[k]), self.blocks)
