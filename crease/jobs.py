@@ -428,11 +428,10 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild gold from saved silver (silver is built first when absent)."""
+    """Build silver from ``folder``, then rebuild gold from saved silver alone."""
     from crease.plans import refresh
     lake = Lakehouse(spark)
-    if not (lake.exists("matches_silver") and lake.exists("deliveries_silver")):
-        refresh.refresh_all(lake, _raw(spark, folder, "matches"), _raw(spark, folder, "deliveries"))
+    refresh.refresh_all(lake, _raw(spark, folder, "matches"), _raw(spark, folder, "deliveries"))
     return refresh.refresh_gold(lake)
 
 
@@ -492,14 +491,25 @@ def _landing(spark: SparkSession, folder: str) -> DataFrame:
     return _raw(spark, folder, "landing_files")
 
 
-def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
+def _scan(spark: SparkSession, folder: str, columns: list[str], archives: bool) -> DataFrame:
+    """Events of one parse; malformed records go to ``landing_quarantine``."""
     from crease.sources import landing
-    return landing.scan_csv(_landing(spark, folder))
+    events = cut_lineage(landing.parse_landing(_landing(spark, folder), columns, archives))
+    Lakehouse(spark).overwrite(landing.quarantine(events), "landing_quarantine")
+    return events.where(F.col("kind") == "row")
+
+
+def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the landed match CSVs; others go to ``landing_quarantine``."""
+    from crease.sources.landing import MATCH_CSV_COLUMNS
+    return _scan(spark, folder, MATCH_CSV_COLUMNS, False).select("path", *MATCH_CSV_COLUMNS)
 
 
 def scan_zip_csv(spark: SparkSession, folder: str) -> DataFrame:
-    from crease.sources import landing
-    return landing.scan_zip_csv(_landing(spark, folder))
+    """Records of the landed delivery archives; unreadable archives and
+    malformed records go to ``landing_quarantine``."""
+    from crease.sources.landing import DELIVERY_CSV_COLUMNS
+    return _scan(spark, folder, DELIVERY_CSV_COLUMNS, True).select("path", "member", *DELIVERY_CSV_COLUMNS)
 
 
 def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:

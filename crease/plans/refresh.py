@@ -176,22 +176,14 @@ def split_at(df: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
 
 
 def preview(lake: Lakehouse, names: list[str], n: int = 5) -> DataFrame:
-    """Up to ``n`` distinct rows of each table as JSON records.
-
-    The distinct rows are looked for among a small head of the table first;
-    only a table whose head holds fewer than ``n`` distinct rows (while the
-    table holds more) pays for a full distinct.
-    """
-    spark = lake.spark
-    parts = []
+    """Up to ``n`` distinct rows of each table as JSON records."""
+    out = None
     for name in names:
         df = lake.table(name)
-        rec = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
-        head = [r[0] for r in df.limit(20 * n).select(rec).distinct().limit(n).collect()]
-        if len(head) < n and df.count() > len(head):
-            head = [r[0] for r in df.select(rec).distinct().limit(n).collect()]
-        parts.extend((name, h) for h in head)
-    return spark.createDataFrame(parts, "table_name string, record string")
+        record = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
+        part = df.select(F.lit(name).alias("table_name"), record.alias("record")).distinct().limit(n)
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def typed_matches(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,10 @@ from __future__ import annotations
 import csv
 import hashlib
 import io
+import lzma
+import sys
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -58,7 +61,8 @@ def _csv_records(stream: io.BufferedIOBase) -> Iterator[tuple[int, list[str] | N
     quoted fields may hold commas, doubled quotes and line breaks. The
     header is yielded first with line 1. Blank lines are not records.
     """
-    text = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
+    csv.field_size_limit(sys.maxsize)
+    text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="surrogateescape", newline="")
     reader = csv.reader(text)
     header = next(reader, None)
     if header is None:
@@ -71,6 +75,15 @@ def _csv_records(stream: io.BufferedIOBase) -> Iterator[tuple[int, list[str] | N
             yield start, header, rec
 
 
+def _is_text(fields: list[str]) -> bool:
+    """Whether all bytes of a record were UTF-8."""
+    try:
+        "".join(fields).encode()
+        return True
+    except UnicodeEncodeError:
+        return False
+
+
 class _Emitter:
     """Collects events and hands them out as pandas frames of bounded size."""
 
@@ -102,6 +115,8 @@ def _emit_csv(em: _Emitter, path: str, member: str | None, stream, digest: str)
             continue
         if len(rec) != len(header):
             em.add(path, member, line, "bad", "field_count", digest)
+        elif not _is_text(rec):
+            em.add(path, member, line, "bad", "encoding", digest)
         else:
             vals = [(rec[index[c]] or None) if c in index else None for c in em.columns]
             em.add(path, member, line, "row", None, digest, vals)
@@ -109,26 +124,25 @@ def _emit_csv(em: _Emitter, path: str, member: str | None, stream, digest: str)
             yield em.frame()
 
 
-def _verify_archive(content: bytes) -> tuple[list[str], dict[str, str]] | str:
-    """CSV member names and their digests, or the reason it can't be read.
+def _verify_archive(content: bytes) -> list[tuple[zipfile.ZipInfo, str]] | str:
+    """CSV members and their digests, or the reason it can't be read.
 
     Every member is decompressed (streamed, in memory) so that a bad CRC
     anywhere rejects the whole archive.
     """
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
-        digests = {}
+        members = []
         for info in zf.infolist():
             h = hashlib.sha256()
             with zf.open(info) as f:
                 for chunk in iter(lambda: f.read(1 << 20), b""):
                     h.update(chunk)
-            digests[info.filename] = h.hexdigest()
-        names = [i.filename for i in zf.infolist()
-                 if i.filename.endswith(CSV_SUFFIX) and not i.is_dir()]
-        return names, digests
+            if info.filename.endswith(CSV_SUFFIX) and not info.is_dir():
+                members.append((info, h.hexdigest()))
+        return members
     except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError,
-            NotImplementedError, RuntimeError) as e:
+            NotImplementedError, RuntimeError, zlib.error, lzma.LZMAError) as e:
         return f"{type(e).__name__}: {e}"
 
 
@@ -146,11 +160,10 @@ def _parse_files(batches: Iterator[pd.DataFrame], columns: Sequence[str],
             if isinstance(checked, str):
                 em.add(path, None, None, "unreadable", checked)
                 continue
-            names, digests = checked
             zf = zipfile.ZipFile(io.BytesIO(content))
-            for name in names:
-                with zf.open(name) as f:
-                    yield from _emit_csv(em, path, name, f, digests[name])
+            for info, digest in checked:
+                with zf.open(info) as f:
+                    yield from _emit_csv(em, path, info.filename, f, digest)
             if em.full():
                 yield em.frame()
     if em.rows:
@@ -171,7 +184,7 @@ def parse_landing(landing: DataFrame, columns: Sequence[str], archives: bool) ->
     """
     ship_package(landing.sparkSession)
     suffix = ZIP_SUFFIX if archives else CSV_SUFFIX
-    files = landing.where(F.col("path").endswith(suffix)).select("path", "content")
+    files = landing.where(F.col("path").endswith(suffix)).select("path", "content").repartition("path")
     cols = list(columns)
     return files.mapInPandas(lambda it: _parse_files(it, cols, archives), _event_schema(cols))
 

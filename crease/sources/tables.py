@@ -1,13 +1,16 @@
 """Reading the raw input tables and writing named tables.
 
 Raw tables are Parquet files named after the table inside one folder.
-Named tables live in a catalog namespace; each is written to an explicit
-location under the warehouse folder so that a later session (with a fresh
-in-memory catalog) can replace it again.
+Named tables live in a catalog namespace. Each replacement is written to a new
+folder under the warehouse, and only then does the catalog point to it: other
+sessions go on reading the files they know, and nothing is overwritten.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,17 +40,28 @@ class Lakehouse:
 
     def overwrite(self, df: DataFrame, name: str) -> DataFrame:
         """Create or wholly replace table ``name`` with the rows of ``df``."""
+        path = self._new_folder(name)
+        df.write.format(self.fmt).save(path)
         self.ensure_namespace()
-        (df.write.format(self.fmt).mode("overwrite")
-           .option("path", self.location(name))
-           .saveAsTable(f"{self.namespace}.{name}"))
+        self._forget(name)
+        self.spark.catalog.createTable(f"{self.namespace}.{name}", path=path, source=self.fmt)
         return self.table(name)
 
+    def _new_folder(self, name: str) -> str:
+        """An unused folder for the next files of table ``name``."""
+        return f"{self.location(name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def _forget(self, name: str) -> None:
+        """Take table ``name`` out of the catalog; its files stay, as their
+        location was given explicitly."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+
     def create_partitioned(self, df: DataFrame, name: str, partition_cols: list[str]) -> None:
         """Create or wholly replace table ``name`` partitioned by ``partition_cols``."""
         self.ensure_namespace()
-        (df.write.format(self.fmt).mode("overwrite").partitionBy(*partition_cols)
-           .option("path", self.location(name)).saveAsTable(f"{self.namespace}.{name}"))
+        self._forget(name)
+        (df.write.format(self.fmt).partitionBy(*partition_cols)
+           .option("path", self._new_folder(name)).saveAsTable(f"{self.namespace}.{name}"))
 
     def replace_partitions(self, df: DataFrame, name: str) -> None:
         """Overwrite only the partitions of ``name`` that ``df`` has rows for

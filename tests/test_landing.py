@@ -119,3 +119,34 @@ def test_refresh_from_landing_counts_resent_members_once(spark, tmp_path):
     assert counts["matches_bronze"] == 2
     d = lake.table("deliveries_bronze")
     assert dict(d.dtypes)["match_id"] == "bigint" and dict(d.dtypes)["loaded_at"] == "timestamp"
+
+
+def test_no_file_ends_the_job(spark):
+    # Deliberately damaged files, made up for the test.
+    import io
+    import random
+    import zipfile
+
+    def archive(*members):
+        out = io.BytesIO()
+        with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+            for name, data in members:
+                z.writestr(name, data)
+        return out.getvalue()
+
+    good = b"match_id,batter\n" + b"".join(b"%d,P%d\n" % (k, k * 7919) for k in range(300))
+    whole, pick = archive(("a.csv", good)), random.Random(4)
+    files = [("/x/0.csv.zip", archive(("a.csv", b"match_id\n1\n"), ("a.csv", b"match_id\n2\n")))]
+    for k in range(1, 40):
+        damaged = bytearray(whole)
+        damaged[pick.randrange(40, len(whole) - 60)] ^= 1 << pick.randrange(8)
+        files.append((f"/x/{k}.csv.zip", bytes(damaged)))
+    files += [("/x/m.csv", b'id,season\n1,"never closed ' + b"long text\n" * 20_000), ("/x/n.csv", b"id,season\n1,\xff\n2,2015\n")]
+    table = spark.createDataFrame(files, "path string, content binary")
+    zipped = landing.parse_landing(table, landing.DELIVERY_CSV_COLUMNS, archives=True)
+    assert sorted(r.match_id for r in zipped.where("path = '/x/0.csv.zip' and kind = 'row'").collect()) == ["1", "2"]
+    assert zipped.where("path != '/x/0.csv.zip' and kind = 'unreadable'").count() == 39
+    plain = landing.parse_landing(table, landing.MATCH_CSV_COLUMNS, archives=False)
+    assert [(r.line, r.reason) for r in landing.quarantine(plain.where("path = '/x/n.csv'")).collect()] == [(2, "encoding")]
+    assert plain.where("path = '/x/n.csv' and kind = 'row'").first().id == "2"
+    assert plain.where("path = '/x/m.csv' and kind != 'member'").count() == 1
