@@ -22,14 +22,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().write.parquet(f"{path}/{at}")
     while True:
         down = spark.read.parquet(f"{path}/{at}")           # each edge once, from larger to smaller
-        parents = down.groupBy("a").agg(F.min("b").alias("least"), F.max("b").alias("most"))
-        if not (parents.where("least != most").limit(1).count()
-                or parents.join(parents.select(F.col("a").alias("least")), "least", "semi").limit(1).count()):
-            return down.select(F.col("a").alias("node"), F.col("b").alias("component"))
         both = down.unionByName(down.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        smaller = F.when(F.col("b") < F.col("a"), F.col("b"))
+        # In a star, a node has one smaller neighbour or only larger ones.
+        unfinished = both.groupBy("a").agg(F.min(smaller).alias("least"), F.max(smaller).alias("most"), F.max("b").alias("b")).where(
+            "least != most or (least < a and b > a)")
+        if unfinished.isEmpty():
+            return down.select(F.col("a").alias("node"), F.col("b").alias("component"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         larger = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                  .unionByName(down.select("a", "b").join(least, "a").select("a", F.col("least").alias("b")))
+                  .unionByName(least.select("a", F.col("least").alias("b")))
                   .where("a != b").distinct())
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").select(F.explode(F.array(
