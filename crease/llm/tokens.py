@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from crease.llm.text import grouped, map_texts, string_bytes
+from crease.llm.text import Texts, grouped, map_texts, string_bytes
 from crease.session import ship_package
 
 LANES = 512
@@ -33,29 +33,49 @@ _LOW = np.uint64(1 << 32)
 _WORD = np.uint64(32)
 _MAGIC = b"RANS1\0\0\0"
 
-# Words whose ids a Python worker remembers; it starts afresh beyond that.
-REMEMBERED_WORDS = 1_000_000
+# Pieces whose ids a Python worker remembers; it starts afresh beyond that.
+REMEMBERED_PIECES = 1_000_000
+
+_BETWEEN = "|"
+_PLAIN = np.isin(np.arange(256), list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
+_SYMBOL = ~_PLAIN & (np.arange(256) > 32) & (np.arange(256) < 127)
 
 
 class WordEncoder:
-    """Encodes texts word by word, remembering the ids of words seen before.
+    """Encodes texts piece by piece, remembering the ids of pieces seen before.
 
-    White space separates what the tokenizer looks at, so the ids of a text
-    are those of its words in a row. That holds for tokenizers that drop white
-    space; the constructor checks it on a sample and refuses others.
+    White space separates what the tokenizer looks at, and so does the step
+    from a letter or digit to the symbols that end a word. The ids of a text
+    are thus those of its pieces in a row. The constructor checks that on a
+    sample and refuses other tokenizers.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        probe = "A b, c's\n D.e  f\t9"
-        if self._encode([probe])[0] != sum(self._encode(probe.split()), []):
+        self.between = self._ids(_BETWEEN)
+        probe = ["A", "b", ",", "c's", "D", ".", "e", "f", "...", "9", "%)", "|", "g|h"]
+        if len(self.between) != 1 or self._ids("A b, c's\n D. e  f...\t9%) | g|h").tolist() != np.concatenate(self._encode(probe)).tolist():
             raise ValueError("this tokenizer's ids depend on white space")
         self.forget()
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    def _encode(self, pieces: list[str]) -> list[np.ndarray]:
+        """The ids of each piece. They are encoded as one text, with a mark
+        between them; those that hold the mark are encoded by themselves."""
+        joined = self._ids(f" {_BETWEEN} ".join(p for p in pieces if _BETWEEN not in p))
+        found = iter(np.split(joined, np.flatnonzero(joined == self.between[0])))
+        first, out = True, []
+        for piece in pieces:
+            if _BETWEEN in piece:
+                out.append(self._ids(piece))
+            else:
+                out.append(next(found)[0 if first else 1:])
+                first = False
+        return out
 
     def forget(self) -> None:
         self.slots: dict[int, int] = {}
@@ -66,33 +86,49 @@ class WordEncoder:
         """For each group of texts: all their ids, each text's followed by
         ``end_id``, and how many each text has."""
         for texts in grouped(column):
-            if len(self.slots) > REMEMBERED_WORDS:
+            if len(self.slots) > REMEMBERED_PIECES:
                 self.forget()
-            start, end, data = texts.word_start, texts.word_end, texts.data
-            # Letters count in either case, unless a special token's name may occur.
-            codes, hashes = pd.factorize(texts.word_hashes(fold=b"<|" not in data.tobytes()))
+            raw = texts.data.tobytes()
+            # A special token's name is case-sensitive and must stay in one piece.
+            plain = b"<|" not in raw
+            start, end, offsets = _pieces(texts) if plain else (texts.word_start, texts.word_end, texts.word_offsets)
+            codes, hashes = pd.factorize(texts.span_hashes(start, end, fold=plain))
             slots = np.fromiter((self.slots.get(h, -1) for h in hashes.tolist()), np.int64, len(hashes))
             new = np.flatnonzero(slots < 0)
             if len(new):
                 at = np.zeros(len(hashes), np.int64)
                 at[codes[::-1]] = np.arange(len(codes))[::-1]
-                raw = data.tobytes()
-                found = self._encode([raw[start[k]:end[k]].decode() for k in at[new]])
+                found = self._encode([raw[a:b].decode() for a, b in zip(start[at[new]].tolist(), end[at[new]].tolist())])
                 slots[new] = len(self.ends) - 1 + np.arange(len(new))
                 self.slots.update(zip(hashes[new].tolist(), slots[new].tolist()))
-                self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.int32)])
+                self.ids = np.concatenate([self.ids, *found])
                 self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found])])
             slot = slots[codes]
             size = self.ends[slot + 1] - self.ends[slot]
             before = np.concatenate([[0], np.cumsum(size)])
-            per_text = before[texts.word_offsets[1:]] - before[texts.word_offsets[:-1]]
+            per_text = before[offsets[1:]] - before[offsets[:-1]]
             ids = np.full(before[-1] + texts.n, end_id, np.int32)
-            owner = np.repeat(texts.text_of_word(), size)
+            owner = np.repeat(np.arange(texts.n), per_text)
             source = np.arange(before[-1]) + np.repeat(self.ends[slot] - before[:-1], size)
             ids[np.arange(before[-1]) + owner] = self.ids[source]
             yield ids, per_text + 1
 
 
+def _pieces(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the pieces of all words begin and end, and the pieces before each
+    text's end. ASCII symbols after a word's last letter or digit are a piece."""
+    start, end = texts.word_start, texts.word_end
+    cut = end.copy()
+    trailing = np.arange(len(cut))
+    while len(trailing):
+        trailing = trailing[_SYMBOL[texts.data[cut[trailing] - 1]]]
+        cut[trailing] -= 1
+        trailing = trailing[cut[trailing] > start[trailing]]
+    split = np.flatnonzero((cut > start) & (cut < end) & _PLAIN[texts.data[cut - 1]])
+    before = np.concatenate([[0], np.cumsum(np.bincount(split, minlength=len(cut)) + 1)])
+    return np.insert(start, split + 1, cut[split]), np.insert(end, split, cut[split]), before[texts.word_offsets]
+
+
 _ENCODERS: dict[int, WordEncoder] = {}
 
 

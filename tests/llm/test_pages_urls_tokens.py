@@ -62,7 +62,8 @@ def test_codec_round_trip_and_damage():
 def test_token_files_hold_what_the_tokenizer_gives(spark):
     from tokenizers import Tokenizer
     definition = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    rows = copies() + [(500, "It's DON'T, <|endoftext|> <|ENDOFTEXT|> e\u0301\u00a0x\x85y"), (501, "ΑΣ ΑΣ. 12 3")]
+    rows = copies() + [(500, "It's DON'T, <|endoftext|> <|ENDOFTEXT|> e\u0301\u00a0x\x85y"), (501, "ΑΣ ΑΣ. 12 3"),
+                        (502, "don't!! it's's 'S ... a|b | c| a\u2026. b\u2260. ,, 12,3%")]
     path = scratch_path(spark, "tokens")
     stored = tokens.store_tokens(table(spark, rows), definition, path).orderBy("start").collect()
     plain = Tokenizer.from_file(definition)
