@@ -55,20 +55,20 @@ def quarantine_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def layer_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Columns and row counts of bronze and silver matches and deliveries."""
     m, d = _raw(spark, folder, "matches"), _raw(spark, folder, "deliveries")
-    return silver.layer_profile({
-        "matches_bronze": m, "deliveries_bronze": d,
-        "matches_silver": silver.clean_matches(m),
-        "deliveries_silver": silver.clean_deliveries(d)})
+    return silver.layer_profile(
+        {"matches_bronze": m, "deliveries_bronze": d,
+         "matches_silver": silver.clean_matches(m), "deliveries_silver": silver.clean_deliveries(d)},
+        keys={"matches_silver": silver.match_keys(m), "deliveries_silver": silver.delivery_keys(d)})
 
 
 def match_id_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.match_id_coverage(_silver_matches(spark, folder),
-                                    _silver_deliveries(spark, folder))
+    return silver.match_id_coverage(silver.match_keys(_raw(spark, folder, "matches")),
+                                   silver.delivery_keys(_raw(spark, folder, "deliveries")))
 
 
 def orphan_match_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.orphan_match_ids(_silver_matches(spark, folder),
-                                   _silver_deliveries(spark, folder))
+    return silver.orphan_match_ids(silver.match_keys(_raw(spark, folder, "matches")),
+                                  silver.delivery_keys(_raw(spark, folder, "deliveries")))
 
 
 def deliveries_superseded_loads(spark: SparkSession, folder: str) -> DataFrame:
@@ -565,77 +565,69 @@ def refresh_from_landing(spark: SparkSession, folder: str) -> DataFrame:
 # Streaming ----------------------------------------------------------------
 #
 # Each job streams a raw table (or the landed files) through its streaming
-# pipeline until all available input is processed, with a fresh checkpoint
-# under the session's checkpoint folder and fresh sink tables, and returns
-# the final sink table.
+# pipeline until all available input is processed, and returns the final sink
+# table. Given a ``checkpoint`` folder, a job continues where the last run with
+# that folder stopped, also in a new process, and adds to the tables it left.
+# Without one it starts afresh.
 
-def _stream_run(spark: SparkSession, start, name: str, source: str, sinks: list[str],
-                schema=None):
+def _streamed(spark: SparkSession, folder: str, start, name: str, source: str,
+              sinks: list[str], checkpoint: str | None) -> Lakehouse:
     from crease.session import scratch_path
     from crease.streaming import jobs as sj
-    lake = Lakehouse(spark)
-    for t in sinks:
-        if lake.exists(t):
-            spark.sql(f"DROP TABLE {lake.qualified(t)}")
-    q = start(lake, sj.table_stream(spark, _FOLDERS[spark], source, schema),
-              scratch_path(spark, f"stream-{name}"))
+    lake = Lakehouse(spark, resume=checkpoint is not None)
+    if checkpoint is None:
+        for t in sinks:
+            lake.forget(t)
+    q = start(lake, sj.table_stream(spark, folder, source),
+              checkpoint or scratch_path(spark, f"stream-{name}"))
     q.awaitTermination()
     if q.exception():
         raise q.exception()
     return lake
 
 
-_FOLDERS: dict = {}
-
-
-def _streamed(spark: SparkSession, folder: str, start, name: str, source: str,
-              sinks: list[str]) -> Lakehouse:
-    _FOLDERS[spark] = folder
-    return _stream_run(spark, start, name, source, sinks)
-
-
-def stream_deliveries_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+def stream_deliveries_to_silver(spark: SparkSession, folder: str, checkpoint: str | None = None) -> DataFrame:
     from crease.streaming import jobs as sj
     lake = _streamed(spark, folder, sj.start_deliveries_to_silver, "deliveries-silver",
-                     "deliveries", ["deliveries_silver"])
+                     "deliveries", ["deliveries_silver"], checkpoint)
     return lake.table("deliveries_silver").select(
         "match_id", "inning", "over", "ball", "batter", "total_runs", "loaded_at")
 
 
-def stream_matches_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+def stream_matches_to_silver(spark: SparkSession, folder: str, checkpoint: str | None = None) -> DataFrame:
     from crease.streaming import jobs as sj
     lake = _streamed(spark, folder, sj.start_matches_to_silver, "matches-silver",
-                     "matches", ["matches_silver"])
+                     "matches", ["matches_silver"], checkpoint)
     return lake.table("matches_silver").select(
         "id", "season", "date", "team1", "team2", "winner", "loaded_at")
 
 
-def live_innings_scores(spark: SparkSession, folder: str) -> DataFrame:
+def live_innings_scores(spark: SparkSession, folder: str, checkpoint: str | None = None) -> DataFrame:
     from crease.streaming import jobs as sj
     lake = _streamed(spark, folder, sj.start_live_innings_scores, "innings-scores",
-                     "deliveries", ["live_innings_scores", "live_deliveries"])
+                     "deliveries", ["live_innings_scores", "live_deliveries"], checkpoint)
     return lake.table("live_innings_scores")
 
 
-def stream_question_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_question_counts(spark: SparkSession, folder: str, checkpoint: str | None = None) -> DataFrame:
     from crease.streaming import jobs as sj
     lake = _streamed(spark, folder, sj.start_question_counts, "question-counts",
-                     "questions", ["question_counts_hourly", "questions_seen"])
+                     "questions", ["question_counts_hourly", "questions_seen"], checkpoint)
     return lake.table("question_counts_hourly")
 
 
-def stream_answer_questions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_answer_questions(spark: SparkSession, folder: str, checkpoint: str | None = None) -> DataFrame:
     from crease.streaming import jobs as sj
     _answer_tables(spark, folder)
     lake = _streamed(spark, folder, sj.start_answer_questions, "answers", "completions",
-                     ["answers"])
+                     ["answers"], checkpoint)
     return (lake.table("answers").where(F.col("verdict") == "ok")
             .select("question_id", "sql", "row_count", "result_json", "error"))
 
 
-def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_landing(spark: SparkSession, folder: str, checkpoint: str | None = None) -> DataFrame:
     from crease.sources import landing
     from crease.streaming import jobs as sj
     lake = _streamed(spark, folder, sj.start_ingest_landing, "ingest-landing", "landing_files",
-                     ["deliveries_bronze", "landing_quarantine"])
+                     ["deliveries_bronze", "landing_quarantine"], checkpoint)
     return lake.table("deliveries_bronze").select("path", "member", *landing.DELIVERY_CSV_COLUMNS)

@@ -119,8 +119,7 @@ def create_bucketed(lake: Lakehouse, df: DataFrame, table: str, id_col: str,
     the hash bucket of ``id_col`` into ``buckets`` buckets (recorded with
     the table); returns the table without the bucket column."""
     rows = df.withColumn("bucket", bucket_of(id_col, buckets)).hint("rebalance", "bucket")
-    lake.create_partitioned(rows, table, ["bucket"])
-    lake.set_property(table, BUCKETS_PROPERTY, str(buckets))
+    lake.create_partitioned(rows, table, ["bucket"], {BUCKETS_PROPERTY: str(buckets)})
     return lake.table(table).drop("bucket")
 
 

@@ -40,6 +40,16 @@ def clean_deliveries(deliveries: DataFrame) -> DataFrame:
     return keep_latest(both_teams, DELIVERY_KEY, "loaded_at")
 
 
+def match_keys(matches: DataFrame) -> DataFrame:
+    """The keys of ``clean_matches``, without choosing a record for each."""
+    return matches.where("team1 is not null and team2 is not null").select(*MATCH_KEY).distinct()
+
+
+def delivery_keys(deliveries: DataFrame) -> DataFrame:
+    """The keys of ``clean_deliveries``, without choosing a record for each."""
+    return deliveries.where("batting_team is not null and bowling_team is not null").select(*DELIVERY_KEY).distinct()
+
+
 def quarantine_matches(matches: DataFrame) -> DataFrame:
     """Match records that cleaning drops, replaces or cannot date.
 
@@ -84,11 +94,10 @@ def quarantine_deliveries(deliveries: DataFrame) -> DataFrame:
     order = ([F.when(teams_ok, 0).otherwise(1)]
              + preference_order(deliveries, DELIVERY_KEY, "loaded_at"))
     w = Window.partitionBy(*DELIVERY_KEY).orderBy(*order)
-    row = F.struct(*[F.col(c) for c in cols])
-    marked = distinct.withColumn("__first", F.first(row).over(w))
+    marked = distinct.withColumn("__place", F.row_number().over(w))
     reasons = F.array(
         F.when(~teams_ok, F.lit("missing_team")),
-        F.when(teams_ok & ~row.eqNullSafe(F.col("__first")), F.lit("superseded")),
+        F.when(teams_ok & (F.col("__place") > 1), F.lit("superseded")),
         F.when(F.col("ball").isNull(), F.lit("missing_ball")),
         F.when(F.col("bowler").isNull(), F.lit("missing_bowler")),
         F.when((F.col("is_wicket") == 1)
@@ -101,9 +110,10 @@ def quarantine_deliveries(deliveries: DataFrame) -> DataFrame:
                   .groupBy(*keys, "reason").agg(F.sum("__n").alias("rows")))
 
 
-def layer_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Column names (in table order) and row counts of named tables."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+def layer_profile(tables: dict[str, DataFrame], keys: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Column names (in table order) and row counts of named tables. Where
+    ``keys`` has a table's keys, one row each, those are counted instead."""
+    parts = [(keys or {}).get(name, df).agg(F.count(F.lit(1)).alias("row_count"))
                .select(F.lit(name).alias("table_name"),
                        F.array(*[F.lit(c) for c in df.columns]).cast("array<string>")
                         .alias("column_names"),

@@ -3,7 +3,8 @@
 Raw tables are Parquet files named after the table inside one folder.
 Named tables live in a catalog namespace. Each replacement is written to a new
 folder under the warehouse, and only then does the catalog point to it: other
-sessions go on reading the files they know, and nothing is overwritten.
+sessions go on reading the files they know, and nothing is overwritten. A new
+process whose catalog is empty finds the newest complete folder again.
 """
 
 from __future__ import annotations
@@ -11,8 +12,12 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark skips names that begin like this when it reads a folder's data.
+_PROPERTIES = "_properties"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the raw table ``name`` stored as ``<folder>/<name>.parquet``."""
@@ -20,14 +25,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Lakehouse:
-    """A catalog namespace of tables that are created or wholly replaced."""
+    """A catalog namespace of tables that are created or wholly replaced.
+
+    With ``resume`` off, ``open`` doesn't look for tables that only storage holds.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str = "cricket",
-                 root: str | None = None, fmt: str = "parquet"):
+                 root: str | None = None, fmt: str = "parquet", resume: bool = True):
         self.spark = spark
         self.namespace = namespace
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
         self.fmt = fmt
+        self.resume = resume
 
     def qualified(self, name: str) -> str:
         return f"`{self.namespace}`.`{name}`"
@@ -43,7 +52,7 @@ class Lakehouse:
         path = self._new_folder(name)
         df.write.format(self.fmt).save(path)
         self.ensure_namespace()
-        self._forget(name)
+        self.forget(name)
         self.spark.catalog.createTable(f"{self.namespace}.{name}", path=path, source=self.fmt)
         return self.table(name)
 
@@ -51,17 +60,64 @@ class Lakehouse:
         """An unused folder for the next files of table ``name``."""
         return f"{self.location(name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    def _forget(self, name: str) -> None:
+    def forget(self, name: str) -> None:
         """Take table ``name`` out of the catalog; its files stay, as their
         location was given explicitly."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
-    def create_partitioned(self, df: DataFrame, name: str, partition_cols: list[str]) -> None:
-        """Create or wholly replace table ``name`` partitioned by ``partition_cols``."""
+    def create_partitioned(self, df: DataFrame, name: str, partition_cols: list[str],
+                           properties: dict[str, str] | None = None) -> None:
+        """Create or wholly replace table ``name`` partitioned by ``partition_cols``.
+        ``properties`` are recorded in the catalog and with the files."""
+        path = self._new_folder(name)
         self.ensure_namespace()
-        self._forget(name)
+        self.forget(name)
         (df.write.format(self.fmt).partitionBy(*partition_cols)
-           .option("path", self._new_folder(name)).saveAsTable(f"{self.namespace}.{name}"))
+           .option("path", path).saveAsTable(f"{self.namespace}.{name}"))
+        if properties:
+            (self.spark.createDataFrame(list(properties.items()), "key string, value string")
+                 .coalesce(1).write.json(f"{path}/{_PROPERTIES}"))
+            self._set_properties(name, properties)
+
+    def open(self, name: str) -> bool:
+        """Whether table ``name`` has been written, by this process or an
+        earlier one; a table that the catalog lacks is registered from storage."""
+        if self.exists(name):
+            return True
+        path = self._stored(name) if self.resume else None
+        if path is None:
+            return False
+        try:
+            self.spark.read.format(self.fmt).load(path)
+        except AnalysisException as empty:
+            if empty.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return False                            # a partitioned table that never got a row
+        self.ensure_namespace()
+        self.spark.catalog.createTable(f"{self.namespace}.{name}", path=path, source=self.fmt)
+        if any(c.isPartition for c in self.spark.catalog.listColumns(f"{self.namespace}.{name}")):
+            self.spark.catalog.recoverPartitions(f"{self.namespace}.{name}")
+        if self._is_there(f"{path}/{_PROPERTIES}"):
+            rows = self.spark.read.schema("key string, value string").json(f"{path}/{_PROPERTIES}").collect()
+            self._set_properties(name, {r["key"]: r["value"] for r in rows})
+        return True
+
+    def _hadoop(self, path: str):
+        """A path and the file system that holds it."""
+        at = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return at, at.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _is_there(self, path: str) -> bool:
+        at, files = self._hadoop(path)
+        return files.exists(at)
+
+    def _stored(self, name: str) -> str | None:
+        """The newest folder of table ``name`` whose write came to its end."""
+        at, files = self._hadoop(self.location(name))
+        if not files.exists(at):
+            return None
+        folders = sorted((s.getPath().toString() for s in files.listStatus(at) if s.isDirectory()), reverse=True)
+        return next((f for f in folders if self._is_there(f"{f}/_SUCCESS")), None)
 
     def replace_partitions(self, df: DataFrame, name: str) -> None:
         """Overwrite only the partitions of ``name`` that ``df`` has rows for
@@ -84,9 +140,9 @@ class Lakehouse:
             else:
                 conf.set(key, before)
 
-    def set_property(self, name: str, key: str, value: str) -> None:
-        """Record a setting with table ``name`` in the catalog."""
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('{key}' = '{value}')")
+    def _set_properties(self, name: str, properties: dict[str, str]) -> None:
+        pairs = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({pairs})")
 
     def get_property(self, name: str, key: str) -> str | None:
         """A setting recorded with table ``name``, or None."""

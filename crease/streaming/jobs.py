@@ -54,7 +54,7 @@ def start_deliveries_to_silver(lake: Lakehouse, deliveries: DataFrame, checkpoin
     and replays do not change the result. The table is partitioned by
     hash bucket of the match id, and a batch rewrites only its buckets.
     """
-    if not lake.exists(table):
+    if not lake.open(table):
         refresh.create_bucketed(lake, lake.spark.createDataFrame([], DELIVERIES_SCHEMA), table,
                                 "match_id")
     return run(deliveries, lambda b, _id: refresh.merge_deliveries(lake, b, table), checkpoint, **kw)
@@ -64,7 +64,7 @@ def start_matches_to_silver(lake: Lakehouse, matches: DataFrame, checkpoint: str
                             table: str = "matches_silver", **kw) -> StreamingQuery:
     """Keep ``table`` equal to cleaning every match record seen so far; a
     correction wins only if its loaded_at is later."""
-    if not lake.exists(table):
+    if not lake.open(table):
         from crease.plans.silver import clean_matches
         refresh.create_bucketed(lake, clean_matches(lake.spark.createDataFrame([], MATCHES_SCHEMA)),
                                 table, "id")
@@ -90,10 +90,10 @@ def start_live_innings_scores(lake: Lakehouse, deliveries: DataFrame, checkpoint
     their old lines.
     """
     spark = lake.spark
-    if not lake.exists(balls):
+    if not lake.open(balls):
         refresh.create_bucketed(lake, spark.createDataFrame([], DELIVERIES_SCHEMA), balls,
                                 "match_id")
-    if not lake.exists(scores):
+    if not lake.open(scores):
         lake.overwrite(innings_scores(spark.createDataFrame([], DELIVERIES_SCHEMA)), scores)
 
     def step(batch: DataFrame, _id: int) -> None:
@@ -130,9 +130,9 @@ def start_question_counts(lake: Lakehouse, questions: DataFrame, checkpoint: str
     changes nothing.
     """
     spark = lake.spark
-    if not lake.exists(seen):
+    if not lake.open(seen):
         lake.create_partitioned(spark.createDataFrame([], QUESTION_SEEN_SCHEMA), seen, ["day"])
-    if not lake.exists(counts):
+    if not lake.open(counts):
         lake.overwrite(question_counts_by_hour(spark.createDataFrame([], QUESTION_SEEN_SCHEMA)),
                        counts)
 
@@ -170,7 +170,7 @@ def start_answer_questions(lake: Lakehouse, completions: DataFrame, checkpoint:
     runs nothing twice; each distinct statement of a batch runs once.
     """
     spark = lake.spark
-    if not lake.exists(state):
+    if not lake.open(state):
         lake.overwrite(spark.createDataFrame([], ANSWER_STATE_SCHEMA), state)
 
     def step(batch: DataFrame, _id: int) -> None:
@@ -203,11 +203,11 @@ def start_ingest_landing(lake: Lakehouse, files: DataFrame, checkpoint: str,
     from crease.sources import landing
     spark = lake.spark
     cols = landing.DELIVERY_CSV_COLUMNS
-    if not lake.exists(table):
+    if not lake.open(table):
         empty = spark.createDataFrame([], "path string, member string, " + ", ".join(
             f"`{c}` string" for c in cols) + ", batch_id bigint")
         lake.create_partitioned(empty, table, ["batch_id"])
-    if not lake.exists(quarantine):
+    if not lake.open(quarantine):
         lake.create_partitioned(spark.createDataFrame(
             [], "path string, member string, line bigint, reason string, detail string, "
                 "batch_id bigint"), quarantine, ["batch_id"])

@@ -31,3 +31,17 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_path):
     stored = lake.table("m")
     assert stored.where(stored["bucket"] != refresh.bucket_of("id", 8)).count() == 0
     assert stored.select("bucket").distinct().count() == 8
+
+
+def test_a_table_that_the_catalog_lost_is_found_in_storage(spark, tmp_path):
+    lake = Lakehouse(spark, namespace="found", root=str(tmp_path))
+    assert not lake.open("t")
+    lake.create_partitioned(spark.createDataFrame([("a", 1), ("b", 2)], "v string, p int"), "t", ["p"], {"parts": "7"})
+    lake.forget("t")
+    assert lake.open("t") and lake.get_property("t", "parts") == "7"
+    lake.replace_partitions(spark.createDataFrame([("c", 2)], "v string, p int"), "t")
+    assert sorted(map(tuple, lake.table("t").collect())) == [("a", 1), ("c", 2)]
+    lake.overwrite(spark.createDataFrame([("d",)], "v string"), "t")
+    lake.forget("t")
+    assert not Lakehouse(spark, namespace="found", root=str(tmp_path), resume=False).open("t")
+    assert lake.open("t") and [r.v for r in lake.table("t").collect()] == ["d"]
