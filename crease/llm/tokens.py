@@ -140,18 +140,26 @@ def _encoder(definition: str) -> WordEncoder:
     return _ENCODERS[key]
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int, order: Column | None = None) -> DataFrame:
+def id_width(tokenizer_file: str, end_id: int) -> int:
+    """The bytes that hold any id of a tokenizer, and ``end_id``: 2 or 4."""
+    from tokenizers import Tokenizer
+    highest = max(Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=True).values(), default=0)
+    return 2 if max(highest, end_id) < 1 << 16 else 4
+
+
+def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int, order: Column | None = None,
+                 width: int = 4) -> DataFrame:
     """The token ids of every whole text of ``docs`` (doc_id, text): doc_id,
     place (``order`` as a string, by which documents are to be stored; null
-    without one) and ids, 32-bit little-endian integers ending in ``end_id``.
-    A null text counts as an empty one."""
+    without one) and ids, little-endian integers of ``width`` bytes ending in
+    ``end_id``. A null text counts as an empty one."""
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def measure(batch: pa.RecordBatch) -> dict:
         parts = list(_encoder(definition.value).encode(batch.column(1), end_id))
         sizes = np.concatenate([n for _, n in parts])
-        return {"doc_id": batch.column(0), "place": batch.column(2), "ids": _binary(np.concatenate([i for i, _ in parts]).astype("<u4"), sizes)}
+        return {"doc_id": batch.column(0), "place": batch.column(2), "ids": _binary(np.concatenate([i for i, _ in parts]).astype(f"<u{width}"), sizes)}
 
     place = (F.lit(None) if order is None else order).cast("string").alias("place")
     return map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), place),
@@ -240,14 +248,14 @@ class Codec:
             states[:len(x)] = x
 
 
-def write_tokens(tokens: DataFrame, path: str) -> None:
-    """Write ids (as from ``encode_texts``) in order of place, then doc_id, to
+def write_tokens(tokens: DataFrame, path: str, width: int = 4) -> None:
+    """Write ids (as from ``encode_texts``, of ``width`` bytes) in order of place, then doc_id, to
     a new folder ``path``: ``table`` holds the shared frequencies, ``blocks``
     the coded blocks. ``tokens`` is read three times; store it first."""
     spark = tokens.sparkSession
 
     def count(batch: pa.RecordBatch) -> dict:
-        n = np.bincount(np.frombuffer(string_bytes(batch.column(0))[0], "<u4"))
+        n = np.bincount(np.frombuffer(string_bytes(batch.column(0))[0], f"<u{width}"))
         return {"id": np.flatnonzero(n), "n": n[n > 0]}
 
     (map_texts(tokens.select("ids"), count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
@@ -268,7 +276,7 @@ def write_tokens(tokens: DataFrame, path: str) -> None:
         for batch in batches:
             for name, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
                 names.append(name)
-                held.append(np.frombuffer(ids.as_buffer(), "<u4").astype(np.int64))
+                held.append(np.frombuffer(ids.as_buffer(), f"<u{width}").astype(np.int64))
                 size += len(held[-1])
                 if size >= BLOCK:
                     yield block()
@@ -321,7 +329,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 def store_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 2, order: Column | None = None) -> DataFrame:
     """Encode all of ``docs``, write the ids to ``path`` and read them back:
     one row per document with doc_id, start, n_tokens and ids_crc32."""
-    spark = docs.sparkSession
-    encode_texts(docs, tokenizer_file, end_id, order).write.parquet(f"{path}/encoded")
-    write_tokens(spark.read.parquet(f"{path}/encoded"), path)
+    spark, width = docs.sparkSession, id_width(tokenizer_file, end_id)
+    encode_texts(docs, tokenizer_file, end_id, order, width).write.parquet(f"{path}/encoded")
+    write_tokens(spark.read.parquet(f"{path}/encoded"), path, width)
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

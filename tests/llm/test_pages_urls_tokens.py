@@ -76,6 +76,17 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
     assert tokens.store_tokens(empty(spark), definition, scratch_path(spark, "tokens")).count() == 0
 
 
+def test_wide_ids_round_trip(spark):
+    definition = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    assert tokens.id_width(definition, 2) == 2 and tokens.id_width(definition, 1 << 16) == 4
+    path = scratch_path(spark, "tokens")
+    given = tokens.encode_texts(table(spark, [(2, "two words"), (1, None)]), definition, 70_000, width=4)
+    tokens.write_tokens(given, path, width=4)
+    got = {r["doc_id"]: np.frombuffer(r["ids"], "<u4") for r in tokens.read_tokens(spark, path).collect()}
+    assert got[1].tolist() == [70_000]
+    assert got[2][-1] == 70_000 and len(got[2]) > 1
+
+
 def test_components_of_a_chain_a_star_and_a_ring(spark):
     edges = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 140)] + [(k, 200 + (k - 199) % 9) for k in range(200, 209)] + [(7, 7), (300, 300)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long").withColumn("c", F.lit(1)))
