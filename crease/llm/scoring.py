@@ -7,10 +7,11 @@ once, so frequent words cost no more than rare ones.
 
 The model is a log-frequency Bloom filter: an item counted c times is added
 once for every level up to log(c), so that repeated probes, one level after
-the other until one fails, give its quantised count back. Its size is
-bounded; if the counts don't fit, the rarest are left out. It is broadcast,
-and every token's probability mixes the share of its pair with that of its
-word alone.
+the other until one fails, give its quantised count back. Every hash range
+has slices of its own, as large as its items need. Chunks send their words
+and pairs to the ranges and get levels back, so no task holds more than a
+slice, and more text makes more ranges. Every token's probability mixes the
+share of its pair with that of its word alone.
 """
 
 from __future__ import annotations
@@ -27,12 +28,11 @@ from crease.llm.text import grouped, hash_ranges, mix, range_ids
 from crease.session import scratch_path, ship_package
 
 CHUNK_BYTES = 4 << 20
-# Hash ranges in which items are counted; more if one would exceed RANGE_ITEMS.
+# Hash ranges in which items are counted; more if one could get over RANGE_ITEMS from all chunks.
 RANGES = 64
-RANGE_ITEMS = 16_000_000
+RANGE_ITEMS = 8_000_000
 
 BITS_PER_KEY = 12
-MOST_FILTER_BYTES = 64 << 20
 PROBED_TOGETHER = 1 << 16
 LEVEL_BASE = 1.5
 LEVELS = 100
@@ -63,8 +63,18 @@ def held_out(doc_id: Column, folds: int = 7, fold: int = 2) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
+def _packed(codes: np.ndarray) -> bytes:
+    """Codes compressed byte place by byte place; the high ones are mostly zero."""
+    return pa.compress(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(value: pa.Scalar, n: int) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(value.as_buffer(), 4 * n, "zstd"), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(places.T).view("<u4").ravel()
+
+
 def chunked(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, held_out) as chunks: the codes of all tokens in
+    """``docs`` (doc_id, text, held_out) as chunks: the packed codes of all tokens in
     order, the distinct word hashes they index (sorted) and how often each
     occurs in training texts. A text's last token marks its end."""
     fields = pa.schema([("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
@@ -79,7 +89,7 @@ def chunked(docs: DataFrame) -> DataFrame:
         codes = place[codes]
         counts = np.bincount(codes[np.repeat(~out, sizes)], minlength=len(words))
         return pa.RecordBatch.from_pylist([{
-            "chunk": chunk, "doc_ids": doc_ids.to_pylist(), "held_out": out.tolist(), "sizes": sizes.tolist(), "codes": codes.astype("<u4").tobytes(),
+            "chunk": chunk, "doc_ids": doc_ids.to_pylist(), "held_out": out.tolist(), "sizes": sizes.tolist(), "codes": _packed(codes),
             "words": words[order].astype("<u8").tobytes(), "counts": counts.astype("<u4").tobytes()}], fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,13 +121,33 @@ def _array(value: pa.Scalar, kind: str) -> np.ndarray:
     return np.frombuffer(value.as_buffer(), kind)
 
 
+def _by_range(ids: np.ndarray, ranges: int) -> np.ndarray:
+    """Where each range begins among sorted ``range_ids`` (one more than ranges)."""
+    return np.searchsorted(ids, np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32))
+
+
+def _added_up(asked: pa.Table, items: str, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct items that all chunks ask one range for, their total
+    counts, the place of each asked item among them, and where each chunk's begin."""
+    held = [np.frombuffer(i, kind) for i in asked[items].to_pylist()]
+    known, place = np.unique(np.concatenate(held), return_inverse=True)
+    counts = np.concatenate([np.frombuffer(c, "<u4") for c in asked["counts"].to_pylist()])
+    return known, np.bincount(place, counts, len(known)).astype("<u8"), place, np.cumsum([0] + [len(i) for i in held])
+
+
+def _answers(values: np.ndarray, place: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return pa.array([values[place[a:b]].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+
+
 def count_words(chunks: DataFrame, ranges: int) -> DataFrame:
     """How often training texts hold each word of each chunk.
 
-    Rows with a chunk have ``counts`` for its words in this range, in order.
-    One more row for each range has ``distinct``, the words that training
-    texts hold, and their model items.
+    Every row has, for a chunk's words in one range and in order, ``counts``
+    and the ``levels`` that the model gives. ``distinct``, the words of the
+    range that training texts hold, stands in one row of each range.
     """
+    bits_per_key = BITS_PER_KEY
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
@@ -129,48 +159,41 @@ def count_words(chunks: DataFrame, ranges: int) -> DataFrame:
                     pa.array([counts[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary())], ["part", "chunk", "words", "counts"])
 
     def answer(asked: pa.Table) -> pa.Table:
-        words = [np.frombuffer(w, "<u8") for w in asked["words"].to_pylist()]
-        known, place = np.unique(np.concatenate(words), return_inverse=True)
-        total = np.bincount(place, np.concatenate([np.frombuffer(c, "<u4") for c in asked["counts"].to_pylist()]), len(known)).astype("<u8")
-        ends = np.cumsum([0] + [len(w) for w in words])
-        seen = total > 0
-        n = len(words)
+        known, total, place, ends = _added_up(asked, "words", "<u8")
+        modelled = model_levels(known & np.uint64(0xFFFFFFFF), total, bits_per_key)
         return pa.table({
-            "part": pa.array([asked["part"][0].as_py()] * (n + 1), pa.int64()),
-            "chunk": pa.array(asked["chunk"].to_pylist() + [None], pa.int64()),
-            "counts": pa.array([total[place[a:b]].tobytes() for a, b in zip(ends, ends[1:])] + [None], pa.binary()),
-            "distinct": pa.array([None] * n + [int(seen.sum())], pa.int64()),
-            "ids": pa.array([None] * n + [range_ids(known[seen], ranges).astype("<u8").tobytes()], pa.binary()),
-            "levels": pa.array([None] * n + [levels(total[seen]).tobytes()], pa.binary())})
+            "part": asked["part"], "chunk": asked["chunk"], "counts": _answers(total, place, ends), "levels": _answers(modelled, place, ends),
+            "distinct": pa.array([int((total > 0).sum())] + [None] * (len(ends) - 2), pa.int64())})
 
     asked = chunks.select("chunk", "words", "counts").mapInArrow(ask, "part long, chunk long, words binary, counts binary")
-    return asked.groupBy("part").applyInArrow(answer, "part long, chunk long, counts binary, distinct long, ids binary, levels binary")
+    return asked.groupBy("part").applyInArrow(answer, "part long, chunk long, counts binary, levels binary, distinct long")
 
 
 def count_pairs(chunks: DataFrame, ranges: int) -> DataFrame:
-    """Model items of the word pairs that training texts hold twice or more."""
+    """How often training texts hold each word pair of each chunk, by the
+    model: ``levels`` for a chunk's distinct pairs in one range, in order."""
+    bits_per_key = BITS_PER_KEY
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                tokens = _array(batch.column(1)[k], "<u8")[_array(batch.column(0)[k], "<u4")]
-                held = np.repeat(np.array(batch.column(2)[k].as_py()), batch.column(3)[k].values.to_numpy())
-                ids, counts = np.unique(range_ids(_pair_hashes(tokens)[~held], ranges), return_counts=True)
-                cut = np.searchsorted(ids, np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32))
-                ids, counts = ids.astype("<u4"), counts.astype("<u4")      # the range says the rest
+                held = np.repeat(np.array(batch.column(3)[k].as_py()), batch.column(4)[k].values.to_numpy())
+                tokens = _array(batch.column(2)[k], "<u8")[_unpacked(batch.column(1)[k], len(held))]
+                ids, place = np.unique(range_ids(_pair_hashes(tokens), ranges), return_inverse=True)
+                counts = np.bincount(place[~held], minlength=len(ids)).astype("<u4")
+                cut, ids = _by_range(ids, ranges), ids.astype("<u4")      # the range says the rest
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(ranges)), pa.array([ids[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary()),
-                    pa.array([counts[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary())], ["part", "ids", "counts"])
+                    pa.array(np.arange(ranges)), pa.array(np.full(ranges, batch.column(0)[k].as_py())),
+                    pa.array([ids[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary()),
+                    pa.array([counts[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary())], ["part", "chunk", "ids", "counts"])
 
-    def add_up(asked: pa.Table) -> pa.Table:
-        part = asked["part"][0].as_py()
-        ids, place = np.unique(np.concatenate([np.frombuffer(i, "<u4") for i in asked["ids"].to_pylist()]), return_inverse=True)
-        total = np.bincount(place, np.concatenate([np.frombuffer(c, "<u4") for c in asked["counts"].to_pylist()]), len(ids))
-        ids = ids[total > 1].astype(np.uint64) | np.uint64(part << 32)
-        return pa.table({"part": [part], "ids": pa.array([ids.astype("<u8").tobytes()], pa.binary()),
-                         "levels": pa.array([levels(total[total > 1]).tobytes()], pa.binary())})
+    def answer(asked: pa.Table) -> pa.Table:
+        known, total, place, ends = _added_up(asked, "ids", "<u4")
+        modelled = model_levels(known, np.where(total > 1, total, 0), bits_per_key)
+        return pa.table({"part": asked["part"], "chunk": asked["chunk"], "levels": _answers(modelled, place, ends)})
 
-    return (chunks.select("codes", "words", "held_out", "sizes").mapInArrow(ask, "part long, ids binary, counts binary")
-            .groupBy("part").applyInArrow(add_up, "part long, ids binary, levels binary"))
+    return (chunks.select("chunk", "codes", "words", "held_out", "sizes").mapInArrow(ask, "part long, chunk long, ids binary, counts binary")
+            .groupBy("part").applyInArrow(answer, "part long, chunk long, levels binary"))
 
 
 class CountFilter:
@@ -202,34 +225,13 @@ class CountFilter:
         return _VALUES[level]
 
 
-def build_model(items: DataFrame, ranges: int) -> CountFilter:
-    """Collect the filter, of MOST_FILTER_BYTES at most, from the items' levels.
-
-    If all items would need more, the lowest levels are left out: first items
-    seen once, then those seen twice, and so on.
-    """
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = sum(np.bincount(_array(v, "u1"), minlength=LEVELS) for v in batch.column(0))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(LEVELS)), pa.array(n)], ["level", "n"])
-
-    tallies = {r["level"]: r["n"] for r in items.select("levels").mapInArrow(tally, "level long, n long")
-               .groupBy("level").agg(F.sum("n").alias("n")).collect()}
-    keys = np.cumsum([k * tallies.get(k, 0) for k in range(LEVELS)][::-1])[::-1]      # with levels of k and more
-    least = int(np.argmax(keys * BITS_PER_KEY <= MOST_FILTER_BYTES * 8))
-    blocks = max(1, -(-int(keys[least]) * BITS_PER_KEY // (bloom.BLOCK_BITS * ranges)))
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                ids, level = _array(batch.column(1)[k], "<u8"), _array(batch.column(2)[k], "u1")
-                part = CountFilter.fill(ids[level >= least], level[level >= least], blocks)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[k:k + 1], pa.array([part.tobytes()], pa.binary())], ["part", "slice"])
-
-    model = CountFilter(ranges, blocks)
-    for row in items.select("part", "ids", "levels").mapInArrow(fill, "part long, slice binary").toLocalIterator():
-        model.table[row["part"] * blocks:(row["part"] + 1) * blocks] |= np.frombuffer(row["slice"], np.uint64).reshape(blocks, bloom.WORDS)
-    return model
+def model_levels(ids: np.ndarray, counts: np.ndarray, bits_per_key: int) -> np.ndarray:
+    """The level that a filter slice made of all counted items gives for each item; those with count 0 are only looked up."""
+    ids, level = ids.astype(np.uint64), levels(counts)
+    blocks = max(1, -(-int(level.sum(dtype=np.int64)) * bits_per_key // bloom.BLOCK_BITS))
+    part = CountFilter(1, blocks)
+    part.table |= CountFilter.fill(ids[level > 0], level[level > 0], blocks)
+    return levels(part.counts(ids))
 
 
 def score(docs: DataFrame, pair_weight: float = PAIR_WEIGHT) -> DataFrame:
@@ -245,25 +247,23 @@ def score(docs: DataFrame, pair_weight: float = PAIR_WEIGHT) -> DataFrame:
     path = scratch_path(spark, "scoring")
     chunked(docs).write.parquet(f"{path}/chunks")
     chunks = spark.read.parquet(f"{path}/chunks")
-    ranges = max(RANGES, -(-(chunks.agg(F.sum(F.length("words"))).first()[0] or 0) // (8 * RANGE_ITEMS)))
+    sizes = chunks.select(F.explode(F.arrays_zip("held_out", "sizes")).alias("d")).agg(
+        F.sum("d.sizes"), F.sum(F.when(~F.col("d.held_out"), F.col("d.sizes")))).first()
+    ranges, trained = max(RANGES, -(-(sizes[0] or 0) // RANGE_ITEMS)), sizes[1] or 0
     count_words(chunks, ranges).write.parquet(f"{path}/words")
     count_pairs(chunks, ranges).write.parquet(f"{path}/pairs")
-    words = spark.read.parquet(f"{path}/words")
-    model = spark.sparkContext.broadcast(build_model(
-        words.where("chunk is null").select("part", "ids", "levels").unionByName(spark.read.parquet(f"{path}/pairs")), ranges))
-    distinct = words.agg(F.sum("distinct")).first()[0] or 0
-    trained = chunks.select(F.explode(F.arrays_zip("held_out", "sizes")).alias("d")).where("not d.held_out").agg(F.sum("d.sizes")).first()[0] or 0
-    total = trained + distinct + 1
+    words, pairs = spark.read.parquet(f"{path}/words"), spark.read.parquet(f"{path}/pairs")
+    total = trained + (words.agg(F.sum("distinct")).first()[0] or 0) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 doc_ids, held, sizes, codes, hashes, answers = (batch.column(c)[k] for c in range(6))
-                sizes, codes, hashes = sizes.values.to_numpy(), _array(codes, "<u4"), _array(hashes, "<u8")
-                known = np.frombuffer(b"".join(a["counts"] for a in answers.as_py()), "<u8")
-                guessed = model.value.counts(range_ids(hashes, ranges))
-                tokens = hashes[codes]
-                pairs = model.value.counts(range_ids(_pair_hashes(tokens), ranges))
+                sizes, hashes, answers = sizes.values.to_numpy(), _array(hashes, "<u8"), answers.as_py()
+                codes = _unpacked(codes, sizes.sum())
+                known = np.frombuffer(b"".join(a["counts"] for a in answers if not a["pairs"]), "<u8")
+                guessed, pairs = (_VALUES[np.frombuffer(b"".join(a["levels"] for a in answers if a["pairs"] == p), "u1")] for p in (False, True))
+                pairs = pairs[np.unique(range_ids(_pair_hashes(hashes[codes]), ranges), return_inverse=True)[1]]
                 before = np.concatenate([guessed[np.searchsorted(hashes, _END)][None], guessed[codes[:-1]]])
                 weight = np.where(before > 0, pair_weight, 0.0)
                 chance = weight * np.minimum(1.0, pairs / np.maximum(before, 1)) + (1 - weight) * (guessed[codes] + 1) / total
@@ -274,7 +274,8 @@ def score(docs: DataFrame, pair_weight: float = PAIR_WEIGHT) -> DataFrame:
                     pa.array(np.add.reduceat(np.log10(chance), first))],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    answers = (words.where("chunk is not null").groupBy("chunk")
-               .agg(F.sort_array(F.collect_list(F.struct("part", "counts"))).alias("answers")))
+    answers = (words.select("chunk", F.lit(False).alias("pairs"), "part", "counts", "levels")
+               .unionByName(pairs.select("chunk", F.lit(True).alias("pairs"), "part", F.lit(None).cast("binary").alias("counts"), "levels"))
+               .groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("pairs", "part", "counts", "levels"))).alias("answers")))
     return (chunks.join(answers, "chunk").select("doc_ids", "held_out", "sizes", "codes", "words", "answers")
             .mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
