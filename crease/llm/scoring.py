@@ -189,7 +189,7 @@ def count_pairs(chunks: DataFrame, ranges: int) -> DataFrame:
 
     def answer(asked: pa.Table) -> pa.Table:
         known, total, place, ends = _added_up(asked, "ids", "<u4")
-        modelled = model_levels(known, np.where(total > 1, total, 0), bits_per_key)
+        modelled = model_levels(known, total, bits_per_key)
         return pa.table({"part": asked["part"], "chunk": asked["chunk"], "levels": _answers(modelled, place, ends)})
 
     return (chunks.select("chunk", "codes", "words", "held_out", "sizes").mapInArrow(ask, "part long, chunk long, ids binary, counts binary")

@@ -125,7 +125,7 @@ def test_scores_follow_word_counts_and_beat_them_on_held_out_copies(spark):
 def test_every_counted_item_is_in_the_model(spark, monkeypatch):
     # So many bits that nothing is mistaken for something else, and the whole filter takes over 64 MB.
     monkeypatch.setattr(scoring, "BITS_PER_KEY", 1_000_000)
-    rows = [(i, prose(i % 20, 12)) for i in range(70)] + ODD[:6]
+    rows = [(i, prose(i % 20, 12)) for i in range(70)] + [(i, prose(i, 12)) for i in range(70, 75)] + ODD[:6]
     docs = table(spark, rows).withColumn("held_out", scoring.held_out(F.col("doc_id")))
     texts = [(i, ["\n"] + words(fold(t)) + ["\n"], i is not None and zlib.crc32(str(i).encode()) % 7 == 2) for i, t in rows]
     count = Counter(w for _, ws, out in texts if not out for w in ws[1:])
@@ -137,8 +137,7 @@ def test_every_counted_item_is_in_the_model(spark, monkeypatch):
 
     def chance(a, b):
         weight = scoring.PAIR_WEIGHT if count[a] else 0
-        seen = pairs[a, b] if pairs[a, b] > 1 else 0
-        return weight * min(1, about(seen) / max(about(count[a]), 1)) + (1 - weight) * (about(count[b]) + 1) / total
+        return weight * min(1, about(pairs[a, b]) / max(about(count[a]), 1)) + (1 - weight) * (about(count[b]) + 1) / total
 
     want = Counter((i, round(sum(math.log10(chance(*p)) for p in zip(ws, ws[1:])), 6)) for i, ws, _ in texts)
     assert Counter((r.doc_id, round(r.score, 6)) for r in scoring.score(docs).collect()) == want
