@@ -16,6 +16,9 @@ from crease.llm.queries import END_OF_TEXT, TOKENIZER
 from crease.session import scratch_path
 from crease.sources.tables import read_table
 
+# Per cent of word runs in common from which training counts two documents as one.
+NEAR_COPY_SIMILARITY = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -24,7 +27,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
-    return near_copies.drop_near_copies(docs)
+    return near_copies.drop_near_copies(docs, NEAR_COPY_SIMILARITY)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,7 +17,9 @@ blocks is a unit of work of its own.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,10 @@ from crease.llm.text import Texts, grouped, map_texts, mix, window_hashes
 from crease.session import scratch_path, ship_package
 
 SHINGLE_WORDS = 5
-SIMILARITY = 85                 # per cent
-# A pair of documents at the threshold shares no band in 1 of 2 million cases.
-BANDS, ROWS = 25, 5
+SIMILARITY = 85                 # per cent, unless asked for another
+ROWS = 5                        # coordinates of a band
+# How often a pair of documents at the threshold may share no band.
+MISSED = 1 / 2_000_000
 UNIVERSE = 1 << 20
 # Members of a group that are compared with each other in one unit of work.
 BLOCK_MEMBERS = 1000
@@ -39,7 +42,16 @@ BLOCK_MEMBERS = 1000
 _RANDOM = np.random.default_rng(5)
 _SCATTER = _RANDOM.permutation(UNIVERSE).astype(np.int32)
 _VALUES = _RANDOM.permutation(UNIVERSE).astype(np.int32)
-_SHIFTED = sliding_window_view(np.concatenate([_VALUES, _VALUES[:BANDS * ROWS]]), BANDS * ROWS)
+
+
+def bands_for(similarity: int) -> int:
+    """How many bands find pairs of this similarity (per cent) as safely as MISSED says."""
+    return math.ceil(math.log(MISSED) / math.log1p(-(similarity / 100) ** ROWS)) if similarity < 100 else 1
+
+
+@lru_cache(maxsize=2)
+def _shifted(size: int) -> np.ndarray:
+    return sliding_window_view(np.concatenate([_VALUES, _VALUES[:size]]), size)
 
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -61,14 +73,14 @@ def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return runs[order], np.searchsorted(owner[order], np.arange(texts.n + 1))
 
 
-def signature(runs: np.ndarray) -> np.ndarray:
-    """All coordinates of one non-empty set."""
-    return _SHIFTED[_SCATTER[runs & np.uint64(UNIVERSE - 1)]].min(axis=0)
+def signature(runs: np.ndarray, size: int) -> np.ndarray:
+    """The first ``size`` coordinates of one non-empty set."""
+    return _shifted(size)[_SCATTER[runs & np.uint64(UNIVERSE - 1)]].min(axis=0)
 
 
-def sign(docs: DataFrame) -> DataFrame:
+def sign(docs: DataFrame, n_bands: int) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): n_shingles; set_id, a hash of
-    its set; text_id, a hash of its text; and the buckets it falls into."""
+    its set; text_id, a hash of its text; and the buckets it falls into, one for each band."""
     def measure(batch: pa.RecordBatch) -> dict:
         sizes, set_ids, buckets = [], [], []
         for texts in grouped(batch.column(1)):
@@ -76,24 +88,24 @@ def sign(docs: DataFrame) -> DataFrame:
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(runs))])
             sizes.append(np.diff(ends))
             set_ids.append(mix(total[ends[1:]] - total[ends[:-1]] + np.diff(ends).astype(np.uint64)))
-            rows = np.array([signature(runs[a:b]) if b > a else np.zeros(BANDS * ROWS, np.int32) for a, b in zip(ends, ends[1:])])
+            rows = np.array([signature(runs[a:b], n_bands * ROWS) if b > a else np.zeros(n_bands * ROWS, np.int32) for a, b in zip(ends, ends[1:])])
             bands = rows.reshape(-1, ROWS).astype(np.uint64)
-            bands = window_hashes(bands.ravel(), np.arange(len(bands)) * ROWS, ROWS).reshape(-1, BANDS)
-            buckets.append(mix(bands + np.arange(BANDS, dtype=np.uint64)))
+            bands = window_hashes(bands.ravel(), np.arange(len(bands)) * ROWS, ROWS).reshape(-1, n_bands)
+            buckets.append(mix(bands + np.arange(n_bands, dtype=np.uint64)))
         flat = np.concatenate(buckets).view(np.int64).ravel()
         return {"doc_id": batch.column(0), "text_id": batch.column(2), "n_shingles": np.concatenate(sizes),
                 "set_id": np.concatenate(set_ids).view(np.int64),
-                "buckets": pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32)), pa.array(flat))}
+                "buckets": pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, n_bands, dtype=np.int32)), pa.array(flat))}
 
     return map_texts(docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")), measure,
                      "doc_id long, text_id long, n_shingles long, set_id long, buckets array<long>")
 
 
-def similar(a: int | np.ndarray, b: int | np.ndarray, common: np.ndarray) -> np.ndarray:
-    return 100 * common >= SIMILARITY * (a + b - common)
+def similar(a: int | np.ndarray, b: int | np.ndarray, common: np.ndarray, similarity: int) -> np.ndarray:
+    return 100 * common >= similarity * (a + b - common)
 
 
-def link_sets(runs: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def link_sets(runs: np.ndarray, ends: np.ndarray, similarity: int) -> np.ndarray:
     """The component of each set (the index of one of its members)."""
     n = len(ends) - 1
     component = np.arange(n)
@@ -114,7 +126,7 @@ def link_sets(runs: np.ndarray, ends: np.ndarray) -> np.ndarray:
             marked[own] = True
             common = np.add.reduceat(marked[rest_codes].astype(np.int64), rest_ends[:-1])
             marked[own] = False
-            keep = ~similar(sizes[at], sizes[rest], common)
+            keep = ~similar(sizes[at], sizes[rest], common, similarity)
             component[rest[~keep]] = of
             waiting += rest[~keep].tolist()
         if not keep.all():
@@ -124,7 +136,7 @@ def link_sets(runs: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return component
 
 
-def confirm(members: DataFrame) -> DataFrame:
+def confirm(members: DataFrame, similarity: int) -> DataFrame:
     """Links between similar texts of ``members`` (unit, set_id, text): for
     each set_id ``a`` that resembles others of its unit, one of its component."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +163,7 @@ def confirm(members: DataFrame) -> DataFrame:
         found = []
         for a, b in zip(bounds, np.append(bounds[1:], len(units))):
             if b - a > 1:
-                component = link_sets(np.concatenate(sets[a:b]), np.concatenate([[0], np.cumsum([len(s) for s in sets[a:b]])]))
+                component = link_sets(np.concatenate(sets[a:b]), np.concatenate([[0], np.cumsum([len(s) for s in sets[a:b]])]), similarity)
                 found.append(np.stack([set_ids[a:b], set_ids[a:b][component]]))
         if found:
             pairs = np.concatenate(found, axis=1)
@@ -162,9 +174,11 @@ def confirm(members: DataFrame) -> DataFrame:
     return members.repartition("unit").sortWithinPartitions("unit").select("unit", "set_id", "text").mapInArrow(run, "a long, b long")
 
 
-def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: int = SIMILARITY) -> DataFrame:
     """One row per document: doc_id, text_id, n_shingles, component_id, kept.
 
+    Documents are linked if their sets have ``similarity`` per cent in common.
+
     component_id is the smallest id that a document is linked to, directly or
     through others, or its own; ``kept`` marks the documents that bear it.
     Documents without words or text are linked with nothing. Rows without an
@@ -174,7 +188,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     spark = docs.sparkSession
     path = scratch_path(spark, "near-copies")
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    sign(docs).write.parquet(f"{path}/signed")
+    sign(docs, bands_for(similarity)).write.parquet(f"{path}/signed")
     signed = spark.read.parquet(f"{path}/signed")
 
     classes = signed.where("n_shingles > 0").groupBy("set_id").agg(
@@ -198,7 +212,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     chosen = units.join(classes.select("set_id", "one.*"), "set_id")
     texts = docs.withColumn("text_id", F.xxhash64("text")).alias("d").join(
         chosen.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.text_id") == F.col("c.text_id")))
-    links = connected_components(confirm(texts.select("unit", "set_id", "text")))
+    links = connected_components(confirm(texts.select("unit", "set_id", "text"), similarity))
 
     joined = classes.select("set_id", "least").join(links.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "least", F.coalesce("component", "set_id").alias("component"))
@@ -209,11 +223,11 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``docs`` (with doc_id and text) without near copies: of each group of
     linked documents the one with the smallest id stays, with all its columns.
     Of rows with the same id in a group one stays; documents without words all do."""
-    kept = near_copies(docs).where("kept").groupBy("doc_id", "text_id").agg(F.max("n_shingles").alias("n")).alias("k")
+    kept = near_copies(docs, similarity=similarity).where("kept").groupBy("doc_id", "text_id").agg(F.max("n_shingles").alias("n")).alias("k")
     rows = docs.withColumn("_text_id", F.xxhash64(F.col("text").cast("string"))).alias("d").join(
         kept, F.col("d.doc_id").cast("long").eqNullSafe(F.col("k.doc_id")) & (F.col("d._text_id") == F.col("k.text_id")))
     alike = Window.partitionBy("d.doc_id", F.when(F.col("d.doc_id").isNull(), F.col("d._text_id"))).orderBy(F.col("k.n").desc(), "d._text_id")

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from crease.llm import decontamination, mixing, near_copies, personal_data, quality, repeats, scoring
 from tests.llm.common import ODD, copies, empty, fold, prose, table, words
 
@@ -82,6 +83,19 @@ def test_one_document_of_each_group_stays(spark):
     assert near_copies.drop_near_copies(empty(spark)).count() == 0
 
 
+def test_training_text_holds_no_copies_from_80_per_cent_up(spark):
+    rows = []
+    for k in range(20):
+        text = prose(k, 206).split(" ")
+        rows.append((2 * k, " ".join(text)))
+        text[20:200:50] = ["changed"] * 4           # 182 of 222 word runs are in both: 82 per cent
+        rows.append((2 * k + 1, " ".join(text)))
+    docs = table(spark, rows)
+    assert near_copies.drop_near_copies(docs).count() == 40
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == list(range(0, 40, 2))
+    assert (near_copies.bands_for(85), near_copies.bands_for(80)) == (25, 37)
+
+
 def without_repeats(rows):
     """Cut 50-byte strings of documents with smaller ids, by looking at all of them."""
     data = [(math.inf if i is None else i, (t or "").encode()) for i, t in rows]
