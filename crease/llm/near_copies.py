@@ -175,12 +175,13 @@ def confirm(members: DataFrame, similarity: int) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: int = SIMILARITY) -> DataFrame:
-    """One row per document: doc_id, text_id, n_shingles, component_id, kept.
+    """One row per document: doc_id, text_id, n_shingles, component_id, group_id, kept.
 
     Documents are linked if their sets have ``similarity`` per cent in common.
 
     component_id is the smallest id that a document is linked to, directly or
     through others, or its own; ``kept`` marks the documents that bear it.
+    Unrelated documents may share an id; group_id tells their groups apart.
     Documents without words or text are linked with nothing. Rows without an
     id link others, take part in components and are kept only if nothing with
     an id is in theirs. Repeated rows are equal documents.
@@ -217,9 +218,9 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
     joined = classes.select("set_id", "least").join(links.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "least", F.coalesce("component", "set_id").alias("component"))
     named = joined.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = joined.join(named, "component").select("set_id", "component_id")
+    named = joined.join(named, "component").select("set_id", "component_id", F.col("component").alias("group_id"))
     return (signed.join(named, "set_id", "left").select(
-        "doc_id", "text_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "text_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "group_id")
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
 
 
@@ -227,9 +228,9 @@ def drop_near_copies(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame
     """``docs`` (with doc_id and text) without near copies: of each group of
     linked documents the one with the smallest id stays, with all its columns.
     Of rows with the same id in a group one stays; documents without words all do."""
-    kept = near_copies(docs, similarity=similarity).where("kept").groupBy("doc_id", "text_id").agg(F.max("n_shingles").alias("n")).alias("k")
+    kept = near_copies(docs, similarity=similarity).where("kept").groupBy("doc_id", "text_id").agg(F.max("n_shingles").alias("n"), F.max("group_id").alias("group_id")).alias("k")
     rows = docs.withColumn("_text_id", F.xxhash64(F.col("text").cast("string"))).alias("d").join(
         kept, F.col("d.doc_id").cast("long").eqNullSafe(F.col("k.doc_id")) & (F.col("d._text_id") == F.col("k.text_id")))
-    alike = Window.partitionBy("d.doc_id", F.when(F.col("d.doc_id").isNull(), F.col("d._text_id"))).orderBy(F.col("k.n").desc(), "d._text_id")
+    alike = Window.partitionBy("d.doc_id", "k.group_id", F.when(F.col("d.doc_id").isNull(), F.col("d._text_id"))).orderBy(F.col("k.n").desc(), "d._text_id")
     return (rows.withColumn("_place", F.row_number().over(alike)).where("_place = 1 or k.n = 0")
             .select(*(F.col(f"d.`{c}`") for c in docs.columns)))

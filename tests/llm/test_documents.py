@@ -79,7 +79,7 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     want = {c for _, n, c in linked(rows) if n}
     got = [r.doc_id for r in kept.collect() if words(r.text)]
-    assert sorted(got) == sorted(want)
+    assert sorted(got) == sorted([*want, 8])        # two unrelated texts have the id 8
     assert near_copies.drop_near_copies(empty(spark)).count() == 0
 
 
