@@ -20,10 +20,12 @@ from crease.session import scratch_path
 
 # A match can't begin inside the run of characters in which the last attempt
 # failed, which the (?:\G|(?<!...)) in front says: long runs cost one attempt.
+# Groups repeat without going back (++): nothing follows them that could need
+# it, and going back would take the JVM's stack once for every repetition.
 PATTERNS = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
-    "card": r"[0-9](?:[\x20-]?[0-9])+",
+    "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 # What a text must contain to hold a match; cheaper to look for.

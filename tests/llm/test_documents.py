@@ -242,3 +242,10 @@ def test_personal_data_and_revealing_words(spark):
     clean = {r.doc_id: r.text for r in personal_data.sanitise(table(spark, PERSONAL)).collect()}
     assert clean[22] == " [email] and more" and clean[2] is None and clean[21].startswith("😀 [email] 256.0.0.1")
     assert personal_data.report(empty(spark)).count() == 0
+
+
+def test_long_runs_in_texts_keep_executors_alive(spark):
+    rows = [(1, "1" * 1_000_000), (2, "a@b" + ".c" * 500_000), (3, "1 " * 500_000), (4, "+1" + " (2)" * 100_000), (5, "1." * 4000)]
+    got = {r.doc_id: r for r in personal_data.report(table(spark, rows)).collect()}
+    for i, t in rows:
+        assert got[i].base_sha256 == hashlib.sha256(",".join(sum(base_spans(t), [])).encode()).hexdigest(), i
