@@ -245,7 +245,6 @@ def test_personal_data_and_revealing_words(spark):
 
 
 def test_long_runs_in_texts_keep_executors_alive(spark):
-    rows = [(1, "1" * 1_000_000), (2, "a@b" + ".c" * 500_000), (3, "1 " * 500_000), (4, "+1" + " (2)" * 100_000), (5, "1." * 4000)]
-    got = {r.doc_id: r for r in personal_data.report(table(spark, rows)).collect()}
-    for i, t in rows:
-        assert got[i].base_sha256 == hashlib.sha256(",".join(sum(base_spans(t), [])).encode()).hexdigest(), i
+    rows = [(1, "1" * 1_000_000), (2, "a@b" + ".c" * 1_000_000), (3, "1 " * 1_000_000), (4, "+1" + " (2)" * 100_000), (5, "1." * 4000)]
+    got = {r.doc_id: r.spans for r in personal_data.report(table(spark, rows)).collect()}
+    assert got == {1: "", 2: "email:0:2000003", 3: "", 4: "", 5: ",".join(f"ip:{k}:{k + 7}" for k in range(0, 8000, 8))}
