@@ -7,8 +7,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from crease.llm import (decontamination, mixing, near_copies, pages, personal_data, quality, repeats, scoring, tokens,
-                        urls)
+from crease.llm import (collocations, decontamination, languages, manifest, mixing, near_copies, pages, personal_data, quality, repeats,
+                        scoring, tokens, urls)
 from crease.session import scratch_path
 from crease.sources.tables import read_table
 
@@ -71,3 +71,26 @@ def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability by a language model of the training part."""
     docs = _documents(spark, folder)
     return scoring.score(docs.withColumn("held_out", scoring.held_out(F.col("doc_id"))))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations.mine(_documents(spark, folder))
+
+
+def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the table's hash tree, and whether the
+    manifest notices that a third of the documents lost their capitals."""
+    docs = _documents(spark, folder)
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    text = F.when(changed, F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")).otherwise(F.col("text"))
+    return manifest.build(docs, "doc_id", "lang", "doc_id", manifest.leaf_hash(*columns, "text"), manifest.leaf_hash(*columns, text))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, by a model of the two thirds that aren't held out."""
+    docs = _documents(spark, folder)
+    docs = docs.withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False)))
+    model = languages.learn(docs.where(~F.col("held_out")))
+    return languages.identify(docs.select("doc_id", "held_out", "text"), model)
