@@ -159,6 +159,13 @@ def _keys(texts: Texts, size: int, first: np.ndarray, lang: np.ndarray) -> np.nd
     return spans ^ (lang * np.uint64(0x9E3779B97F4A7C15))
 
 
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, the index of one item of each, and the sums of n."""
+    order = np.argsort(keys)
+    first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)[:len(keys)])
+    return keys[order[first]], order[first], np.add.reduceat(n[order], first) if len(keys) else n
+
+
 def frequent_phrases(chunks: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """The phrases of up to LONGEST words that occur ``least`` times or more
     in a language: lang, phrase, words, a (occurrences). ``chunks`` is a stored dictionary."""
@@ -171,7 +178,10 @@ def frequent_phrases(chunks: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
             lang, n = batch.column(0).to_numpy().view(np.uint64), batch.column(3).to_numpy()
             for texts, size, first, owner in _phrases(batch.column(2)):
                 owner = owner + texts.first
-                yield pa.RecordBatch.from_arrays([pa.array(_keys(texts, size, first, lang[owner]).view(np.int64)), pa.array(n[owner])], ["h", "n"])
+                keys, times = _keys(texts, size, first, lang[owner]).view(np.int64), n[owner]
+                if size == 1:                  # words repeat within a batch, longer phrases hardly do
+                    keys, _, times = _summed(keys, times)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(times)], ["h", "n"])
 
     path = scratch_path(spark, "phrase-hashes")
     hashed.mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("h").write.parquet(path)
@@ -187,8 +197,11 @@ def frequent_phrases(chunks: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
                 first, owner = first[found], owner[found] + texts.first
                 start = texts.word_start[first]
                 words = _strings(texts.data, start, texts.word_end[first + size - 1] - start)
-                yield pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(owner)), words,
-                                                  pa.array(np.full(len(first), size, np.int32)), pa.array(n[owner])], ["lang", "phrase", "words", "n"])
+                words, langs = words.dictionary_encode(), batch.column(1).take(pa.array(owner)).dictionary_encode()
+                _, one, times = _summed(words.indices.to_numpy() * np.int64(len(langs.dictionary) + 1) + langs.indices.to_numpy(), n[owner])
+                one = pa.array(one)
+                yield pa.RecordBatch.from_arrays([langs.take(one).dictionary_decode(), words.take(one).dictionary_decode(),
+                                                  pa.array(np.full(len(one), size, np.int32)), pa.array(times)], ["lang", "phrase", "words", "n"])
 
     return (hashed.mapInArrow(write_out, "lang string, phrase string, words int, n long")
             .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("a")).where(F.col("a") >= least))

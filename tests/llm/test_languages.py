@@ -46,7 +46,7 @@ def test_means_equal_plain_averages():
     for t in (" Ab, é ", "  ", " a "):
         data = np.frombuffer(t.encode(), np.uint8)
         folded = bytes(languages._LETTERS[data])
-        keys = [languages.subwords(np.frombuffer(folded[k:k + 3], np.uint8), np.array([0, 4]))[0] for k in range(len(folded) - 2) if folded[k + 1] != 32]
+        keys = [languages.subwords(np.frombuffer(folded[k:k + 3], np.uint8), np.array([0, 3]))[0] for k in range(len(folded) - 2) if folded[k + 1] != 32]
         want = np.mean([model.embeddings[k] for k in keys], axis=0) if keys else np.zeros(languages.DIMENSIONS)
         assert np.allclose(languages.mean_embeddings(model, data, np.array([0, len(data)]))[0], want, atol=1e-6)
 
