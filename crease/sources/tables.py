@@ -5,18 +5,27 @@ Named tables live in a catalog namespace. Each replacement is written to a new
 folder under the warehouse, and only then does the catalog point to it: other
 sessions go on reading the files they know, and nothing is overwritten. A new
 process whose catalog is empty finds the newest complete folder again.
+
+Partitions are replaced in the same way: their new files go to a folder of
+changes within the table's, and the catalog then points each partition there.
+A process that ends at any time leaves every partition with all of its old or
+all of its new rows.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 # Spark skips names that begin like this when it reads a folder's data.
 _PROPERTIES = "_properties"
+_CHANGES = "_changes"
+# Properties that describe a partitioned table, in case it has no rows yet.
+_COLUMNS, _PARTITIONED_BY = "crease.columns", "crease.partitioned_by"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,6 +33,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _stamp() -> str:
+    """An unused folder name that sorts behind all earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 class Lakehouse:
     """A catalog namespace of tables that are created or wholly replaced.
 
@@ -58,7 +72,7 @@ class Lakehouse:
 
     def _new_folder(self, name: str) -> str:
         """An unused folder for the next files of table ``name``."""
-        return f"{self.location(name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.location(name)}/{_stamp()}"
 
     def forget(self, name: str) -> None:
         """Take table ``name`` out of the catalog; its files stay, as their
@@ -74,10 +88,11 @@ class Lakehouse:
         self.forget(name)
         (df.write.format(self.fmt).partitionBy(*partition_cols)
            .option("path", path).saveAsTable(f"{self.namespace}.{name}"))
-        if properties:
-            (self.spark.createDataFrame(list(properties.items()), "key string, value string")
-                 .coalesce(1).write.json(f"{path}/{_PROPERTIES}"))
-            self._set_properties(name, properties)
+        inner = [f for f in df.schema.fields if f.name not in partition_cols] + [df.schema[c] for c in partition_cols]
+        properties = (properties or {}) | {_COLUMNS: T.StructType(inner).json(), _PARTITIONED_BY: ",".join(partition_cols)}
+        (self.spark.createDataFrame(list(properties.items()), "key string, value string")
+             .coalesce(1).write.json(f"{path}/{_PROPERTIES}"))
+        self._set_properties(name, properties)
 
     def open(self, name: str) -> bool:
         """Whether table ``name`` has been written, by this process or an
@@ -87,19 +102,21 @@ class Lakehouse:
         path = self._stored(name) if self.resume else None
         if path is None:
             return False
-        try:
-            self.spark.read.format(self.fmt).load(path)
-        except AnalysisException as empty:
-            if empty.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return False                            # a partitioned table that never got a row
         self.ensure_namespace()
-        self.spark.catalog.createTable(f"{self.namespace}.{name}", path=path, source=self.fmt)
-        if any(c.isPartition for c in self.spark.catalog.listColumns(f"{self.namespace}.{name}")):
-            self.spark.catalog.recoverPartitions(f"{self.namespace}.{name}")
-        if self._is_there(f"{path}/{_PROPERTIES}"):
-            rows = self.spark.read.schema("key string, value string").json(f"{path}/{_PROPERTIES}").collect()
-            self._set_properties(name, {r["key"]: r["value"] for r in rows})
+        if not self._is_there(f"{path}/{_PROPERTIES}"):
+            self.spark.catalog.createTable(f"{self.namespace}.{name}", path=path, source=self.fmt)
+            return True
+        rows = self.spark.read.schema("key string, value string").json(f"{path}/{_PROPERTIES}").collect()
+        properties = {r["key"]: r["value"] for r in rows}
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in T.StructType.fromJson(json.loads(properties[_COLUMNS])))
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}) USING {self.fmt} "
+                       f"PARTITIONED BY ({properties[_PARTITIONED_BY]}) LOCATION '{path}'")
+        self.spark.catalog.recoverPartitions(f"{self.namespace}.{name}")
+        newest = {}
+        for change in self._complete_folders(f"{path}/{_CHANGES}"):
+            newest |= self._partition_folders(change)
+        self._point_partitions(name, newest)
+        self._set_properties(name, properties)
         return True
 
     def _hadoop(self, path: str):
@@ -111,34 +128,43 @@ class Lakehouse:
         at, files = self._hadoop(path)
         return files.exists(at)
 
+    def _folders(self, path: str) -> list[str]:
+        at, files = self._hadoop(path)
+        return sorted(s.getPath().toString() for s in files.listStatus(at) if s.isDirectory()) if files.exists(at) else []
+
+    def _complete_folders(self, path: str) -> list[str]:
+        """The folders in ``path`` whose write came to its end, oldest first."""
+        return [f for f in self._folders(path) if self._is_there(f"{f}/_SUCCESS")]
+
     def _stored(self, name: str) -> str | None:
-        """The newest folder of table ``name`` whose write came to its end."""
-        at, files = self._hadoop(self.location(name))
-        if not files.exists(at):
-            return None
-        folders = sorted((s.getPath().toString() for s in files.listStatus(at) if s.isDirectory()), reverse=True)
-        return next((f for f in folders if self._is_there(f"{f}/_SUCCESS")), None)
+        """The newest complete folder of table ``name``."""
+        return next(reversed(self._complete_folders(self.location(name))), None)
+
+    def _partition_folders(self, path: str) -> dict[str, str]:
+        """The partitions written to ``path``, as ``column=value``, and their folders."""
+        return {f.rsplit("/", 1)[1]: f for f in self._folders(path) if "=" in f.rsplit("/", 1)[1]}
+
+    def _point_partitions(self, name: str, folders: dict[str, str]) -> None:
+        """Make the catalog read each partition of ``name`` from its new folder."""
+        table = self.qualified(name)
+        have = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        for partition, folder in folders.items():
+            column, value = partition.split("=", 1)
+            value = "null" if value == "__HIVE_DEFAULT_PARTITION__" else f"'{unquote(value)}'"
+            change = "SET LOCATION" if partition in have else "LOCATION"
+            self.spark.sql(f"ALTER TABLE {table} {'' if partition in have else 'ADD IF NOT EXISTS '}"
+                           f"PARTITION (`{column}` = {value}) {change} '{folder}'")
 
     def replace_partitions(self, df: DataFrame, name: str) -> None:
-        """Overwrite only the partitions of ``name`` that ``df`` has rows for
-        (columns in table order, partition columns last). Rewriting the same
-        partitions again gives the same table, so a replayed batch is harmless."""
+        """Replace only the partitions of ``name`` that ``df`` has rows for; the
+        table has one partition column. Replacing the same partitions again
+        gives the same table, so a replayed batch is harmless."""
         table = self.spark.table(self.qualified(name))
-        # insertInto takes the overwrite mode from the writing session's
-        # setting (a writer option is not consulted), so it is set to
-        # dynamic for this write on the DataFrame's own session.
-        conf = df.sparkSession.conf
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = conf.get(key, None)
-        conf.set(key, "dynamic")
-        try:
-            (df.select(*table.columns).write.mode("overwrite")
-               .insertInto(f"{self.namespace}.{name}"))
-        finally:
-            if before is None:
-                conf.unset(key)
-            else:
-                conf.set(key, before)
+        rows = df.select(*(F.col(f.name).cast(f.dataType) for f in table.schema))
+        where = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Location'").first()["data_type"]
+        folder = f"{where}/{_CHANGES}/{_stamp()}"
+        rows.write.format(self.fmt).partitionBy(self.get_property(name, _PARTITIONED_BY)).save(folder)
+        self._point_partitions(name, self._partition_folders(folder))
 
     def _set_properties(self, name: str, properties: dict[str, str]) -> None:
         pairs = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
@@ -156,11 +182,11 @@ class Lakehouse:
         return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
 
     def table(self, name: str) -> DataFrame:
-        """Read table ``name``; refreshes cached file listings first."""
-        if self.exists(name):
+        """Read table ``name``, also one that another process has written;
+        refreshes cached file listings first."""
+        if self.open(name):
             self.spark.catalog.refreshTable(f"{self.namespace}.{name}")
-            return self.spark.table(self.qualified(name))
-        return self.spark.read.format(self.fmt).load(self.location(name))
+        return self.spark.table(self.qualified(name))
 
     def row_count(self, name: str) -> int:
         return self.table(name).count()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from crease.plans import refresh
 from crease.sources.tables import Lakehouse
 
@@ -45,3 +48,41 @@ def test_a_table_that_the_catalog_lost_is_found_in_storage(spark, tmp_path):
     lake.forget("t")
     assert not Lakehouse(spark, namespace="found", root=str(tmp_path), resume=False).open("t")
     assert lake.open("t") and [r.v for r in lake.table("t").collect()] == ["d"]
+
+
+def test_a_process_that_ends_within_a_merge_loses_no_row(spark, tmp_path, monkeypatch):
+    """It may end while files are written, or between two partitions."""
+    lake = Lakehouse(spark, namespace="crash", root=str(tmp_path))
+    lake.create_partitioned(spark.createDataFrame([(f"old{p}", p) for p in range(4)], "v string, p int"), "t", ["p"])
+    new = spark.createDataFrame([(f"new{p}", p) for p in range(1, 6)], "v string, p int")
+
+    def rows():
+        return sorted(r.v for r in lake.table("t").collect())
+
+    broken = new.withColumn("v", F.when(F.col("p") == 5, F.raise_error(F.lit("lost"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="lost"):
+        lake.replace_partitions(broken, "t")
+    assert rows() == ["old0", "old1", "old2", "old3"]
+    lake.forget("t")                                          # a new process with an empty catalog
+    assert rows() == ["old0", "old1", "old2", "old3"]
+
+    point = Lakehouse._point_partitions
+    with monkeypatch.context() as m:
+        m.setattr(Lakehouse, "_point_partitions", lambda self, name, folders: point(self, name, dict(list(folders.items())[:2])))
+        lake.replace_partitions(new, "t")
+    assert rows() == ["new1", "new2", "old0", "old3"]
+    lake.replace_partitions(new, "t")                         # the batch is replayed
+    want = ["new1", "new2", "new3", "new4", "new5", "old0"]
+    assert rows() == want
+    lake.forget("t")
+    assert rows() == want
+
+
+def test_an_empty_partitioned_table_is_found_again(spark, tmp_path):
+    lake = Lakehouse(spark, namespace="empties", root=str(tmp_path))
+    lake.create_partitioned(spark.createDataFrame([], "day date, v string"), "t", ["day"])
+    lake.forget("t")
+    assert lake.table("t").count() == 0
+    lake.replace_partitions(spark.sql("SELECT DATE'2024-01-02' AS day, 'a' AS v UNION ALL SELECT null, 'b'"), "t")
+    lake.forget("t")
+    assert sorted((r.v, str(r.day)) for r in lake.table("t").collect()) == [("a", "2024-01-02"), ("b", "None")]
