@@ -485,6 +485,19 @@ def incremental_gold_refresh(spark: SparkSession, folder: str, cutoff: str = CUT
     return refresh.refresh_gold(lake)
 
 
+def gold_load_diff(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
+    """The published statistics that the loads from ``cutoff`` on change."""
+    from crease.plans import refresh
+    matches, deliveries = _raw(spark, folder, "matches"), _raw(spark, folder, "deliveries")
+
+    def published(m: DataFrame, d: DataFrame) -> dict[str, DataFrame]:
+        tables = refresh.snapshot_tables(spark, m, d)
+        return {name: tables[name] for name in refresh.GOLD}
+
+    return gold.changed_measures(published(refresh.split_at(matches, cutoff)[0], refresh.split_at(deliveries, cutoff)[0]),
+                                 published(matches, deliveries))
+
+
 # Landed files -------------------------------------------------------------
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -631,3 +644,11 @@ def stream_ingest_landing(spark: SparkSession, folder: str, checkpoint: str | No
     lake = _streamed(spark, folder, sj.start_ingest_landing, "ingest-landing", "landing_files",
                      ["deliveries_bronze", "landing_quarantine"], checkpoint)
     return lake.table("deliveries_bronze").select("path", "member", *landing.DELIVERY_CSV_COLUMNS)
+
+
+def stream_landing_to_gold(spark: SparkSession, folder: str, checkpoint: str | None = None) -> DataFrame:
+    """The gold tables, as measures, that the landed files lead to."""
+    from crease.plans.refresh import GOLD
+    from crease.streaming.landing_to_gold import TABLES, start_landing_to_gold
+    lake = _streamed(spark, folder, start_landing_to_gold, "landing-gold", "landing_files", TABLES, checkpoint)
+    return gold.measures({name: lake.table(name) for name in GOLD})

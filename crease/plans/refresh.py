@@ -128,21 +128,20 @@ def _merge(lake: Lakehouse, cleaned: DataFrame, table: str, key: list[str],
     """Upsert cleaned records into ``table`` by ``key``, latest load first.
 
     A bucketed table has only the buckets the records fall in read,
-    merged and replaced (dynamic partition overwrite); any other table is
-    rewritten whole. The merged rows are materialised before the write,
-    since the write replaces what they were read from.
+    merged and replaced; any other table is rewritten whole. New files never
+    replace those that are being read.
     """
     current = lake.table(table)
     if "bucket" not in current.columns:
         merged = keep_latest(current.unionByName(cleaned), key, "loaded_at")
-        return lake.overwrite(cut_lineage(merged), table)
+        return lake.overwrite(merged, table)
     batch = cut_lineage(cleaned.withColumn("bucket", bucket_of(id_col, table_buckets(lake, table))))
     touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
     if not touched:
         return current.drop("bucket")
     old = current.where(F.col("bucket").isin(touched))
     merged = keep_latest(old.unionByName(batch), key, "loaded_at")
-    lake.replace_partitions(cut_lineage(merged).hint("rebalance", "bucket"), table)
+    lake.replace_partitions(merged.hint("rebalance", "bucket"), table)
     return lake.table(table).drop("bucket")
 
 
@@ -195,13 +194,14 @@ def typed_matches(rows: DataFrame) -> DataFrame:
         for f in MATCHES_SCHEMA.fields if f.name != "loaded_at"], "loaded_at")
 
 
-def typed_deliveries(rows: DataFrame) -> DataFrame:
-    """Landed delivery text typed to the delivery schema, as for matches."""
+def typed_deliveries(rows: DataFrame, *more: str) -> DataFrame:
+    """Landed delivery text typed to the delivery schema, as for matches;
+    columns ``more`` are kept."""
     from crease.schemas import DELIVERIES_SCHEMA
     return rows.select(*[
         (F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})")
          if not isinstance(f.dataType, T.StringType) else F.col(f.name)).alias(f.name)
-        for f in DELIVERIES_SCHEMA.fields if f.name != "loaded_at"], "loaded_at")
+        for f in DELIVERIES_SCHEMA.fields if f.name != "loaded_at"], "loaded_at", *more)
 
 
 def refresh_from_landing(lake: Lakehouse, landing: DataFrame) -> DataFrame:
