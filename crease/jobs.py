@@ -419,6 +419,12 @@ def complete_prompts(spark: SparkSession, folder: str) -> DataFrame:
                          .withColumn("max_tokens", F.lit(cap)).select(*cols)))
 
 
+def few_shot_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Similar questions whose logged SQL ran, for every question text."""
+    from crease.plans import examples
+    return examples.few_shot_examples(_raw(spark, folder, "questions"), run_generated_sql(spark, folder))
+
+
 # Refresh pipeline ---------------------------------------------------------
 
 def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -498,6 +504,24 @@ def gold_load_diff(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> Da
                                  published(matches, deliveries))
 
 
+def refresh_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    """Save silver, then build the analytics tables from what was saved."""
+    from crease.plans import refresh, stored_analytics
+    lake = Lakehouse(spark)
+    refresh.refresh_all(lake, _raw(spark, folder, "matches"), _raw(spark, folder, "deliveries"))
+    return stored_analytics.refresh_analytics(lake)
+
+
+def opposition_adjusted_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    from crease.plans import player_ratings
+    return player_ratings.opposition_adjusted_ratings(_silver_deliveries(spark, folder))
+
+
+def predict_match_winners(spark: SparkSession, folder: str) -> DataFrame:
+    from crease.plans import match_model
+    return match_model.predict_match_winners(cut_lineage(_silver_matches(spark, folder)))
+
+
 # Landed files -------------------------------------------------------------
 
 def _landing(spark: SparkSession, folder: str) -> DataFrame:
