@@ -419,6 +419,13 @@ def complete_prompts(spark: SparkSession, folder: str) -> DataFrame:
                          .withColumn("max_tokens", F.lit(cap)).select(*cols)))
 
 
+def score_generated_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the logged SQL answers the questions whose answer is known."""
+    from crease.plans import sql_scores
+    return sql_scores.score_generated_sql(spark, _raw(spark, folder, "questions"), _raw(spark, folder, "completions"),
+                                          _answer_tables(spark, folder), _raw(spark, folder, "team_aliases"))
+
+
 def few_shot_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Similar questions whose logged SQL ran, for every question text."""
     from crease.plans import examples
