@@ -154,9 +154,10 @@ def _phrases(column: pa.Array) -> Iterator[tuple[Texts, int, np.ndarray, np.ndar
 
 
 def _keys(texts: Texts, size: int, first: np.ndarray, lang: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each phrase and its language."""
+    """A hash of each phrase and its language. Its last 16 bits are zero: 48
+    tell phrases apart well enough, and are less to shuffle."""
     spans = texts.span_hashes(texts.word_start[first], texts.word_end[first + size - 1])
-    return spans ^ (lang * np.uint64(0x9E3779B97F4A7C15))
+    return (spans ^ (lang * np.uint64(0x9E3779B97F4A7C15))) & np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
