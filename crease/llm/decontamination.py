@@ -24,8 +24,10 @@ SEED_WORDS = 3
 # Chance puts a seed into fewer than one in so many documents.
 SEED_RARITY = 1000
 MATCH, MISMATCH, GAP = 2, -1, -1
-# The least score, as a share of what the whole item scores against itself.
+# The least score, as a share of what a whole copy scores: of the item, or of
+# PASSAGE_WORDS words if it is longer, so that a part of a long item counts too.
 LEAST_SIMILARITY = 0.5
+PASSAGE_WORDS = 50
 # Items that are looked for in one pass over the documents; their words take
 # some tens of megabytes on each executor.
 ITEMS_PER_PASS = 50_000
@@ -100,11 +102,11 @@ def leaks(texts: Texts, items: Items, least: float = LEAST_SIMILARITY) -> list[t
     for t, k, begin in zip(owner[order].tolist(), item[order].tolist(), (at - place)[order].tolist()):
         size = len(items.words[k])
         slack = size // 2
-        if (t, k) == done[:2] and begin + size <= done[2]:
+        if (t, k) == done[:2] and min(begin + size, texts.word_offsets[t + 1]) <= done[2]:
             continue                      # seeds of one copy begin it at about the same word
         low, high = max(texts.word_offsets[t], begin - slack), min(texts.word_offsets[t + 1], begin + size + slack)
         done = (t, k, high)
-        similarity = align(items.words[k], words[low:high]) / (MATCH * size)
+        similarity = min(1.0, align(items.words[k], words[low:high]) / (MATCH * min(size, PASSAGE_WORDS)))
         if similarity >= least:
             found[t, k] = max(similarity, found.get((t, k), 0.0))
     return [(t, k, s) for (t, k), s in found.items()]
@@ -154,9 +156,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The items of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
 
     One row for each document and item found in it: doc_id, item_id and
-    similarity, from LEAST_SIMILARITY to 1. Texts are searched whole. Null
-    and empty texts hold nothing, an item of fewer than three words is never
-    found, and repeated rows are reported as often as they occur.
+    similarity, from LEAST_SIMILARITY to 1. Texts are searched whole, and a
+    part of an item counts by its own length from PASSAGE_WORDS words on. Null
+    and empty texts hold nothing. An item of fewer than three words, or whose
+    runs of three words are all so common that chance explains them, is never
+    found. Repeated rows are reported as often as they occur.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, item_id long, similarity double"

@@ -182,6 +182,23 @@ def test_leaks_are_found_though_edited(spark):
     assert decontamination.find_leaks(empty(spark), benchmark).count() == 0
 
 
+def test_leaks_equal_aligning_every_document_with_every_item(spark):
+    items = {k: prose(2000 + k, n) for k, n in enumerate([12, 40, 60, 300, 300])}
+    part, edited = items[3].split(" ")[150:270], items[4].split(" ")[40:160]
+    edited[::9] = ["other"] * len(edited[::9])
+    rows = [(1, " ".join(part)), (2, prose(21, 80) + " " + " ".join(edited)), (3, prose(22, 500)), (4, items[0] + " " + prose(23, 50) + " " + items[2]),
+            (5, " ".join(items[3].split(" ")[:15]) + " " + prose(24, 90)), (6, " ".join(items[1].split(" ")[10:])), (7, None), (8, "")]
+    split = lambda text: np.array([hash(w) for w in words(fold(text))])
+    want = set()
+    for i, text in rows:
+        for k, item in items.items():
+            size = min(len(words(item)), decontamination.PASSAGE_WORDS)
+            if len(split(text)) and decontamination.align(split(item), split(text)) >= decontamination.LEAST_SIMILARITY * decontamination.MATCH * size:
+                want.add((i, k))
+    found = decontamination.find_leaks(table(spark, rows), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want == {(1, 3), (2, 4), (4, 0), (4, 2), (6, 1)}
+
+
 def test_alignment_equals_the_full_matrix():
     rng = np.random.default_rng(1)
     for _ in range(50):
