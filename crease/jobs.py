@@ -524,6 +524,29 @@ def opposition_adjusted_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return player_ratings.opposition_adjusted_ratings(_silver_deliveries(spark, folder))
 
 
+def player_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One all-round record per player, saved as a gold table."""
+    from crease.plans import players
+    lake = Lakehouse(spark)
+    lake.overwrite(players.player_profiles(_silver_deliveries(spark, folder), _silver_matches(spark, folder)), "player_profiles_gold")
+    return lake.table("player_profiles_gold")
+
+
+def run_value_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    from crease.plans import players
+    return players.run_value_ratings(_silver_deliveries(spark, folder))
+
+
+def conform_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Save both silver tables with one spelling per name; returns the spellings."""
+    from crease.plans import names
+    lake, teams = Lakehouse(spark), names.read_aliases(_raw(spark, folder, "team_aliases"))
+    matches, deliveries = cut_lineage(_silver_matches(spark, folder)), cut_lineage(_silver_deliveries(spark, folder))
+    lake.overwrite(names.conform(matches, teams), "matches_conformed")
+    lake.overwrite(names.conform(deliveries, teams), "deliveries_conformed")
+    return names.name_spellings(matches, deliveries, teams)
+
+
 def predict_match_winners(spark: SparkSession, folder: str) -> DataFrame:
     from crease.plans import match_model
     return match_model.predict_match_winners(cut_lineage(_silver_matches(spark, folder)))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from crease import jobs
-from crease.plans import analytics, gold, questions, silver
+from crease.plans import analytics, gold, names, players, questions, silver
 from tests.conftest import duck_rows, normalized
 
 CASES = [
@@ -54,6 +54,9 @@ CASES = [
     (jobs.player_form, analytics.PLAYER_FORM_SQL),
     (jobs.umpire_workload, analytics.UMPIRE_WORKLOAD_SQL),
     (jobs.toss_decision_trends, analytics.TOSS_DECISION_TRENDS_SQL),
+    (jobs.player_profiles, players.PLAYER_PROFILES_SQL),
+    (jobs.run_value_ratings, players.RUN_VALUE_RATINGS_SQL),
+    (jobs.conform_names, names.NAME_SPELLINGS_SQL),
 ]
 
 
