@@ -547,6 +547,20 @@ def conform_names(spark: SparkSession, folder: str) -> DataFrame:
     return names.name_spellings(matches, deliveries, teams)
 
 
+def link_question_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The players, teams, venues and seasons that each question mentions."""
+    from crease.plans import mentions, players
+    matches = cut_lineage(_silver_matches(spark, folder))
+    known = mentions.known_names(players.player_profiles(_silver_deliveries(spark, folder), matches), matches, _raw(spark, folder, "team_aliases"))
+    return mentions.link_question_names(_raw(spark, folder, "questions"), known)
+
+
+def followup_context(spark: SparkSession, folder: str) -> DataFrame:
+    """What each question is about, names from earlier in its chat included."""
+    from crease.plans import mentions
+    return mentions.followup_context(_raw(spark, folder, "questions"), link_question_names(spark, folder))
+
+
 def predict_match_winners(spark: SparkSession, folder: str) -> DataFrame:
     from crease.plans import match_model
     return match_model.predict_match_winners(cut_lineage(_silver_matches(spark, folder)))
