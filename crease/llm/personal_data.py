@@ -1,12 +1,12 @@
 """Personal data in texts, and the terms that give it away.
 
 E-mail and IP addresses, card and phone numbers are found by pattern. They
-are the protected entities. A word beside one can reveal it as well: if the
-corpus holds the word mostly in documents that hold the entity next to it,
-then knowing the word leaves little doubt about the entity. That doubt is
--log2 P(entity | word) bits, estimated from how many documents hold both and
-how many hold the word. Words that leave at most one bit are generalised,
-and those that leave none are removed.
+are the protected entities. Other words can reveal them as well: if the
+corpus holds a word mostly in texts that hold the entity too, however far
+from it, then knowing the word leaves little doubt about the entity. That
+doubt is -log2 P(entity | word) bits, estimated from how many different texts
+hold both and how many hold the word. Words that leave at most one bit are
+generalised, and those that leave none are removed.
 
 Everything is made of DataFrame functions. Offsets count code points; ends
 are exclusive.
@@ -31,9 +31,7 @@ PATTERNS = {
 # What a text must contain to hold a match; cheaper to look for.
 NEEDS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){12}", "phone": r"\+[0-9]"}
 
-# Words on either side of an entity that may reveal it.
-CONTEXT_WORDS = 3
-# Documents that must hold a word beside the same entity for an estimate.
+# Different texts that must hold a word and the same entity for an estimate.
 LEAST_DOCUMENTS = 2
 # Bits of doubt up to which a word is generalised.
 MOST_DOUBT = 1.0
@@ -94,24 +92,39 @@ def words(text: Column) -> Column:
 
 
 def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """The documents' revealing words: doc_id, text_id, term and doubt in bits.
+    """The revealing words of texts: text_id and terms, a map from each to its
+    doubt in bits.
 
     ``found`` has a row per document with its entities by kind; ``docs`` has
-    doc_id, text_id and text. The words beside entities are few, and only
-    they are counted over the corpus.
+    text_id and text. Equal texts count once. Entities that the same texts hold
+    are counted as one, so that a long list of them costs no more than its first.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "terms")
-    spans = found.select("doc_id", "text_id", F.explode(F.concat(*PATTERNS)).alias("s"))
-    beside = F.concat(F.slice(F.reverse(words(F.col("s.before"))), 1, CONTEXT_WORDS), F.slice(words(F.col("s.after")), 1, CONTEXT_WORDS))
-    pairs = spans.select("doc_id", "text_id", F.col("s.value").alias("entity"), F.explode(beside).alias("term")).distinct()
-    (pairs.groupBy("entity", "term").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
-     .groupBy("term").agg(F.max("n").alias("with_entity")).write.parquet(f"{path}/candidates"))
-    candidates = spark.read.parquet(f"{path}/candidates")
-    (docs.select("doc_id", "text_id", F.explode(F.array_distinct(words(F.col("text")))).alias("term"))
-     .join(candidates, "term").write.parquet(f"{path}/held"))
-    held = spark.read.parquet(f"{path}/held")
-    doubt = held.groupBy("term").agg(F.greatest(F.lit(0.0), F.log2(F.count("*") / F.max("with_entity"))).alias("doubt"))
-    return held.join(doubt.where(F.col("doubt") <= MOST_DOUBT), "term").select("doc_id", "text_id", "term", "doubt").distinct()
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    def terms(of: DataFrame, *keep: str) -> DataFrame:
+        return of.select(*keep, F.explode(F.array_distinct(words(F.col("text")))).alias("term"))
+
+    pairs = found.select("text_id", F.explode(F.transform(F.concat(*PATTERNS), lambda s: s["value"])).alias("entity")).distinct()
+    repeated = (pairs.groupBy("entity").agg(F.count("*").alias("n"), F.bit_xor("text_id").alias("texts"))
+                .where(F.col("n") >= LEAST_DOCUMENTS).select("entity", "texts"))
+    members = stored(pairs.join(repeated, "entity").select("text_id", "texts").distinct(), "members")
+    holders = docs.join(members, "text_id", "left_semi").dropDuplicates(["text_id"])
+    together = terms(holders, "text_id").join(members, "text_id").groupBy("texts", "term").agg(F.count("*").alias("n"))
+    # Entities don't reveal themselves, and numbers are left to the patterns.
+    plain = F.col("term").rlike(r"\p{L}") & ~F.col("term").rlike(PATTERNS["email"]) & ~F.col("term").rlike(PATTERNS["ip"])
+    candidates = stored(together.where((F.col("n") >= LEAST_DOCUMENTS) & plain).groupBy("term").agg(F.max("n").alias("with_entity")), "candidates")
+
+    copies = found.groupBy("text_id").agg(F.count("*").alias("copies")).where("copies > 1")
+    weighed = docs.join(copies, "text_id", "left").withColumn("share", 1 / F.coalesce("copies", F.lit(1)))
+    texts = terms(weighed, "share").join(candidates, "term", "left_semi").groupBy("term").agg(F.round(F.sum("share")).alias("texts"))
+    doubt = F.greatest(F.lit(0.0), F.log2(F.col("texts") / F.col("with_entity")))
+    revealing = stored(texts.join(candidates, "term").select("term", doubt.alias("doubt")).where(F.col("doubt") <= MOST_DOUBT), "revealing")
+    return (terms(docs, "text_id").join(revealing, "term").groupBy("text_id")
+            .agg(F.map_from_entries(F.collect_set(F.struct("term", "doubt"))).alias("terms")))
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -128,16 +141,14 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     docs.select("doc_id", "text_id", *(entities(F.col("text"), kind).alias(kind) for kind in PATTERNS)).write.parquet(f"{path}/found")
     found = spark.read.parquet(f"{path}/found")
 
-    terms = revealing_terms(found, docs).groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("term", "doubt")).alias("terms")).alias("t")
-    whole_word = F.concat(F.lit(r"(?<![^\x20\x09-\x0D])\Q"), F.col("x.term"), F.lit(r"\E(?![^\x20\x09-\x0D])"))
-    placed = (docs.alias("d").join(terms, F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("d.text_id") == F.col("t.text_id")))
-              .select("d.doc_id", "d.text_id", "text", F.explode("terms").alias("x")).distinct()
-              .select("doc_id", "text_id", "x.doubt", F.explode(locate(F.translate("text", _UPPER, _LOWER), whole_word)).alias("s"))
-              .groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_list(F.struct("s.start", "s.end", "doubt"))).alias("terms")).alias("p"))
+    # One pattern finds all revealing words of a text. They are in lower case, so none ends its quotation.
+    any_term = F.concat(F.lit(r"(?<![^\x20\x09-\x0D])(?:\Q"), F.array_join(F.map_keys("terms"), r"\E|\Q"), F.lit(r"\E)(?![^\x20\x09-\x0D])"))
+    placed = (docs.select("text_id", "text").join(revealing_terms(found, docs.select("text_id", "text")), "text_id").dropDuplicates(["text_id"])
+              .select("text_id", F.transform(locate(F.translate("text", _UPPER, _LOWER), any_term), lambda s: F.struct(
+                  s["start"].alias("start"), s["end"].alias("end"), F.element_at("terms", s["value"]).alias("doubt"))).alias("terms")))
     short = [F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(kind) for kind in PATTERNS]
-    return found.select("doc_id", "text_id", *short).alias("f").join(
-        placed, F.col("f.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("f.text_id") == F.col("p.text_id")), "left").select(
-        "f.doc_id", "f.text_id", *PATTERNS, F.coalesce("terms", F.array().cast("array<struct<start:int,end:int,doubt:double>>")).alias("terms"))
+    return found.select("doc_id", "text_id", *short).join(placed, "text_id", "left").select(
+        "doc_id", "text_id", *PATTERNS, F.coalesce("terms", F.array().cast("array<struct<start:int,end:int,doubt:double>>")).alias("terms"))
 
 
 def _written(kind: str, spans: str) -> Column:

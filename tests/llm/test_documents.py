@@ -261,6 +261,17 @@ def test_personal_data_and_revealing_words(spark):
     assert personal_data.report(empty(spark)).count() == 0
 
 
+def test_words_far_from_an_entity_reveal_it_and_copies_are_no_evidence(spark):
+    letters = [(k, f"Quorvath wrote: {prose(40 + k, 60)} answer to joe@example.org {prose(60 + k, 20)}") for k in range(5)]
+    copied = "Wimbleck said so, ask sue@example.org for more"
+    rows = letters + [(10, copied), (11, copied), (11, copied), (12, "Trellby"), (13, "trellby bob@example.org"), (14, "bob@example.org, trellby!"), (15, None)]
+    got = {r.doc_id: (r.text_id, r.terms) for r in personal_data.find_personal_data(table(spark, rows)).collect()}
+    for k, text in letters:
+        assert (0, 8, 0.0) in [tuple(t) for t in got[k][1]] and text[:8] == "Quorvath"
+    assert not any(got[k][1] for k in (10, 11, 13, 14, 15))
+    assert personal_data.find_personal_data(table(spark, rows)).count() == len(rows)
+
+
 def test_long_runs_in_texts_keep_executors_alive(spark):
     rows = [(1, "1" * 1_000_000), (2, "a@b" + ".c" * 1_000_000), (3, "1 " * 1_000_000), (4, "+1" + " (2)" * 100_000), (5, "1." * 4000)]
     got = {r.doc_id: r.spans for r in personal_data.report(table(spark, rows)).collect()}
