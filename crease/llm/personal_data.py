@@ -98,6 +98,9 @@ def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     ``found`` has a row per document with its entities by kind; ``docs`` has
     text_id and text. Equal texts count once. Entities that the same texts hold
     are counted as one, so that a long list of them costs no more than its first.
+
+    What texts are joined with is stored first: Spark then knows its size and
+    moves the texts only where the other side is too large to be sent to them.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "terms")
 
@@ -118,13 +121,13 @@ def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     plain = F.col("term").rlike(r"\p{L}") & ~F.col("term").rlike(PATTERNS["email"]) & ~F.col("term").rlike(PATTERNS["ip"])
     candidates = stored(together.where((F.col("n") >= LEAST_DOCUMENTS) & plain).groupBy("term").agg(F.max("n").alias("with_entity")), "candidates")
 
-    copies = found.groupBy("text_id").agg(F.count("*").alias("copies")).where("copies > 1")
+    copies = stored(found.groupBy("text_id").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
     weighed = docs.join(copies, "text_id", "left").withColumn("share", 1 / F.coalesce("copies", F.lit(1)))
-    texts = terms(weighed, "share").join(candidates, "term", "left_semi").groupBy("term").agg(F.round(F.sum("share")).alias("texts"))
+    texts = terms(weighed, "share").groupBy("term").agg(F.round(F.sum("share")).alias("texts"))
     doubt = F.greatest(F.lit(0.0), F.log2(F.col("texts") / F.col("with_entity")))
     revealing = stored(texts.join(candidates, "term").select("term", doubt.alias("doubt")).where(F.col("doubt") <= MOST_DOUBT), "revealing")
-    return (terms(docs, "text_id").join(revealing, "term").groupBy("text_id")
-            .agg(F.map_from_entries(F.collect_set(F.struct("term", "doubt"))).alias("terms")))
+    return stored(terms(docs, "text_id").join(revealing, "term").groupBy("text_id")
+                  .agg(F.map_from_entries(F.collect_set(F.struct("term", "doubt"))).alias("terms")), "held")
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
