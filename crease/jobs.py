@@ -511,6 +511,25 @@ def gold_load_diff(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> Da
                                  published(matches, deliveries))
 
 
+def withdraw_load(spark: SparkSession, folder: str, since: str = "2018-01-01 00:00:00", until: str = "2019-01-01 00:00:00") -> DataFrame:
+    """Build all tables, then take back what was loaded from ``since`` until before ``until``."""
+    from crease.plans import loads, refresh
+    lake = Lakehouse(spark)
+    refresh.refresh_all(lake, _raw(spark, folder, "matches"), _raw(spark, folder, "deliveries"))
+    return loads.withdraw_load(lake, since, until)
+
+
+def profile_saved_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all tables, then open them from storage alone, as a process does
+    that didn't write them, and profile their columns."""
+    from crease.plans import column_profiles, refresh
+    lake, names = Lakehouse(spark), refresh.BRONZE + refresh.SILVER + refresh.GOLD
+    refresh.refresh_all(lake, _raw(spark, folder, "matches"), _raw(spark, folder, "deliveries"))
+    for name in names:
+        lake.forget(name)
+    return column_profiles.profile_columns({name: lake.table(name) for name in names})
+
+
 def refresh_analytics(spark: SparkSession, folder: str) -> DataFrame:
     """Save silver, then build the analytics tables from what was saved."""
     from crease.plans import refresh, stored_analytics
@@ -638,6 +657,12 @@ def landing_typed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return m.unionByName(d)
 
 
+def landed_record_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of the records of every landed file."""
+    from crease.plans import loads
+    return loads.landed_record_ledger(_landing(spark, folder))
+
+
 def refresh_from_landing(spark: SparkSession, folder: str) -> DataFrame:
     from crease.plans import refresh
     return refresh.refresh_from_landing(Lakehouse(spark), _landing(spark, folder))

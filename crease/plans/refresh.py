@@ -184,14 +184,15 @@ def preview(lake: Lakehouse, names: list[str], n: int = 5) -> DataFrame:
     return out
 
 
-def typed_matches(rows: DataFrame) -> DataFrame:
+def typed_matches(rows: DataFrame, *more: str) -> DataFrame:
     """Landed match text typed to the match schema; 'NA', empty and
-    unparseable numbers become null; other text passes through."""
+    unparseable numbers become null; other text passes through. Columns
+    ``more`` are kept."""
     from crease.schemas import MATCHES_SCHEMA
     return rows.select(*[
         (F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})")
          if not isinstance(f.dataType, T.StringType) else F.col(f.name)).alias(f.name)
-        for f in MATCHES_SCHEMA.fields if f.name != "loaded_at"], "loaded_at")
+        for f in MATCHES_SCHEMA.fields if f.name != "loaded_at"], "loaded_at", *more)
 
 
 def typed_deliveries(rows: DataFrame, *more: str) -> DataFrame:
@@ -204,6 +205,15 @@ def typed_deliveries(rows: DataFrame, *more: str) -> DataFrame:
         for f in DELIVERIES_SCHEMA.fields if f.name != "loaded_at"], "loaded_at", *more)
 
 
+def first_copies(delivery_events: DataFrame, files: DataFrame) -> DataFrame:
+    """(path, member) of the archive members whose bytes had not landed before."""
+    members = (delivery_events.where(F.col("kind") == "member").select("path", "member", "digest")
+               .join(files, "path"))
+    return (members.groupBy("digest")
+            .agg(F.min(F.struct("modification_time", "path", "member")).alias("f"))
+            .select(F.col("f.path").alias("path"), F.col("f.member").alias("member")))
+
+
 def refresh_from_landing(lake: Lakehouse, landing: DataFrame) -> DataFrame:
     """The whole refresh from landed files.
 
@@ -219,12 +229,7 @@ def refresh_from_landing(lake: Lakehouse, landing: DataFrame) -> DataFrame:
     d_ev = cut_lineage(ld.parse_landing(landing, ld.DELIVERY_CSV_COLUMNS, archives=True))
     lake.overwrite(ld.quarantine(m_ev).unionByName(ld.quarantine(d_ev)), "landing_quarantine")
 
-    members = (d_ev.where(F.col("kind") == "member").select("path", "member", "digest")
-               .join(files, "path"))
-    first = (members.groupBy("digest")
-             .agg(F.min(F.struct("modification_time", "path", "member")).alias("f"))
-             .select(F.col("f.path").alias("path"), F.col("f.member").alias("member")))
-    d_rows = (d_ev.where(F.col("kind") == "row").join(first, ["path", "member"], "left_semi")
+    d_rows = (d_ev.where(F.col("kind") == "row").join(first_copies(d_ev, files), ["path", "member"], "left_semi")
               .join(files, "path").withColumnRenamed("modification_time", "loaded_at"))
     m_rows = (m_ev.where(F.col("kind") == "row").join(files, "path")
               .withColumnRenamed("modification_time", "loaded_at"))
