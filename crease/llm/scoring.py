@@ -7,21 +7,23 @@ once, so frequent words cost no more than rare ones.
 
 The model is a log-frequency Bloom filter: an item counted c times is added
 once for every level up to log(c), so that repeated probes, one level after
-the other until one fails, give its quantised count back. Every hash range
-has slices of its own, as large as its items need. Chunks send their words
-and pairs to the ranges and get levels back, so no task holds more than a
-slice, and more text makes more ranges. Every token's probability mixes the
-share of its pair with that of its word alone.
+the other until one fails, give its quantised count back. It is stored, with a
+slice for each hash range that is as large as its items need, and scores any
+texts later, without counting again. Texts send their words and pairs to the
+slices and get levels back, so no task holds more than a slice, however much
+the model has learned. Every token's probability mixes the share of its pair
+with that of its word alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from crease.llm import bloom
 from crease.llm.text import grouped, hash_ranges, mix, range_ids
@@ -121,79 +123,65 @@ def _array(value: pa.Scalar, kind: str) -> np.ndarray:
     return np.frombuffer(value.as_buffer(), kind)
 
 
-def _by_range(ids: np.ndarray, ranges: int) -> np.ndarray:
-    """Where each range begins among sorted ``range_ids`` (one more than ranges)."""
-    return np.searchsorted(ids, np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32))
-
-
-def _added_up(asked: pa.Table, items: str, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct items that all chunks ask one range for, their total
-    counts, the place of each asked item among them, and where each chunk's begin."""
-    held = [np.frombuffer(i, kind) for i in asked[items].to_pylist()]
-    known, place = np.unique(np.concatenate(held), return_inverse=True)
-    counts = np.concatenate([np.frombuffer(c, "<u4") for c in asked["counts"].to_pylist()])
-    return known, np.bincount(place, counts, len(known)).astype("<u8"), place, np.cumsum([0] + [len(i) for i in held])
-
-
-def _answers(values: np.ndarray, place: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return pa.array([values[place[a:b]].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
-
-
 def count_words(chunks: DataFrame, ranges: int) -> DataFrame:
-    """How often training texts hold each word of each chunk.
+    """How often training texts hold each word of each chunk, exactly.
 
-    Every row has, for a chunk's words in one range and in order, ``counts``
-    and the ``levels`` that the model gives. ``distinct``, the words of the
-    range that training texts hold, stands in one row of each range.
+    Every row has ``counts`` for a chunk's words in one range, in order.
+    ``distinct``, the words of the range that training texts hold, stands in
+    one row of each range.
     """
-    bits_per_key = BITS_PER_KEY
-
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 words, counts = _array(batch.column(1)[k], "<u8"), _array(batch.column(2)[k], "<u4")
-                cut = np.searchsorted(hash_ranges(words, ranges), np.arange(ranges + 1, dtype=np.uint64))
+                parts, first = np.unique(hash_ranges(words, ranges), return_index=True)
+                cut = [*first, len(words)]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(ranges)), pa.array(np.full(ranges, batch.column(0)[k].as_py())),
+                    pa.array(parts.astype(np.int64)), pa.array(np.full(len(parts), batch.column(0)[k].as_py())),
                     pa.array([words[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary()),
                     pa.array([counts[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary())], ["part", "chunk", "words", "counts"])
 
     def answer(asked: pa.Table) -> pa.Table:
-        known, total, place, ends = _added_up(asked, "words", "<u8")
-        modelled = model_levels(known & np.uint64(0xFFFFFFFF), total, bits_per_key)
+        held = [np.frombuffer(w, "<u8") for w in asked["words"].to_pylist()]
+        total, place = _added_up(np.concatenate(held), np.concatenate([np.frombuffer(c, "<u4") for c in asked["counts"].to_pylist()]))[1:]
+        ends = np.cumsum([0] + [len(w) for w in held])
         return pa.table({
-            "part": asked["part"], "chunk": asked["chunk"], "counts": _answers(total, place, ends), "levels": _answers(modelled, place, ends),
-            "distinct": pa.array([int((total > 0).sum())] + [None] * (len(ends) - 2), pa.int64())})
+            "part": asked["part"], "chunk": asked["chunk"],
+            "counts": pa.array([total[place[a:b]].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
+            "distinct": pa.array([int((total > 0).sum())] + [None] * (len(held) - 1), pa.int64())})
 
     asked = chunks.select("chunk", "words", "counts").mapInArrow(ask, "part long, chunk long, words binary, counts binary")
-    return asked.groupBy("part").applyInArrow(answer, "part long, chunk long, counts binary, levels binary, distinct long")
+    return asked.groupBy("part").applyInArrow(answer, "part long, chunk long, counts binary, distinct long")
 
 
-def count_pairs(chunks: DataFrame, ranges: int) -> DataFrame:
-    """How often training texts hold each word pair of each chunk, by the
-    model: ``levels`` for a chunk's distinct pairs in one range, in order."""
-    bits_per_key = BITS_PER_KEY
+def _added_up(items: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct items, their total counts, and the place of each item among them."""
+    known, place = np.unique(items, return_inverse=True)
+    return known, np.bincount(place, counts, len(known)).astype("<u8"), place
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                held = np.repeat(np.array(batch.column(3)[k].as_py()), batch.column(4)[k].values.to_numpy())
-                tokens = _array(batch.column(2)[k], "<u8")[_unpacked(batch.column(1)[k], len(held))]
-                ids, place = np.unique(range_ids(_pair_hashes(tokens), ranges), return_inverse=True)
-                counts = np.bincount(place[~held], minlength=len(ids)).astype("<u4")
-                cut, ids = _by_range(ids, ranges), ids.astype("<u4")      # the range says the rest
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(ranges)), pa.array(np.full(ranges, batch.column(0)[k].as_py())),
-                    pa.array([ids[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary()),
-                    pa.array([counts[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary())], ["part", "chunk", "ids", "counts"])
 
-    def answer(asked: pa.Table) -> pa.Table:
-        known, total, place, ends = _added_up(asked, "ids", "<u4")
-        modelled = model_levels(known, total, bits_per_key)
-        return pa.table({"part": asked["part"], "chunk": asked["chunk"], "levels": _answers(modelled, place, ends)})
+def _model_items(words: np.ndarray, codes: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words and pairs of a chunk by range, and where each of
+    ``words`` and each token's pair stands among them. Words have odd ids."""
+    ids = range_ids(np.concatenate([words, _pair_hashes(words[codes])]), ranges) & ~np.uint64(1)
+    ids[:len(words)] |= np.uint64(1)
+    ids, place = np.unique(ids, return_inverse=True)
+    return ids, place[:len(words)], place[len(words):]
 
-    return (chunks.select("chunk", "codes", "words", "held_out", "sizes").mapInArrow(ask, "part long, chunk long, ids binary, counts binary")
-            .groupBy("part").applyInArrow(answer, "part long, chunk long, levels binary"))
+
+def _sent(chunk: int, ids: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
+    """A row for each range that sorted ``ids`` fall in; the range says their upper half, steps between them the rest."""
+    parts, first = np.unique(ids >> np.uint64(32), return_index=True)
+    cut, ids = [*first, len(ids)], ids & np.uint64(0xFFFFFFFF)
+    return pa.RecordBatch.from_arrays([
+        pa.array(parts.astype(np.int64)), pa.array(np.full(len(parts), chunk)), pa.array(np.diff(cut).astype(np.int64)),
+        pa.array([_packed(np.diff(ids[a:b], prepend=np.uint64(0))) for a, b in zip(cut, cut[1:])], pa.binary()),
+        *(pa.array([_packed(c[a:b]) for a, b in zip(cut, cut[1:])], pa.binary()) for c in counts)],
+        ["part", "chunk", "n", "ids", "counts"][:4 + len(counts)])
+
+
+def _received(ids: pa.Scalar, n: int) -> np.ndarray:
+    return np.cumsum(_unpacked(ids, n), dtype=np.uint64)
 
 
 class CountFilter:
@@ -225,57 +213,158 @@ class CountFilter:
         return _VALUES[level]
 
 
-def model_levels(ids: np.ndarray, counts: np.ndarray, bits_per_key: int) -> np.ndarray:
-    """The level that a filter slice made of all counted items gives for each item; those with count 0 are only looked up."""
-    ids, level = ids.astype(np.uint64), levels(counts)
-    blocks = max(1, -(-int(level.sum(dtype=np.int64)) * bits_per_key // bloom.BLOCK_BITS))
-    part = CountFilter(1, blocks)
-    part.table |= CountFilter.fill(ids[level > 0], level[level > 0], blocks)
-    return levels(part.counts(ids))
+class Model(NamedTuple):
+    """A stored model: its filter slices by range, and how much it has learned from."""
 
+    slices: DataFrame
+    ranges: int
+    tokens: int
+    words: int
 
-def score(docs: DataFrame, pair_weight: float = PAIR_WEIGHT) -> DataFrame:
-    """Learn from the documents of ``docs`` (doc_id, text, held_out) that
-    aren't held out, and score all of them.
 
-    Columns: doc_id, held_out, n_tokens (words and the end), n_known (tokens
-    that training texts hold), train_tokens (all tokens of those),
-    base_score (log10 probability by add-one word counts) and score (by the
-    model). A null text counts as an empty one: just an end.
-    """
-    spark = docs.sparkSession
-    path = scratch_path(spark, "scoring")
-    chunked(docs).write.parquet(f"{path}/chunks")
-    chunks = spark.read.parquet(f"{path}/chunks")
+def open_model(spark: SparkSession, path: str) -> Model:
+    """The model that ``train`` has stored at ``path``."""
+    slices = spark.read.parquet(path)
+    ranges, tokens, words = slices.agg(F.max("ranges"), F.max("tokens"), F.sum("words")).first()
+    return Model(slices.select("part", "filter"), ranges or RANGES, tokens or 0, words or 0)
+
+
+def _stored_chunks(docs: DataFrame) -> tuple[DataFrame, int, int]:
+    """``docs`` as stored chunks, and how many tokens all and the training texts have."""
+    path = scratch_path(docs.sparkSession, "scoring-chunks")
+    chunked(docs).write.parquet(path)
+    chunks = docs.sparkSession.read.parquet(path)
     sizes = chunks.select(F.explode(F.arrays_zip("held_out", "sizes")).alias("d")).agg(
         F.sum("d.sizes"), F.sum(F.when(~F.col("d.held_out"), F.col("d.sizes")))).first()
-    ranges, trained = max(RANGES, -(-(sizes[0] or 0) // RANGE_ITEMS)), sizes[1] or 0
-    count_words(chunks, ranges).write.parquet(f"{path}/words")
-    count_pairs(chunks, ranges).write.parquet(f"{path}/pairs")
-    words, pairs = spark.read.parquet(f"{path}/words"), spark.read.parquet(f"{path}/pairs")
-    total = trained + (words.agg(F.sum("distinct")).first()[0] or 0) + 1
+    return chunks, sizes[0] or 0, sizes[1] or 0
+
+
+def _ranges(tokens: int) -> int:
+    return max(RANGES, -(-tokens // RANGE_ITEMS))
+
+
+def _learn(chunks: DataFrame, tokens: int, path: str) -> Model:
+    """Count the words and pairs of training texts, and store the filter that holds the counts."""
+    ranges, bits_per_key = _ranges(tokens), BITS_PER_KEY
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                out = np.repeat(np.array(batch.column(3)[k].as_py()), batch.column(4)[k].values.to_numpy())
+                words, codes = _array(batch.column(2)[k], "<u8"), _unpacked(batch.column(1)[k], len(out))
+                ids, word, pair = _model_items(words, codes, ranges)
+                counts = np.bincount(np.concatenate([word[codes[~out]], pair[~out]]), minlength=len(ids))
+                if counts.any():
+                    yield _sent(batch.column(0)[k].as_py(), ids[counts > 0], counts[counts > 0])
+
+    def fill(sent: pa.Table) -> pa.Table:
+        sizes = sent["n"].to_pylist()
+        ids, counts, _ = _added_up(np.concatenate([_received(i, n) for i, n in zip(sent["ids"], sizes)]),
+                                   np.concatenate([_unpacked(c, n) for c, n in zip(sent["counts"], sizes)]))
+        level = levels(counts)
+        blocks = max(1, -(-int(level.sum(dtype=np.int64)) * bits_per_key // bloom.BLOCK_BITS))
+        return pa.table({"part": sent["part"][:1], "filter": pa.array([CountFilter.fill(ids, level, blocks).tobytes()], pa.binary()),
+                         "words": pa.array([int((ids & np.uint64(1)).sum())], pa.int64())})
+
+    sent = chunks.select("chunk", "codes", "words", "held_out", "sizes").mapInArrow(send, "part long, chunk long, n long, ids binary, counts binary")
+    (sent.groupBy("part").applyInArrow(fill, "part long, filter binary, words long")
+         .withColumns({"ranges": F.lit(ranges), "tokens": F.lit(tokens).cast("long")}).write.parquet(path))
+    return open_model(chunks.sparkSession, path)
+
+
+def _probe(chunks: DataFrame, tokens: int, model: Model) -> DataFrame:
+    """The levels that the model gives for each chunk's words and pairs in one range, in order.
+
+    Where the texts are many times those that the model has learned from, each
+    slice is copied, so that no copy answers for more than RANGE_ITEMS.
+    """
+    ranges, copies = model.ranges, -(-max(tokens, 1) // (model.ranges * RANGE_ITEMS))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                words, codes = _array(batch.column(2)[k], "<u8"), _unpacked(batch.column(1)[k], sum(batch.column(3)[k].as_py()))
+                yield _sent(batch.column(0)[k].as_py(), _model_items(words, codes, ranges)[0])
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        part = CountFilter(1, 1)
+        if held.num_rows:
+            part.table = np.frombuffer(held["filter"][0].as_buffer(), np.uint64).reshape(-1, bloom.WORDS)
+            part.blocks = len(part.table)
+        found = [levels(part.counts(_received(i, n))).tobytes() for i, n in zip(asked["ids"], asked["n"].to_pylist())]
+        return pa.table({"part": asked["part"], "chunk": asked["chunk"], "levels": pa.array(found, pa.binary())})
+
+    asked = chunks.select("chunk", "codes", "words", "sizes").mapInArrow(ask, "part long, chunk long, n long, ids binary")
+    asked = asked.withColumn("copy", F.pmod(F.xxhash64("chunk"), F.lit(copies)))
+    slices = model.slices.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
+    return asked.groupBy("part", "copy").cogroup(slices.groupBy("part", "copy")).applyInArrow(answer, "part long, chunk long, levels binary")
+
+
+def _in_order(answers: DataFrame, column: str) -> DataFrame:
+    """A chunk's answers from all ranges, in order of the ranges."""
+    return answers.groupBy("chunk").agg(F.transform(F.sort_array(F.collect_list(F.struct("part", column))), lambda a: a[column]).alias(column))
+
+
+def _score_chunks(chunks: DataFrame, tokens: int, model: Model, pair_weight: float) -> DataFrame:
+    """doc_id, held_out, n_tokens and score of all texts; n_known and
+    base_score too if chunks have ``counts`` and ``total``."""
+    ranges, model_total = model.ranges, model.tokens + model.words + 1
+    path = scratch_path(chunks.sparkSession, "scoring-levels")
+    _probe(chunks, tokens, model).write.parquet(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                doc_ids, held, sizes, codes, hashes, answers = (batch.column(c)[k] for c in range(6))
-                sizes, hashes, answers = sizes.values.to_numpy(), _array(hashes, "<u8"), answers.as_py()
-                codes = _unpacked(codes, sizes.sum())
-                known = np.frombuffer(b"".join(a["counts"] for a in answers if not a["pairs"]), "<u8")
-                guessed, pairs = (_VALUES[np.frombuffer(b"".join(a["levels"] for a in answers if a["pairs"] == p), "u1")] for p in (False, True))
-                pairs = pairs[np.unique(range_ids(_pair_hashes(hashes[codes]), ranges), return_inverse=True)[1]]
-                before = np.concatenate([guessed[np.searchsorted(hashes, _END)][None], guessed[codes[:-1]]])
+                doc_ids, held, sizes, codes, words, found, counts, total = (batch.column(c)[k] for c in range(8))
+                sizes, words = sizes.values.to_numpy(), _array(words, "<u8")
+                codes, first = _unpacked(codes, sizes.sum()), np.cumsum(sizes) - sizes
+                _, word, pair = _model_items(words, codes, ranges)
+                guessed = _VALUES[np.frombuffer(b"".join(found.as_py()), "u1")]
+                alone, pairs = guessed[word], guessed[pair]
+                before = np.concatenate([alone[np.searchsorted(words, _END)][None], alone[codes[:-1]]])
                 weight = np.where(before > 0, pair_weight, 0.0)
-                chance = weight * np.minimum(1.0, pairs / np.maximum(before, 1)) + (1 - weight) * (guessed[codes] + 1) / total
-                first = np.cumsum(sizes) - sizes
+                chance = weight * np.minimum(1.0, pairs / np.maximum(before, 1)) + (1 - weight) * (alone[codes] + 1) / model_total
+                known = np.frombuffer(b"".join(counts.as_py() or [bytes(8 * len(words))]), "<u8")
                 yield pa.RecordBatch.from_arrays([
                     doc_ids.values, held.values, pa.array(sizes), pa.array(np.add.reduceat((known > 0)[codes].astype(np.int64), first)),
-                    pa.array(np.full(len(sizes), trained)), pa.array(np.add.reduceat(np.log10((known + 1.0) / total)[codes], first)),
-                    pa.array(np.add.reduceat(np.log10(chance), first))],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    answers = (words.select("chunk", F.lit(False).alias("pairs"), "part", "counts", "levels")
-               .unionByName(pairs.select("chunk", F.lit(True).alias("pairs"), "part", F.lit(None).cast("binary").alias("counts"), "levels"))
-               .groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("pairs", "part", "counts", "levels"))).alias("answers")))
-    return (chunks.join(answers, "chunk").select("doc_ids", "held_out", "sizes", "codes", "words", "answers")
-            .mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
+                    pa.array(np.add.reduceat(np.log10((known + 1.0) / total.as_py())[codes], first)),
+                    pa.array(np.add.reduceat(np.log10(chance), first))], ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    return (chunks.join(_in_order(chunks.sparkSession.read.parquet(path), "levels"), "chunk")
+            .select("doc_ids", "held_out", "sizes", "codes", "words", "levels", "counts", "total")
+            .mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
+
+
+def train(docs: DataFrame, path: str) -> Model:
+    """Learn from the texts of ``docs`` (doc_id, text) and store the model at ``path``, a new folder."""
+    chunks, tokens, _ = _stored_chunks(docs.withColumn("held_out", F.lit(False)))
+    return _learn(chunks, tokens, path)
+
+
+def score_texts(docs: DataFrame, model: Model, pair_weight: float = PAIR_WEIGHT) -> DataFrame:
+    """doc_id, n_tokens (words and the end) and score (log10 probability by a
+    stored model) of ``docs`` (doc_id, text), which it need not have seen. A
+    null text counts as an empty one: just an end."""
+    chunks, tokens, _ = _stored_chunks(docs.withColumn("held_out", F.lit(True)))
+    chunks = chunks.drop("counts").withColumns({"counts": F.lit(None).cast("array<binary>"), "total": F.lit(1).cast("long")})
+    return _score_chunks(chunks, tokens, model, pair_weight).select("doc_id", "n_tokens", "score")
+
+
+def score(docs: DataFrame, pair_weight: float = PAIR_WEIGHT) -> DataFrame:
+    """Learn from the documents of ``docs`` (doc_id, text, held_out) that
+    aren't held out, and score all of them.
+
+    Columns: doc_id, held_out, n_tokens (words and the end), n_known (tokens
+    that training texts hold), train_tokens (all tokens of those),
+    base_score (log10 probability by add-one word counts) and score (by the
+    model). A null text counts as an empty one: just an end.
+    """
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "scoring")
+    chunks, tokens, trained = _stored_chunks(docs)
+    count_words(chunks, _ranges(tokens)).write.parquet(f"{path}/words")
+    words = spark.read.parquet(f"{path}/words")
+    total = trained + (words.agg(F.sum("distinct")).first()[0] or 0) + 1
+    model = _learn(chunks, trained, f"{path}/model")
+    counted = chunks.drop("counts").join(_in_order(words, "counts"), "chunk").withColumn("total", F.lit(total).cast("long"))
+    return _score_chunks(counted, tokens, model, pair_weight).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"), "base_score", "score")

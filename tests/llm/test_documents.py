@@ -157,6 +157,21 @@ def test_every_counted_item_is_in_the_model(spark, monkeypatch):
     assert Counter((r.doc_id, round(r.score, 6)) for r in scoring.score(docs).collect()) == want
 
 
+def test_a_stored_model_scores_texts_it_has_not_seen(spark, tmp_path, monkeypatch):
+    rows = [(i, prose(i % 20, 60)) for i in range(60)] + ODD
+    docs = table(spark, rows).withColumn("held_out", F.coalesce(F.col("doc_id") % 5 == 0, F.lit(False)))
+    together = Counter((r.doc_id, r.n_tokens, round(r.score, 6)) for r in scoring.score(docs).collect() if r.held_out)
+    scoring.train(docs.where("not held_out"), str(tmp_path / "model"))
+    model = scoring.open_model(spark, str(tmp_path / "model"))
+    unseen = docs.where("held_out").select("doc_id", "text")
+    assert Counter((r.doc_id, r.n_tokens, round(r.score, 6)) for r in scoring.score_texts(unseen, model).collect()) == together
+    monkeypatch.setattr(scoring, "RANGE_ITEMS", 3)           # several copies of each slice answer
+    assert Counter((r.doc_id, r.n_tokens, round(r.score, 6)) for r in scoring.score_texts(unseen, model).collect()) == together
+    nothing = scoring.train(docs.limit(0), str(tmp_path / "nothing"))
+    assert {round(r.score, 6) for r in scoring.score_texts(unseen, nothing).collect()} == {0.0}
+    assert scoring.score_texts(unseen.limit(0), model).isEmpty()
+
+
 def test_the_filter_gives_counts_back():
     ids = np.arange(1, 5001, dtype=np.uint64) * np.uint64(77777) % np.uint64(1 << 32)
     counts = np.arange(1, 5001)
