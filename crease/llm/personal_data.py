@@ -35,6 +35,8 @@ NEEDS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){
 LEAST_DOCUMENTS = 2
 # Bits of doubt up to which a word is generalised.
 MOST_DOUBT = 1.0
+# Words that make up more than this part of all words of texts are few enough to be sent to every task, if they are short.
+COMMON_PART, COMMON_LENGTH = 1 / 100_000, 40
 
 SPACE = r"[\x20\x09-\x0D]+"
 _SPANS = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
@@ -101,6 +103,8 @@ def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
 
     What texts are joined with is stored first: Spark then knows its size and
     moves the texts only where the other side is too large to be sent to them.
+    Common words that reveal nothing, most of any text, are left out before
+    texts look for theirs.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "terms")
 
@@ -123,10 +127,12 @@ def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
 
     copies = stored(found.groupBy("text_id").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
     weighed = docs.join(copies, "text_id", "left").withColumn("share", 1 / F.coalesce("copies", F.lit(1)))
-    texts = terms(weighed, "share").groupBy("term").agg(F.round(F.sum("share")).alias("texts"))
+    texts = stored(terms(weighed, "share").groupBy("term").agg(F.round(F.sum("share")).alias("texts")), "texts")
     doubt = F.greatest(F.lit(0.0), F.log2(F.col("texts") / F.col("with_entity")))
     revealing = stored(texts.join(candidates, "term").select("term", doubt.alias("doubt")).where(F.col("doubt") <= MOST_DOUBT), "revealing")
-    return stored(terms(docs, "text_id").join(revealing, "term").groupBy("text_id")
+    least = (texts.agg(F.sum("texts")).first()[0] or 0) * COMMON_PART
+    common = texts.where((F.col("texts") > least) & (F.length("term") <= COMMON_LENGTH)).join(revealing, "term", "left_anti").select("term")
+    return stored(terms(docs, "text_id").join(F.broadcast(common), "term", "left_anti").join(revealing, "term").groupBy("text_id")
                   .agg(F.map_from_entries(F.collect_set(F.struct("term", "doubt"))).alias("terms")), "held")
 
 
