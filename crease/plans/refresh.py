@@ -113,19 +113,35 @@ def table_buckets(lake: Lakehouse, table: str) -> int:
     return int(lake.get_property(table, BUCKETS_PROPERTY) or MERGE_BUCKETS)
 
 
+def _latest_by_bucket(rows: DataFrame, key: list[str], id_col: str, buckets: int) -> DataFrame:
+    """One row per ``key``, the latest load first, dealt out by bucket.
+
+    One shuffle serves both the choice and the write: each task gets one bucket,
+    or a part of one where the session asks for more shuffle partitions.
+    """
+    parts = -(-int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // buckets)
+    dealt = (rows.withColumn("bucket", bucket_of(id_col, buckets)).withColumn("part", bucket_of(id_col, buckets * parts))
+             .repartitionById(buckets * parts, "part"))
+    return keep_latest(dealt, ["bucket", "part", *key], "loaded_at").drop("part")
+
+
 def create_bucketed(lake: Lakehouse, df: DataFrame, table: str, id_col: str,
-                    buckets: int = MERGE_BUCKETS) -> DataFrame:
+                    buckets: int = MERGE_BUCKETS, key: list[str] | None = None) -> DataFrame:
     """Create or replace ``table`` with the rows of ``df``, partitioned by
     the hash bucket of ``id_col`` into ``buckets`` buckets (recorded with
-    the table); returns the table without the bucket column."""
-    rows = df.withColumn("bucket", bucket_of(id_col, buckets)).hint("rebalance", "bucket")
+    the table); returns the table without the bucket column. Given a ``key``,
+    which must include ``id_col``, only its latest record is kept."""
+    if key:
+        rows = _latest_by_bucket(df, key, id_col, buckets)
+    else:
+        rows = df.withColumn("bucket", bucket_of(id_col, buckets)).hint("rebalance", "bucket")
     lake.create_partitioned(rows, table, ["bucket"], {BUCKETS_PROPERTY: str(buckets)})
     return lake.table(table).drop("bucket")
 
 
-def _merge(lake: Lakehouse, cleaned: DataFrame, table: str, key: list[str],
+def _merge(lake: Lakehouse, records: DataFrame, table: str, key: list[str],
            id_col: str) -> DataFrame:
-    """Upsert cleaned records into ``table`` by ``key``, latest load first.
+    """Upsert records into ``table`` by ``key``, latest load first.
 
     A bucketed table has only the buckets the records fall in read,
     merged and replaced; any other table is rewritten whole. New files never
@@ -133,15 +149,14 @@ def _merge(lake: Lakehouse, cleaned: DataFrame, table: str, key: list[str],
     """
     current = lake.table(table)
     if "bucket" not in current.columns:
-        merged = keep_latest(current.unionByName(cleaned), key, "loaded_at")
+        merged = keep_latest(current.unionByName(records).repartition(id_col), key, "loaded_at")
         return lake.overwrite(merged, table)
-    batch = cut_lineage(cleaned.withColumn("bucket", bucket_of(id_col, table_buckets(lake, table))))
-    touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+    buckets = table_buckets(lake, table)
+    touched = [r["bucket"] for r in records.select(bucket_of(id_col, buckets).alias("bucket")).distinct().collect()]
     if not touched:
         return current.drop("bucket")
-    old = current.where(F.col("bucket").isin(touched))
-    merged = keep_latest(old.unionByName(batch), key, "loaded_at")
-    lake.replace_partitions(merged.hint("rebalance", "bucket"), table)
+    old = current.where(F.col("bucket").isin(touched)).drop("bucket")
+    lake.replace_partitions(_latest_by_bucket(old.unionByName(records), key, id_col, buckets), table)
     return lake.table(table).drop("bucket")
 
 
@@ -158,7 +173,7 @@ def merge_matches(lake: Lakehouse, batch: DataFrame, table: str = "matches_silve
 def merge_deliveries(lake: Lakehouse, batch: DataFrame, table: str = "deliveries_silver") -> DataFrame:
     """Upsert a load of raw delivery records into ``deliveries_silver`` by
     ball key (null equal to null), with the same preference as cleaning."""
-    return _merge(lake, silver.clean_deliveries(batch), table, DELIVERY_KEY, "match_id")
+    return _merge(lake, silver.with_both_teams(batch), table, DELIVERY_KEY, "match_id")
 
 
 def utc_instant(text: str):
@@ -173,13 +188,30 @@ def split_at(df: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     return df.where(F.col("loaded_at") < c), df.where(F.col("loaded_at") >= c)
 
 
+def _some_distinct(rows: DataFrame, n: int) -> DataFrame:
+    """Up to ``n`` distinct rows. Each task reads on only until it has found
+    that many, and passes no more of them on."""
+    def first_distinct(batches):
+        found = set()
+        for batch in batches:
+            for k, row in enumerate(batch.to_pylist()):
+                values = tuple(row.values())
+                if values not in found:
+                    found.add(values)
+                    yield batch.slice(k, 1)
+                if len(found) == n:
+                    return
+
+    return rows.mapInArrow(first_distinct, rows.schema).distinct().limit(n)
+
+
 def preview(lake: Lakehouse, names: list[str], n: int = 5) -> DataFrame:
     """Up to ``n`` distinct rows of each table as JSON records."""
     out = None
     for name in names:
         df = lake.table(name)
         record = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
-        part = df.select(F.lit(name).alias("table_name"), record.alias("record")).distinct().limit(n)
+        part = _some_distinct(df.select(F.lit(name).alias("table_name"), record.alias("record")), n)
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -105,9 +105,9 @@ def start_live_innings_scores(lake: Lakehouse, deliveries: DataFrame, checkpoint
             buckets = [r[0] for r in
                        touched.select(refresh.bucket_of("match_id", n)).distinct().collect()]
             merged = stored.where(F.col("bucket").isin(buckets)).drop("bucket")
-        fresh = innings_scores(merged.join(touched, INNINGS, "left_semi"))
+        fresh = innings_scores(merged).join(touched, INNINGS, "left_semi")
         kept = lake.table(scores).join(touched, INNINGS, "left_anti")
-        lake.overwrite(cut_lineage(kept.unionByName(fresh)), scores)
+        lake.overwrite(kept.unionByName(fresh), scores)
 
     return run(deliveries, step, checkpoint, **kw)
 

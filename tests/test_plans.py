@@ -1,5 +1,5 @@
-"""Physical plans keep hot keys cheap: repeated rows and prolific players
-are reduced on the map side, before any shuffle."""
+"""Physical plans stay cheap as tables grow: no task sorts all records that it
+reads, and prolific players are reduced on the map side, before any shuffle."""
 
 from __future__ import annotations
 
@@ -32,9 +32,18 @@ def _deliveries(spark):
 
 
 def test_dedup_limits_each_key_before_the_shuffle(spark):
+    # Sorting whole records to limit keys before the shuffle takes memory for all
+    # that a task reads, so they are dealt out by match first, and only once.
     plan = _plan(silver.clean_deliveries(_deliveries(spark)))
-    assert "WindowGroupLimit" in _first_exchange_input(plan)
-    assert "Partial" in _first_exchange_input(plan)
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(match_id" in plan
+    assert "Sort" not in _first_exchange_input(plan)
+    assert "WindowGroupLimit" in plan.split("Exchange")[0]
+
+
+def test_innings_and_quarantine_shuffle_records_once(spark):
+    d = _deliveries(spark)
+    for df in (analytics.innings_totals(silver.clean_deliveries(d)), silver.quarantine_deliveries(d)):
+        assert _plan(df).count("Exchange") == 1
 
 
 def test_player_aggregates_combine_before_the_shuffle(spark):
