@@ -3,7 +3,8 @@ reads, and prolific players are reduced on the map side, before any shuffle."""
 
 from __future__ import annotations
 
-from crease.plans import analytics, gold, silver
+from crease.plans import analytics, gold, players, refresh, silver
+from crease.sources.tables import Lakehouse
 
 
 def _plan(df) -> str:
@@ -53,3 +54,14 @@ def test_player_aggregates_combine_before_the_shuffle(spark):
         assert "partial_sum" in below[1].split("Exchange", 1)[0]
     got = {r.batter: (r.total_runs, r.balls_faced) for r in gold.batting_stats(d).collect()}
     assert got == {"Asha": (120, 120), "Cy": (4, 1)}
+
+
+def test_preview_shuffles_few_rows_and_shows_different_ones(spark, tmp_path):
+    lake = Lakehouse(spark, namespace="previews", root=str(tmp_path / "wh"))
+    lake.overwrite(spark.range(3000).selectExpr("id % 3 AS v"), "few")
+    lake.overwrite(spark.range(3000).selectExpr("id AS v"), "many")
+    shown = refresh.preview(lake, ["few", "many"])
+    assert all("MapInArrow" in part for part in _plan(shown).split("FileScan")[:-1])
+    rows = [tuple(r) for r in shown.collect()]
+    assert len(set(rows)) == len(rows) == 8
+    assert {r for t, r in rows if t == "few"} == {'{"v":0}', '{"v":1}', '{"v":2}'}
