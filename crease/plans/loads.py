@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from crease.plans import refresh, silver
 from crease.schemas import DELIVERY_KEY, MATCH_KEY
-from crease.session import cut_lineage
+from crease.session import cut_lineage, store
 from crease.sources import landing as ld
 from crease.sources.tables import Lakehouse
 
@@ -75,7 +75,10 @@ def withdraw_load(lake: Lakehouse, since: str, until: str) -> DataFrame:
         found = found or not bronze.where(withdrawn).isEmpty()
         gone = current.where(withdrawn).select(*(F.col(c).alias(f"gone_{c}") for c in key))
         same = [F.col(c).eqNullSafe(F.col(f"gone_{c}")) for c in key]
-        restored = cut_lineage(clean(bronze.where(~withdrawn).join(gone, same, "left_semi")))
+        # First by match alone: few ids to look up, so that Spark need not shuffle all of bronze for them.
+        affected = store(gone.select(f"gone_{key[0]}").distinct(), "affected-matches")
+        others = bronze.where(~withdrawn).join(affected, same[0], "left_semi")
+        restored = store(clean(others.join(gone, same, "left_semi")), "restored")
         match = F.col(key[0]).alias("match_id")
         changed = (gone.select(F.col(f"gone_{key[0]}").alias("match_id"), F.lit(1).alias("removed"), F.lit(0).alias("restored"))
                    .unionByName(restored.select(match, F.lit(-1).alias("removed"), F.lit(1).alias("restored"))))
