@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from crease.functions.cricket import canonical_dismissal, credited_wicket, legal_ball, per_ball_rate, per_over_rate
 from crease.plans.gold import CREDITED_SQL, duck_round2
 from crease.plans.silver import CLEAN_DELIVERIES_SQL, CLEAN_MATCHES_SQL
-from crease.session import cut_lineage
+from crease.session import store
 
 _COUNTS = ["runs", "faced", "conceded", "bowled", "wickets", "catches", "stumpings", "run_outs", "awards"]
 
@@ -35,10 +35,10 @@ def player_profiles(deliveries_silver: DataFrame, matches_silver: DataFrame) ->
         _part("fielder", catches=out & (kind == "caught"), stumpings=out & (kind == "stumped"), run_outs=out & (kind == "run out")))
     played = deliveries_silver.select("match_id", F.inline(roles))
     awarded = matches_silver.select(F.lit(None).cast("long").alias("match_id"), F.inline(F.array(_part("player_of_match", awards=F.lit(1)))))
-    # Summed per match first: that leaves one row to count for each match.
-    per_match = (played.unionByName(awarded).where("player is not null and player != 'NA'")
-                 .groupBy("player", "match_id").agg(*(F.sum(c).alias(c) for c in _COUNTS)))
-    return per_match.groupBy("player").agg(F.count("match_id").alias("matches"), *(F.sum(c).alias(c) for c in _COUNTS)).select(
+    # Summed per match first: that leaves one row to count for each match. Silver
+    # is dealt out by match already, and awards would undo that if added earlier.
+    per_match = played.groupBy("player", "match_id").agg(*(F.sum(c).alias(c) for c in _COUNTS))
+    return per_match.unionByName(awarded).where("player is not null and player != 'NA'").groupBy("player").agg(F.count("match_id").alias("matches"), *(F.sum(c).alias(c) for c in _COUNTS)).select(
         "player", "matches", F.col("runs").alias("total_runs"), per_ball_rate("runs", "faced", 100.0).alias("strike_rate"),
         "wickets", per_over_rate("conceded", "bowled").alias("economy"), "catches", "stumpings", "run_outs", "awards")
 
@@ -59,13 +59,13 @@ def run_value_ratings(deliveries_silver: DataFrame) -> DataFrame:
     here = Window.partitionBy("match_id", "inning", "over", "ball")
     runs, place = F.coalesce("total_runs", F.lit(0)).cast("long"), F.struct("over", "ball")
     legal, wicket = legal_ball().cast("long"), F.coalesce((F.col("is_wicket") == 1).cast("long"), F.lit(0))
-    balls = cut_lineage(
+    balls = store(
         deliveries_silver.where(F.col("ball").isNotNull()).select(
             "inning", "batter", "bowler", runs.alias("runs"),
             (F.sum(legal).over(so_far) - F.sum(legal).over(here)).alias("balls_before"), F.sum(legal).over(so_far).alias("balls_after"),
             (F.sum(wicket).over(so_far) - F.sum(wicket).over(here)).alias("wickets_before"), F.sum(wicket).over(so_far).alias("wickets_after"),
             (F.sum(runs).over(innings) - F.sum(runs).over(so_far) + F.sum(runs).over(here)).alias("to_come"),
-            (F.max(place).over(innings) == place).alias("last")))
+            (F.max(place).over(innings) == place).alias("last")), "valued-balls")
     situation = ["inning", "balls", "wickets"]
     worth = (balls.groupBy("inning", F.col("balls_before").alias("balls"), F.col("wickets_before").alias("wickets"))
              .agg(F.avg("to_come").alias("worth")))

@@ -65,3 +65,13 @@ def test_preview_shuffles_few_rows_and_shows_different_ones(spark, tmp_path):
     rows = [tuple(r) for r in shown.collect()]
     assert len(set(rows)) == len(rows) == 8
     assert {r for t, r in rows if t == "few"} == {'{"v":0}', '{"v":1}', '{"v":2}'}
+
+
+def test_player_profiles_sum_each_match_where_its_balls_are(spark):
+    d = silver.clean_deliveries(_deliveries(spark))
+    awards = spark.createDataFrame([("Asha",)], "player_of_match string")
+    profiles = players.player_profiles(d, awards)
+    assert "hashpartitioning(player#" in _plan(profiles)
+    assert _plan(profiles).count("Exchange") == 2
+    got = {r.player: (r.matches, r.total_runs, r.awards) for r in profiles.collect()}
+    assert got["Asha"] == (1, 120, 1) and got["Cy"] == (1, 4, 0)
