@@ -99,8 +99,10 @@ def snapshot_tables(spark: SparkSession, matches: DataFrame, deliveries: DataFra
 # matches fall in, not the whole table. The count is chosen when the table
 # is created (aim for buckets of about a gigabyte: at 100 TB of deliveries
 # that is tens of thousands) and recorded with the table, so every later
-# merge hashes the same way.
-MERGE_BUCKETS = 256
+# merge hashes the same way. Up to 200 shuffle partitions, Spark writes rows
+# straight to their files; for more, a task first holds all that it reads in
+# memory, and spills what doesn't fit.
+MERGE_BUCKETS = 200
 BUCKETS_PROPERTY = "crease.merge_buckets"
 
 

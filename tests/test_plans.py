@@ -4,6 +4,7 @@ reads, and prolific players are reduced on the map side, before any shuffle."""
 from __future__ import annotations
 
 from crease.plans import analytics, gold, players, refresh, silver
+from crease.schemas import DELIVERY_KEY
 from crease.sources.tables import Lakehouse
 
 
@@ -75,3 +76,11 @@ def test_player_profiles_sum_each_match_where_its_balls_are(spark):
     assert _plan(profiles).count("Exchange") == 2
     got = {r.player: (r.matches, r.total_runs, r.awards) for r in profiles.collect()}
     assert got["Asha"] == (1, 120, 1) and got["Cy"] == (1, 4, 0)
+
+
+def test_merges_deal_records_out_without_holding_them(spark):
+    # Spark writes shuffled rows straight to their files up to this many partitions.
+    straight = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    dealt = refresh._latest_by_bucket(_deliveries(spark), DELIVERY_KEY, "match_id", refresh.MERGE_BUCKETS)
+    assert dealt.rdd.getNumPartitions() <= straight
+    assert dealt.count() == 121
