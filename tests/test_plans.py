@@ -3,7 +3,7 @@ reads, and prolific players are reduced on the map side, before any shuffle."""
 
 from __future__ import annotations
 
-from crease.plans import analytics, gold, players, refresh, silver
+from crease.plans import analytics, column_profiles, gold, players, refresh, silver
 from crease.schemas import DELIVERY_KEY
 from crease.sources.tables import Lakehouse
 
@@ -84,3 +84,12 @@ def test_merges_deal_records_out_without_holding_them(spark):
     dealt = refresh._latest_by_bucket(_deliveries(spark), DELIVERY_KEY, "match_id", refresh.MERGE_BUCKETS)
     assert dealt.rdd.getNumPartitions() <= straight
     assert dealt.count() == 121
+
+
+def test_column_profiles_read_rows_without_multiplying_them(spark):
+    d = _deliveries(spark)
+    profile = column_profiles.profile_columns({"balls": d})
+    assert "Expand" not in _plan(profile) and "Expand" not in _plan(column_profiles._value_counts(d))
+    got = {r.column_name: (r.row_count, r.nulls, r.distinct_values, r.top_values) for r in profile.collect()}
+    assert len(got) == len(d.columns)
+    assert got["batter"] == (361, 0, 2, ["Asha", "Cy"]) and got["over"] == (361, 0, 20, None) and got["fielder"] == (361, 361, 0, [])
