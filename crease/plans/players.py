@@ -66,26 +66,26 @@ def run_value_ratings(deliveries_silver: DataFrame) -> DataFrame:
             (F.sum(wicket).over(so_far) - F.sum(wicket).over(here)).alias("wickets_before"), F.sum(wicket).over(so_far).alias("wickets_after"),
             (F.sum(runs).over(innings) - F.sum(runs).over(so_far) + F.sum(runs).over(here)).alias("to_come"),
             (F.max(place).over(innings) == place).alias("last")), "valued-balls")
-    situation = ["inning", "balls", "wickets"]
-    worth = (balls.groupBy("inning", F.col("balls_before").alias("balls"), F.col("wickets_before").alias("wickets"))
-             .agg(F.avg("to_come").alias("worth")))
-
-    def visit(role: str, when: str, before: bool) -> Column:
-        return F.struct(F.lit(role).alias("role"), F.col(role).alias("player"), F.col(f"balls_{when}").alias("balls"),
-                        F.col(f"wickets_{when}").alias("wickets"), F.lit(int(before)).alias("entered"),
-                        (F.lit(0) if before else (~F.col("last")).cast("int")).alias("left"),
-                        (F.col("runs") if before else F.lit(0).cast("long")).alias("runs"))
-
-    # How often each player was in each situation: far fewer rows to join than balls.
-    visits = (balls.select("inning", F.inline(F.array(*(visit(r, w, w == "before") for r in ("batter", "bowler") for w in ("before", "after")))))
-              .where("role = 'batter' or player is not null")
-              .groupBy("role", "player", *situation).agg(*(F.sum(c).alias(c) for c in ("entered", "left", "runs"))))
-    known = F.coalesce("worth", F.lit(0.0))                       # nobody enters what only follows a last ball
-    return (visits.join(worth.withColumnRenamed("inning", "i").withColumnRenamed("balls", "b").withColumnRenamed("wickets", "w"),
-                        F.col("inning").eqNullSafe(F.col("i")) & (F.col("balls") == F.col("b")) & (F.col("wickets") == F.col("w")), "left")
+    # One row per situation, of which an innings has few: stored, so that Spark sees
+    # how small it is, and joined to the balls where they are.
+    worth = store(balls.groupBy("inning", F.col("balls_before").alias("balls"), F.col("wickets_before").alias("wickets"))
+                  .agg(F.avg("to_come").alias("worth")), "situations")
+
+    def with_worth(rows: DataFrame, when: str) -> DataFrame:
+        """Rows with the worth of the situation before or after the ball; it is
+        0 where nobody enters what only follows a last ball."""
+        w = worth.select(*(F.col(c).alias(f"_{c}") for c in worth.columns))
+        same = F.col("inning").eqNullSafe(F.col("_inning")) & (F.col(f"balls_{when}") == F.col("_balls")) & (F.col(f"wickets_{when}") == F.col("_wickets"))
+        return (rows.join(w, same, "left").withColumn(f"worth_{when}", F.coalesce("_worth", F.lit(0.0)))
+                .drop("_inning", "_balls", "_wickets", "_worth"))
+
+    rated = with_worth(with_worth(balls, "before"), "after").withColumn("next_worth", F.when(F.col("last"), 0.0).otherwise(F.col("worth_after")))
+    roles = F.array(*(F.struct(F.lit(r).alias("role"), F.col(r).alias("player")) for r in ("batter", "bowler")))
+    return (rated.select("runs", "worth_before", "next_worth", F.inline(roles))
+            .where("role = 'batter' or player is not null")
             .groupBy("role", "player").agg(
-                F.sum("entered").alias("balls"), F.sum(F.col("entered") * known).alias("runs_expected"),
-                (F.sum("runs") + F.sum(F.col("left") * known)).alias("runs_achieved")))
+                F.count(F.lit(1)).alias("balls"), F.sum("worth_before").alias("runs_expected"),
+                (F.sum("runs") + F.sum("next_worth")).alias("runs_achieved")))
 
 
 # Both statements read the tables as loaded.

@@ -93,3 +93,14 @@ def test_column_profiles_read_rows_without_multiplying_them(spark):
     got = {r.column_name: (r.row_count, r.nulls, r.distinct_values, r.top_values) for r in profile.collect()}
     assert len(got) == len(d.columns)
     assert got["batter"] == (361, 0, 2, ["Asha", "Cy"]) and got["over"] == (361, 0, 20, None) and got["fielder"] == (361, 361, 0, [])
+
+
+def test_run_values_shuffle_sums_per_player_only(spark):
+    d = silver.clean_deliveries(_deliveries(spark))
+    ratings = players.run_value_ratings(d)
+    plan = _plan(ratings)
+    assert plan.count("Exchange hashpartitioning(") == 1 and "Exchange hashpartitioning(role#" in plan
+    got = {(r.role, r.player): (r.balls, r.runs_expected, r.runs_achieved) for r in ratings.collect()}
+    # The two innings' first balls are worth (120 + 4) / 2 runs, all others what is left of 120.
+    assert got["batter", "Asha"] == (120, 62 + sum(range(1, 120)), 120 + sum(range(1, 120)))
+    assert got["bowler", "Yul"] == (1, 62, 4)
