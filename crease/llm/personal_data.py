@@ -152,7 +152,11 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
     # One pattern finds all revealing words of a text. They are in lower case, so none ends its quotation.
     any_term = F.concat(F.lit(r"(?<![^\x20\x09-\x0D])(?:\Q"), F.array_join(F.map_keys("terms"), r"\E|\Q"), F.lit(r"\E)(?![^\x20\x09-\x0D])"))
-    placed = (docs.select("text_id", "text").join(revealing_terms(found, docs.select("text_id", "text")), "text_id").dropDuplicates(["text_id"])
+    held = revealing_terms(found, docs.select("text_id", "text"))
+    # Texts without such words are left out by id first. Ids take little room, so that Spark need not move all texts for that.
+    held.select("text_id").write.parquet(f"{path}/holding")
+    holding = docs.select("text_id", "text").join(spark.read.parquet(f"{path}/holding"), "text_id", "left_semi")
+    placed = (holding.join(held, "text_id").dropDuplicates(["text_id"])
               .select("text_id", F.transform(locate(F.translate("text", _UPPER, _LOWER), any_term), lambda s: F.struct(
                   s["start"].alias("start"), s["end"].alias("end"), F.element_at("terms", s["value"]).alias("doubt"))).alias("terms")))
     short = [F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(kind) for kind in PATTERNS]

@@ -287,6 +287,24 @@ def test_words_far_from_an_entity_reveal_it_and_copies_are_no_evidence(spark):
     assert personal_data.find_personal_data(table(spark, rows)).count() == len(rows)
 
 
+def test_texts_without_revealing_words_stay_where_they_are(spark):
+    # Made-up texts and addresses: each pair shares an address and 50 words that no other text has; the last 100 hold nothing.
+    rows = [(i, f"pair{i // 2}@example.org n{i} " + " ".join(f"w{i // 2}x{k}" for k in range(50))) for i in range(200)]
+    rows += [(i, prose(i, 30)) for i in range(200, 300)]
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # Room for the ids of those texts, but not for their words.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "12k")
+        found = personal_data.find_personal_data(table(spark, rows))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = {r.doc_id: len(r.terms) for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert re.search(r"SortMergeJoin \[text_id#\d+L\], \[text_id#\d+L\], Inner", plan)
+    assert re.search(r"BroadcastHashJoin \[text_id#\d+L\], \[text_id#\d+L\], LeftSemi", plan)
+    assert got == {i: 50 if i < 200 else 0 for i in range(300)}
+
+
 def test_long_runs_in_texts_keep_executors_alive(spark):
     rows = [(1, "1" * 1_000_000), (2, "a@b" + ".c" * 1_000_000), (3, "1 " * 1_000_000), (4, "+1" + " (2)" * 100_000), (5, "1." * 4000)]
     got = {r.doc_id: r.spans for r in personal_data.report(table(spark, rows)).collect()}
