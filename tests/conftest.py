@@ -26,6 +26,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="crease-tests-")
     session = (SparkSession.builder.master("local[4]")
                .appName("crease-tests")
+               .config("spark.driver.memory", "6g")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
