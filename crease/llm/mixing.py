@@ -75,16 +75,16 @@ def training_position(filled: Column, slope: Column) -> Column:
 
 
 def place(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights: tuple[float, ...] = WEIGHTS,
-          slopes: tuple[float, ...] = SLOPES, seed: int = 7) -> DataFrame:
+          slopes: tuple[float, ...] = SLOPES, seed: int = 7, keep: str = "*") -> DataFrame:
     """For each row of ``docs`` (with doc_id, source, text): itself as a struct
-    ``row``, and a struct ``mix``: size, source_size, target, and positions,
-    one for each time it is taken.
+    ``row`` (or only its column ``keep``), and a struct ``mix``: size,
+    source_size, target, and positions, one for each time it is taken.
 
     The order within a source is a hash of id and text, so reruns agree and
     rows that tie are alike. A null text has no words. Documents are taken
     whole: each source's words come within half a document of its target.
     """
-    sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", F.struct(
+    sized = docs.select(F.struct(keep).alias("row"), "doc_id", "source", F.struct(
         word_count(F.col("text")).alias("size"),
         F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")).alias("place")).alias("mix"))
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "sizes")
@@ -113,18 +113,26 @@ def place(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights: tuple
         "mix.size", "part.source_size", "part.target", positions.alias("positions"))).select("row", "mix")
 
 
+def _in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``rows`` sorted by ``order`` across partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+
+
 def mix_report(docs: DataFrame, **options) -> DataFrame:
     """One row per document: doc_id, size, source_size, target (both of its
-    source) and taken, the words that the mix takes of it, repeats counted."""
-    placed = place(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text"), **options)
-    return placed.select("row.doc_id", "mix.size", "mix.source_size", "mix.target",
-                         (F.col("mix.size") * F.size("mix.positions")).alias("taken"))
+    source), taken, the words that the mix takes of it, repeats counted, and
+    positions, when (from 0 to 1) training reads it. Documents are sorted by
+    their first position across partitions; those never read come last."""
+    placed = place(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text"),
+                   keep="doc_id", **options)
+    report = placed.select("row.doc_id", "mix.size", "mix.source_size", "mix.target",
+                           (F.col("mix.size") * F.size("mix.positions")).alias("taken"), "mix.positions")
+    return _in_order(report, F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, a row for each time that a
     document is taken, sorted by training position across partitions."""
     placed = place(docs, **options)
-    rows = placed.select("row", F.explode("mix.positions").alias("position"))
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(partitions, "position", "row.doc_id").sortWithinPartitions("position", "row.doc_id").select("row.*")
+    return _in_order(placed.select("row", F.explode("mix.positions").alias("position")), "position", "row.doc_id").select("row.*")

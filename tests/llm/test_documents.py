@@ -245,6 +245,23 @@ def test_mix_meets_targets_and_agrees_between_runs(spark):
     assert mixing.mix_report(empty(spark)).count() == 0
 
 
+def test_mix_report_follows_the_schedule_in_training_order(spark):
+    # Made-up documents of ten words each, from three sources of equal size.
+    docs = spark.createDataFrame([(i, "abc"[i % 3], prose(i, 10)) for i in range(900)], "doc_id long, source string, text string")
+    source = {r.doc_id: r.source for r in docs.collect()}
+    got = mixing.mix_report(docs).collect()
+    first = [r.positions[0] if r.positions else 2 for r in got]
+    assert first == sorted(first) and all(r.taken == r.size * len(r.positions) for r in got)
+    read = sorted((x, r.doc_id) for r in got for x in r.positions)
+    assert [i for _, i in read] == [r.doc_id for r in mixing.mix_documents(docs).collect()]
+    target = {source[r.doc_id]: r.target for r in got}
+    for t in (0.1, 0.25, 0.5, 0.8, 1.0):
+        for name, slope in zip("abc", mixing.SLOPES):
+            # The weight 1 + slope * (1 - 2 * s), summed up in small steps of s until t.
+            demand = sum(1 + slope * (1 - 2 * (k + 0.5) / 1000) for k in range(round(1000 * t))) / 1000
+            used = sum(10 for x, i in read if x < t and source[i] == name)
+            assert abs(used - target[name] * demand) <= 10
+
 # The addresses and numbers below are made up for the test.
 PERSONAL = ODD + [(20, "a@b.co_x@y.com 1.2.3.4.5.6.7.8 999.1.1.1 4111 1111 1111 1111 +1 (234) 567-8901 é@x.y a..b@c.d.e-"),
                   (21, "😀 ann@example.org 256.0.0.1 0001.2.3.4"), (22, "zorblax ann@example.org and more"), (23, "so zorblax ann@example.org")]
